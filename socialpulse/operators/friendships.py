@@ -72,7 +72,6 @@ def rollup_slots(slots: DataFrame, size: str, mode: str = SUM) -> DataFrame:
         window_start("part_start", size).alias("window_start"), "local_hour"
     ).agg(
         value.alias("friendships"),
-        F.min("part_start").alias("slot_first_part"),
     )
     # The window's first_ts comes from its earliest part that has any row.
     part_firsts = (
@@ -90,6 +89,19 @@ def rollup_slots(slots: DataFrame, size: str, mode: str = SUM) -> DataFrame:
     )
 
 
+def window_firsts(kept: DataFrame, size: str) -> DataFrame:
+    """(window_start, first_ts): ts of each window's first-arriving kept row."""
+    return kept.groupBy(window_start("ts", size).alias("window_start")).agg(
+        F.min_by("ts", "seq").alias("first_ts"))
+
+
+def week_firsts(kept: DataFrame) -> DataFrame:
+    """(window_start, first_ts) of weeks: the first_ts of each week's earliest day."""
+    return window_firsts(kept, DAY).withColumnRenamed("window_start", "part_start").groupBy(
+        window_start("part_start", WEEK).alias("window_start")
+    ).agg(F.min_by("first_ts", "part_start").alias("first_ts"))
+
+
 def weekly_histogram(kept: DataFrame, mode: str = SUM) -> DataFrame:
     """Weekly histogram built from the daily histograms."""
     return rollup_slots(slot_counts(kept, DAY), WEEK, mode)

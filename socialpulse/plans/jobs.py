@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialpulse.config import AS_CODED, DAY, HOUR, SUM, WEEK
-from socialpulse.operators import activity, dedup, friendships as fr, posts as po
-from socialpulse.sources import tables
+from socialpulse.config import AS_CODED, DAY, HOUR, SUM, WEEK, job_dir, shared_dir
+from socialpulse.functions.columns import window_start
+from socialpulse.operators import activity, dedup, lateness, selection, sketches, threads
+from socialpulse.operators import friendships as fr
+from socialpulse.operators import posts as po
+from socialpulse.sources import logs, tables, topics
 
 
 def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,8 +40,6 @@ def dedup_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reciprocity_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: rows in, rows kept, reverse and self-loop rows dropped."""
-    from socialpulse.functions.columns import window_start
-
     audit = dedup.dedup_audit(tables.friendships(spark, tables_dir))
     return audit.groupBy(window_start("ts", DAY).alias("window_start")).agg(
         F.count(F.lit(1)).alias("input_rows"),
@@ -181,3 +182,182 @@ def daily_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.posts(spark, tables_dir),
         tables.comments(spark, tables_dir),
     )
+
+
+# --- raw logs and the message bus -----------------------------------------
+
+
+def _lines(spark: SparkSession, tables_dir: str, source: str) -> DataFrame:
+    return tables.read_table(spark, tables_dir, logs.LINE_TABLES[source])
+
+
+def ingest_to_tables(spark: SparkSession, tables_dir: str, out_dir: str,
+                     on_error: str = "quarantine") -> dict[str, str]:
+    """Parse the three raw logs into typed tables with quarantines under `out_dir`."""
+    written = {}
+    for source in logs.FORMATS:
+        path = f"{out_dir}/{source}"
+        logs.write_ingest(_lines(spark, tables_dir, source), source, path, on_error)
+        written[source] = path
+    return written
+
+
+def _ingest_one(spark: SparkSession, tables_dir: str, source: str) -> DataFrame:
+    path = f"{job_dir(spark, 'ingest')}/{source}"
+    logs.write_ingest(_lines(spark, tables_dir, source), source, path)
+    return logs.read_ingested(spark, path, source, "good")
+
+
+def ingest_friendship_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed friendship rows of the raw log (written, with a quarantine)."""
+    return _ingest_one(spark, tables_dir, "friendships")
+
+
+def ingest_post_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest_one(spark, tables_dir, "posts")
+
+
+def ingest_comment_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest_one(spark, tables_dir, "comments")
+
+
+def scan_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All lines of the three raw logs, labelled with their log."""
+    out = None
+    for source in logs.FORMATS:
+        part = logs.label_lines(_lines(spark, tables_dir, source), source)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def quarantine_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rejected line of the three logs, with the failed check."""
+    written = ingest_to_tables(spark, tables_dir, job_dir(spark, "ingest"))
+    out = None
+    for source, path in written.items():
+        part = logs.read_ingested(spark, path, source, "bad")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def ingest_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parsed = {s: logs.parse_lines(_lines(spark, tables_dir, s), fmt)
+              for s, fmt in logs.FORMATS.items()}
+    return logs.error_summary(parsed)
+
+
+def ingest_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of the distinct good messages of the three topics (written)."""
+    path = job_dir(spark, "topics")
+    topics.write_topic_tables(tables.read_table(spark, tables_dir, "topic_messages"), path)
+    return spark.read.parquet(path).where(F.col("outcome") == "good").select(*topics.TOPIC_COLUMNS)
+
+
+# --- lateness under a zero-slack watermark ----------------------------------
+
+
+def late_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and distinct seq: would the zero-slack watermark drop it?"""
+    sources = {
+        "comments": tables.comments(spark, tables_dir).select("seq", "ts"),
+        "posts": tables.posts(spark, tables_dir).select("seq", "ts"),
+        "friendships": _kept(spark, tables_dir).select("seq", "ts"),
+    }
+    out = None
+    for name, rows in sources.items():
+        part = lateness.late_row_audit(rows, name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _postrank_late_dropped(spark: SparkSession, tables_dir: str, size: str) -> DataFrame:
+    comments = tables.comments(spark, tables_dir)
+    flagged = lateness.with_late_flag(po.direct_comments(comments), size,
+                                      watermark_rows=comments.select("seq", "ts"), name="late")
+    return po.postrank(flagged.where(~F.col("late")), size)
+
+
+def postrank_hour_late_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _postrank_late_dropped(spark, tables_dir, HOUR)
+
+
+def postrank_day_late_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _postrank_late_dropped(spark, tables_dir, DAY)
+
+
+def friendships_hour_late_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kept = _kept(spark, tables_dir)
+    flagged = lateness.with_late_flag(kept, HOUR, name="late")
+    return fr.histogram(flagged.where(~F.col("late")), "60 minutes")
+
+
+# --- reply threads, pair state, incremental filtering ----------------------
+
+
+def comment_thread_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return threads.thread_roots(tables.comments(spark, tables_dir))
+
+
+def dedup_pair_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pair state of the reciprocal filter, written so later batches can use it."""
+    path = f"{job_dir(spark, 'dedup_pair_state')}/state"
+    dedup.pair_state(tables.friendships(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def incremental_dedup_merge(spark: SparkSession, tables_dir: str,
+                            split_seq: int | None = None) -> DataFrame:
+    """Filter the rows after `split_seq` against the pair state of the rows up to it.
+
+    Run 1 stores the state of rows with seq <= split_seq (default: the lower
+    median of the distinct seq values); run 2 filters the later rows with
+    that state plus the batch itself and stores the merged state as a new
+    version. State versions are kept per run, so rerunning run 2 reads the
+    same input state and writes the same output and state.
+    """
+    shared_dir(spark)
+    rows = tables.friendships(spark, tables_dir)
+    if split_seq is None:
+        split_seq = selection.lower_median_distinct(rows, "seq")
+    root = job_dir(spark, "incremental_dedup_merge")
+    state_1 = f"{root}/state/version=1"
+    dedup.pair_state(rows.where(F.col("seq") <= split_seq)).write.mode("overwrite").parquet(state_1)
+    kept, state_2 = dedup.filter_against_state(
+        rows.where(F.col("seq") > split_seq), spark.read.parquet(state_1)
+    )
+    state_2.write.mode("overwrite").parquet(f"{root}/state/version=2")
+    kept.write.mode("overwrite").parquet(f"{root}/kept/version=2")
+    return spark.read.parquet(f"{root}/kept/version=2")
+
+
+# --- sketches and stamps -----------------------------------------------------
+
+
+def approx_postrank_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_top_posts(tables.comments(spark, tables_dir), WEEK)
+
+
+def window_first_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event time stamped on each window of the nine result series."""
+    kept = _kept(spark, tables_dir)
+    comments = tables.comments(spark, tables_dir)
+    parts = [
+        fr.window_firsts(kept, "60 minutes").withColumn("series", F.lit("friendships_hour")),
+        fr.window_firsts(kept, DAY).withColumn("series", F.lit("friendships_day")),
+        fr.week_firsts(kept).withColumn("series", F.lit("friendships_week")),
+    ]
+    hourly_posts = po.post_counts(comments, HOUR)
+    hourly_users = activity.scores_from_facts(
+        activity.hourly_facts(kept, tables.posts(spark, tables_dir), comments))
+    for size, label in ((HOUR, "hour"), (DAY, "day"), (WEEK, "week")):
+        for name, facts in (("postrank", hourly_posts), ("userrank", hourly_users)):
+            parts.append(
+                facts.groupBy(window_start("window_start", size).alias("window_start"))
+                .agg(F.min("first_ts").alias("first_ts"))
+                .withColumn("series", F.lit(f"{name}_{label}"))
+            )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("series", "window_start", "first_ts")

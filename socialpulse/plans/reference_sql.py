@@ -221,3 +221,160 @@ SELECT user_lo, user_hi, arg_min(following_user, seq) AS first_following,
        CAST(count(*) FILTER (WHERE reason NOT IN ('first', 'same_direction')) AS BIGINT)
          AS dropped_rows
 FROM p GROUP BY 1, 2"""
+
+
+def _we(expr: str, size_ms: int) -> str:
+    """Window end (exclusive) of `expr`."""
+    return f"to_timestamp((epoch_ms({expr}) // {size_ms} + 1) * {size_ms // 1000})"
+
+
+# Lateness: running maximum of ts over strictly smaller seq, per source.
+_LATE = f"""{_KEPT},
+src AS (
+  SELECT 'comments' AS source, seq, ts FROM comments
+  UNION ALL SELECT 'posts', seq, ts FROM posts
+  UNION ALL SELECT 'friendships', seq, ts FROM kept),
+marks AS (
+  SELECT source, seq, ts, max(ts) OVER (PARTITION BY source ORDER BY seq
+           RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM src),
+late AS (
+  SELECT DISTINCT source, seq, ts,
+    coalesce({_we('ts', _HOUR_MS)} - INTERVAL 1 MILLISECOND <= m, false) AS late_hour,
+    coalesce({_we('ts', _DAY_MS)} - INTERVAL 1 MILLISECOND <= m, false) AS late_day,
+    coalesce({_we('ts', _WEEK_MS)} - INTERVAL 1 MILLISECOND <= m, false) AS late_week
+  FROM marks)
+"""
+
+LATE_ROW_AUDIT_SQL = f"WITH {_LATE} SELECT * FROM late"
+
+
+def _postrank_late(size_ms: int, flag: str) -> str:
+    pre = f"""{_LATE},"""
+    return _postrank(
+        size_ms,
+        extra_filter=f"AND seq NOT IN (SELECT seq FROM late WHERE source = 'comments' AND {flag})",
+        pre=pre,
+    )
+
+
+POSTRANK_HOUR_LATE_DROPPED_SQL = _postrank_late(_HOUR_MS, "late_hour")
+POSTRANK_DAY_LATE_DROPPED_SQL = _postrank_late(_DAY_MS, "late_day")
+
+FRIENDSHIPS_HOUR_LATE_DROPPED_SQL = f"""WITH {_LATE},
+kept2 AS (SELECT * FROM kept WHERE seq NOT IN (
+  SELECT seq FROM late WHERE source = 'friendships' AND late_hour)),
+w AS (SELECT *, {_ws('ts', _HOUR_MS)} AS window_start FROM kept2),
+firsts AS (SELECT window_start, arg_min(ts, seq) AS first_ts FROM w GROUP BY window_start)
+SELECT w.window_start, firsts.first_ts,
+       'count_h' || lpad(CAST(local_hour AS VARCHAR), 2, '0') AS hour_label,
+       CAST(count(*) AS BIGINT) AS friendships
+FROM w JOIN firsts USING (window_start)
+GROUP BY w.window_start, firsts.first_ts, local_hour"""
+
+COMMENT_THREAD_ROOTS_SQL = """WITH RECURSIVE
+nodes AS (
+  SELECT comment_id, arg_min(post_commented, seq) AS post_commented,
+         arg_min(comment_replied, seq) AS comment_replied
+  FROM comments GROUP BY comment_id),
+walk(comment_id, root_post, depth) AS (
+  SELECT comment_id, post_commented, 0 FROM nodes WHERE post_commented IS NOT NULL
+  UNION ALL
+  SELECT n.comment_id, w.root_post, w.depth + 1
+  FROM nodes n JOIN walk w ON n.comment_replied = w.comment_id
+  WHERE n.post_commented IS NULL)
+SELECT n.comment_id, w.root_post, CAST(w.depth AS INTEGER) AS depth
+FROM nodes n LEFT JOIN walk w USING (comment_id)"""
+
+WINDOW_FIRST_EVENT_SQL = f"""WITH {_HOURLY},
+fh AS (SELECT {_ws('ts', _HOUR_MS)} AS window_start, arg_min(ts, seq) AS first_ts
+       FROM kept GROUP BY 1),
+fd AS (SELECT {_ws('ts', _DAY_MS)} AS window_start, arg_min(ts, seq) AS first_ts
+       FROM kept GROUP BY 1),
+fw AS (SELECT {_ws('window_start', _WEEK_MS)} AS window_start,
+              arg_min(first_ts, window_start) AS first_ts FROM fd GROUP BY 1),
+dc AS (SELECT ts FROM comments WHERE post_commented IS NOT NULL)
+SELECT 'friendships_hour' AS series, * FROM fh
+UNION ALL SELECT 'friendships_day', * FROM fd
+UNION ALL SELECT 'friendships_week', * FROM fw
+UNION ALL SELECT 'postrank_hour', {_ws('ts', _HOUR_MS)}, min(ts) FROM dc GROUP BY 2
+UNION ALL SELECT 'postrank_day', {_ws('ts', _DAY_MS)}, min(ts) FROM dc GROUP BY 2
+UNION ALL SELECT 'postrank_week', {_ws('ts', _WEEK_MS)}, min(ts) FROM dc GROUP BY 2
+UNION ALL SELECT 'userrank_hour', window_start, min(first_ts) FROM hourly GROUP BY 2
+UNION ALL SELECT 'userrank_day', {_ws('window_start', _DAY_MS)}, min(first_ts) FROM hourly GROUP BY 2
+UNION ALL SELECT 'userrank_week', {_ws('window_start', _WEEK_MS)}, min(first_ts)
+  FROM hourly GROUP BY 2"""
+
+INCREMENTAL_DEDUP_MERGE_SQL = f"""WITH {_KEPT},
+d AS (SELECT DISTINCT seq FROM friendships),
+p AS (SELECT seq AS split FROM d ORDER BY seq
+      LIMIT 1 OFFSET (SELECT (count(*) - 1) // 2 FROM d))
+SELECT kept.* FROM kept, p WHERE kept.seq > p.split"""
+
+# Raw logs: split on '|' keeping empty fields; strict shapes for times and ids.
+_TS_SHAPE = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}(Z|[+-]\d{2}(\d{2})?)"
+_ID_SHAPE = r"[+-]?\d+"
+
+
+def _id_ok(expr: str) -> str:
+    return f"(regexp_full_match({expr}, '{_ID_SHAPE}') AND TRY_CAST({expr} AS BIGINT) IS NOT NULL)"
+
+
+def _parsed_lines(table: str, n_fields: int) -> str:
+    return f"""l AS (SELECT line_no, value, string_split(value, '|') AS f FROM {table}),
+t AS (
+  SELECT *, f[1] AS raw_ts,
+    CASE WHEN regexp_full_match(f[1], '{_TS_SHAPE}') THEN
+      try_strptime(substr(f[1], 1, 23), '%Y-%m-%dT%H:%M:%S.%g') END AS local_ts,
+    CASE WHEN substr(f[1], 24) = 'Z' THEN 0
+         ELSE (CASE WHEN substr(f[1], 24, 1) = '-' THEN -1 ELSE 1 END)
+              * (TRY_CAST(substr(f[1], 25, 2) AS INTEGER) * 60
+                 + coalesce(TRY_CAST(nullif(substr(f[1], 27, 2), '') AS INTEGER), 0)) END
+      AS offset_min
+  FROM l WHERE len(f) >= {n_fields}),
+p AS (
+  SELECT *, to_timestamp(0) + to_microseconds(epoch_us(local_ts) - CAST(offset_min AS BIGINT) * 60000000)
+    AS ts, CAST(substr(raw_ts, 12, 2) AS INTEGER) AS local_hour
+  FROM t WHERE local_ts IS NOT NULL)
+"""
+
+
+INGEST_FRIENDSHIP_LOG_SQL = f"""WITH {_parsed_lines('friendship_lines', 3)}
+SELECT line_no, ts, CAST(f[2] AS BIGINT) AS following_user,
+       CAST(f[3] AS BIGINT) AS followed_user, local_hour
+FROM p WHERE {_id_ok('f[2]')} AND {_id_ok('f[3]')}"""
+
+INGEST_POST_LOG_SQL = f"""WITH {_parsed_lines('post_lines', 5)}
+SELECT line_no, ts, CAST(f[2] AS BIGINT) AS post_id, CAST(f[3] AS BIGINT) AS user_id,
+       f[4] AS post, f[5] AS user_name
+FROM p WHERE {_id_ok('f[2]')} AND {_id_ok('f[3]')}"""
+
+INGEST_COMMENT_LOG_SQL = f"""WITH {_parsed_lines('comment_lines', 7)}
+SELECT line_no, ts, CAST(f[2] AS BIGINT) AS comment_id, CAST(f[3] AS BIGINT) AS user_id,
+       f[4] AS comment, f[5] AS user_name,
+       CAST(nullif(f[6], '') AS BIGINT) AS comment_replied,
+       CAST(nullif(f[7], '') AS BIGINT) AS post_commented
+FROM p WHERE {_id_ok('f[2]')} AND {_id_ok('f[3]')}
+  AND (f[6] = '' OR {_id_ok('f[6]')}) AND (f[7] = '' OR {_id_ok('f[7]')})"""
+
+SCAN_EVENT_LINES_SQL = """SELECT 'friendships' AS source, line_no, value FROM friendship_lines
+UNION ALL SELECT 'posts', line_no, value FROM post_lines
+UNION ALL SELECT 'comments', line_no, value FROM comment_lines"""
+
+
+def _summary_part(source: str, table: str, good_sql: str) -> str:
+    return f"""SELECT '{source}' AS source, CAST(count(*) AS BIGINT) AS total_lines,
+  CAST((SELECT count(*) FROM ({good_sql})) AS BIGINT) AS good_lines,
+  CAST(count(*) - (SELECT count(*) FROM ({good_sql})) AS BIGINT) AS bad_lines,
+  CAST(count(*) FILTER (WHERE value = '') AS BIGINT) AS blank_lines
+FROM {table}"""
+
+
+INGEST_ERROR_SUMMARY_SQL = " UNION ALL ".join(
+    _summary_part(s, t, g)
+    for s, t, g in (
+        ("friendships", "friendship_lines", INGEST_FRIENDSHIP_LOG_SQL),
+        ("posts", "post_lines", INGEST_POST_LOG_SQL),
+        ("comments", "comment_lines", INGEST_COMMENT_LOG_SQL),
+    )
+)
