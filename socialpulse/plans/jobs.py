@@ -8,6 +8,7 @@ Jobs that publish or keep state write under the session's shared folder
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from socialpulse.functions.columns import window_start
 from socialpulse.operators import activity, dedup, lateness, selection, sketches, threads
 from socialpulse.operators import friendships as fr
 from socialpulse.operators import posts as po
+from socialpulse.plans import incremental, publish
 from socialpulse.sources import logs, tables, topics
 
 
@@ -361,3 +363,160 @@ def window_first_event(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("series", "window_start", "first_ts")
+
+
+# --- publishing ----------------------------------------------------------------
+
+
+def _publish_tables(spark: SparkSession, friendships: DataFrame | None, posts: DataFrame | None,
+                    comments: DataFrame | None, name: str, series: tuple[str, ...],
+                    mode: str = SUM) -> DataFrame:
+    """Build facts once, publish `series` to `<job_dir>/points`, return the points."""
+    kept = None
+    if friendships is not None:
+        kept = dedup.dedup_reciprocal(friendships).persist(StorageLevel.MEMORY_AND_DISK)
+    facts = publish.facts_from_events(kept, posts, comments).persist()
+    results = publish.results_from_facts(facts, mode)
+    path = f"{job_dir(spark, name)}/points"
+    publish.write_points(publish.points(results, series), path)
+    facts.unpersist()
+    if kept is not None:
+        kept.unpersist()
+    return publish.read_points(spark, path)
+
+
+def _needs(series: tuple[str, ...]) -> tuple[bool, bool, bool]:
+    """Which of friendships, posts, comments the series read."""
+    users = any(s.startswith("userrank") for s in series)
+    return (users or any(s.startswith("friendships") for s in series), users,
+            users or any(s.startswith("postrank") for s in series))
+
+
+def publish_series(spark: SparkSession, tables_dir: str, name: str, series: tuple[str, ...],
+                   mode: str = SUM) -> DataFrame:
+    need_f, need_p, need_c = _needs(series)
+    return _publish_tables(
+        spark,
+        tables.friendships(spark, tables_dir) if need_f else None,
+        tables.posts(spark, tables_dir) if need_p else None,
+        tables.comments(spark, tables_dir) if need_c else None,
+        name, series, mode,
+    )
+
+
+_POST_SERIES = ("postrank_hour", "postrank_day", "postrank_week")
+_USER_SERIES = ("userrank_hour", "userrank_day", "userrank_week")
+
+
+def export_friendship_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_series(spark, tables_dir, "export_friendship_points", publish.FRIENDSHIP_SERIES)
+
+
+def export_post_rank_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_series(spark, tables_dir, "export_post_rank_points", _POST_SERIES)
+
+
+def export_user_rank_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_series(spark, tables_dir, "export_user_rank_points", _USER_SERIES)
+
+
+def export_rank_summary_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_series(spark, tables_dir, "export_rank_summary_points",
+                          tuple(f"{s}_rank" for s in publish.RANKING_SERIES))
+
+
+def publish_all_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All fifteen series, with intended (summed) roll-ups."""
+    return publish_series(spark, tables_dir, "publish_all_series", publish.ALL_SERIES, SUM)
+
+
+def publish_all_series_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All fifteen series with the published roll-up arithmetic."""
+    return publish_series(spark, tables_dir, "publish_all_series_as_coded", publish.ALL_SERIES,
+                          AS_CODED)
+
+
+def publish_friendship_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_series(spark, tables_dir, "publish_friendship_series", publish.FRIENDSHIP_SERIES)
+
+
+def publish_postrank_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_series(spark, tables_dir, "publish_postrank_series",
+                          _POST_SERIES + tuple(f"{s}_rank" for s in _POST_SERIES))
+
+
+def publish_userrank_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_series(spark, tables_dir, "publish_userrank_series",
+                          _USER_SERIES + tuple(f"{s}_rank" for s in _USER_SERIES))
+
+
+def publish_from_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw logs -> typed tables and quarantines -> all fifteen series.
+
+    Line numbers give the arrival order (seq) of the parsed rows.
+    """
+    root = job_dir(spark, "publish_from_logs")
+    written = ingest_to_tables(spark, tables_dir, f"{root}/ingest")
+    typed = {s: logs.as_event_table(logs.read_ingested(spark, p, s, "good"), s)
+             for s, p in written.items()}
+    return _publish_tables(spark, typed["friendships"], typed["posts"], typed["comments"],
+                           "publish_from_logs", publish.ALL_SERIES)
+
+
+def report_friendship_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text report lines of the three friendship histograms (also written as text)."""
+    facts = publish.facts_from_events(_kept(spark, tables_dir), None, None)
+    results = publish.results_from_facts(facts)
+    lines = None
+    for series in publish.FRIENDSHIP_SERIES:
+        part = publish.histogram_lines(results[series], series)
+        lines = part if lines is None else lines.unionByName(part)
+    publish.write_lines(lines, f"{job_dir(spark, 'report_friendship_lines')}/lines")
+    return lines
+
+
+def report_rank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text report lines of the six rankings (also written as text)."""
+    facts = publish.facts_from_events(_kept(spark, tables_dir), tables.posts(spark, tables_dir),
+                                      tables.comments(spark, tables_dir))
+    results = publish.results_from_facts(facts)
+    lines = None
+    for series in publish.RANKING_SERIES:
+        part = publish.ranking_lines(results[series], series)
+        lines = part if lines is None else lines.unionByName(part)
+    publish.write_lines(lines, f"{job_dir(spark, 'report_rank_lines')}/lines")
+    return lines
+
+
+def upsert_series_points(spark: SparkSession, tables_dir: str,
+                         backfill_cutoff: str = "2010-02-20 12:00:00") -> DataFrame:
+    """Publish rows before `backfill_cutoff` (UTC), then all rows, upserting both.
+
+    The point store keeps one version per run; run 2 merges into run 1's
+    version, so rerunning run 2 writes the same store.
+    """
+    store = f"{job_dir(spark, 'upsert_series_points')}/store"
+    cutoff = F.lit(f"{backfill_cutoff}Z").cast("timestamp")
+    out = None
+    for version, limit in ((1, cutoff), (2, None)):
+        def read(name: str) -> DataFrame:
+            df = tables.read_table(spark, tables_dir, name)
+            return df if limit is None else df.where(F.col("ts") < limit)
+
+        kept = dedup.dedup_reciprocal(read("friendships")).persist(StorageLevel.MEMORY_AND_DISK)
+        facts = publish.facts_from_events(kept, read("posts"), read("comments")).persist()
+        new_points = publish.points(publish.results_from_facts(facts))
+        out = publish.upsert_points(spark, store, new_points, version)
+        facts.unpersist()
+        kept.unpersist()
+    return out
+
+
+def resume_publish_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run 1 stops at each table's median seq; run 2 resumes from saved progress."""
+    shared_dir(spark)
+    root = job_dir(spark, "resume_publish_after_stop")
+    limits = {name: selection.lower_median_distinct(tables.read_table(spark, tables_dir, name), "seq")
+              for name in incremental.EVENT_TABLES}
+    incremental.run_increment(spark, tables_dir, root, 1, limits)
+    return incremental.run_increment(spark, tables_dir, root, 2)

@@ -378,3 +378,117 @@ INGEST_ERROR_SUMMARY_SQL = " UNION ALL ".join(
         ("comments", "comment_lines", INGEST_COMMENT_LOG_SQL),
     )
 )
+
+
+# --- published points and report lines -------------------------------------------
+
+_FRIENDSHIP_RESULTS = {
+    "friendships_day": FRIENDSHIPS_DAY_SQL,
+    "friendships_week": FRIENDSHIPS_WEEK_SQL,
+    "friendships_all": FRIENDSHIPS_HOUR_SQL,
+}
+_POST_RESULTS = {
+    "postrank_hour": POSTRANK_HOUR_SQL,
+    "postrank_day": POSTRANK_DAY_SQL,
+    "postrank_week": POSTRANK_WEEK_SQL,
+}
+_USER_RESULTS = {
+    "userrank_hour": USERRANK_HOUR_SQL,
+    "userrank_day": USERRANK_DAY_SQL,
+    "userrank_week": USERRANK_WEEK_SQL,
+}
+
+
+def _histogram_points(series: str, query: str) -> str:
+    return f"""SELECT '{series}' AS series, epoch_ms(first_ts) AS time_ms, hour_label AS field,
+       CAST(friendships AS BIGINT) AS value_long, CAST(NULL AS VARCHAR) AS value_str
+FROM ({query})"""
+
+
+def _id_value(series: str) -> tuple[str, str]:
+    return ("post_id", "comments") if series.startswith("postrank") else ("user_id", "score")
+
+
+def _ranking_points(series: str, query: str) -> str:
+    id_col, value = _id_value(series)
+    return f"""SELECT '{series}' AS series, epoch_ms(first_ts) AS time_ms,
+       CAST({id_col} AS VARCHAR) AS field, CAST({value} AS BIGINT) AS value_long,
+       CAST(NULL AS VARCHAR) AS value_str
+FROM ({query})"""
+
+
+def _rank_points(series: str, query: str) -> str:
+    id_col, value = _id_value(series)
+    return f"""SELECT '{series}_rank' AS series, epoch_ms(first_ts) AS time_ms, 'rank' AS field,
+       CAST(NULL AS BIGINT) AS value_long,
+       '{{' || string_agg(CAST({id_col} AS VARCHAR) || '=' || CAST({value} AS VARCHAR), ', '
+                          ORDER BY rank) || '}}' AS value_str
+FROM ({query}) GROUP BY window_start, first_ts"""
+
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+EXPORT_FRIENDSHIP_POINTS_SQL = _union(
+    [_histogram_points(s, q) for s, q in _FRIENDSHIP_RESULTS.items()])
+EXPORT_POST_RANK_POINTS_SQL = _union([_ranking_points(s, q) for s, q in _POST_RESULTS.items()])
+EXPORT_USER_RANK_POINTS_SQL = _union([_ranking_points(s, q) for s, q in _USER_RESULTS.items()])
+EXPORT_RANK_SUMMARY_POINTS_SQL = _union(
+    [_rank_points(s, q) for s, q in {**_POST_RESULTS, **_USER_RESULTS}.items()])
+PUBLISH_FRIENDSHIP_SERIES_SQL = EXPORT_FRIENDSHIP_POINTS_SQL
+PUBLISH_POSTRANK_SERIES_SQL = _union(
+    [EXPORT_POST_RANK_POINTS_SQL] + [_rank_points(s, q) for s, q in _POST_RESULTS.items()])
+PUBLISH_USERRANK_SERIES_SQL = _union(
+    [EXPORT_USER_RANK_POINTS_SQL] + [_rank_points(s, q) for s, q in _USER_RESULTS.items()])
+PUBLISH_ALL_SERIES_SQL = _union([
+    EXPORT_FRIENDSHIP_POINTS_SQL, EXPORT_POST_RANK_POINTS_SQL, EXPORT_USER_RANK_POINTS_SQL,
+    EXPORT_RANK_SUMMARY_POINTS_SQL])
+RESUME_PUBLISH_AFTER_STOP_SQL = PUBLISH_ALL_SERIES_SQL
+
+_CODED_RESULTS = {
+    "userrank_hour": USERRANK_HOUR_SQL,
+    "userrank_day": USERRANK_DAY_AS_CODED_SQL,
+    "userrank_week": USERRANK_WEEK_AS_CODED_SQL,
+}
+PUBLISH_ALL_SERIES_AS_CODED_SQL = _union(
+    [_histogram_points(s, q) for s, q in {**_FRIENDSHIP_RESULTS,
+                                          "friendships_week": FRIENDSHIPS_WEEK_AS_CODED_SQL}.items()]
+    + [EXPORT_POST_RANK_POINTS_SQL]
+    + [_ranking_points(s, q) for s, q in _CODED_RESULTS.items()]
+    + [_rank_points(s, q) for s, q in {**_POST_RESULTS, **_CODED_RESULTS}.items()]
+)
+
+# The same series over the typed rows parsed from the raw logs, with line_no
+# as the arrival order.
+PUBLISH_FROM_LOGS_SQL = f"""WITH
+friendships AS (SELECT line_no AS seq, ts, following_user, followed_user, local_hour
+                FROM ({INGEST_FRIENDSHIP_LOG_SQL})),
+posts AS (SELECT line_no AS seq, ts, post_id, user_id, post, user_name
+          FROM ({INGEST_POST_LOG_SQL})),
+comments AS (SELECT line_no AS seq, ts, comment_id, user_id, comment, user_name,
+                    comment_replied, post_commented FROM ({INGEST_COMMENT_LOG_SQL}))
+SELECT * FROM ({PUBLISH_ALL_SERIES_SQL})"""
+
+
+def _histogram_lines(series: str, query: str) -> str:
+    return f"""SELECT '{series}' AS series, epoch_ms(first_ts) AS time_ms,
+       CAST(epoch_ms(first_ts) AS VARCHAR) || ' , ' ||
+       string_agg(hour_label || ' , ' || CAST(friendships AS VARCHAR), ' , ' ORDER BY hour_label)
+       AS line
+FROM ({query}) GROUP BY window_start, first_ts"""
+
+
+def _ranking_lines(series: str, query: str) -> str:
+    id_col, value = _id_value(series)
+    return f"""SELECT '{series}' AS series, epoch_ms(first_ts) AS time_ms,
+       CAST(epoch_ms(first_ts) AS VARCHAR) || ' , ' ||
+       string_agg(CAST({id_col} AS VARCHAR) || ' , ' || CAST({value} AS VARCHAR), ' , '
+                  ORDER BY rank) AS line
+FROM ({query}) GROUP BY window_start, first_ts"""
+
+
+REPORT_FRIENDSHIP_LINES_SQL = _union(
+    [_histogram_lines(s, q) for s, q in _FRIENDSHIP_RESULTS.items()])
+REPORT_RANK_LINES_SQL = _union(
+    [_ranking_lines(s, q) for s, q in {**_POST_RESULTS, **_USER_RESULTS}.items()])
