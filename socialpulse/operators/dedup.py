@@ -86,7 +86,7 @@ def _rows_matching_direction(friendships: DataFrame, directions: DataFrame) -> D
     )
     return friendships.where(F.col("following_user") != F.col("followed_user")).join(
         first_dirs, ["following_user", "followed_user"], "left_semi"
-    )
+    ).select(*FRIENDSHIP_COLUMNS)
 
 
 def dedup_reciprocal(friendships: DataFrame) -> DataFrame:

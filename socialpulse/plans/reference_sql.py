@@ -274,9 +274,9 @@ GROUP BY w.window_start, firsts.first_ts, local_hour"""
 
 COMMENT_THREAD_ROOTS_SQL = """WITH RECURSIVE
 nodes AS (
-  SELECT comment_id, arg_min(post_commented, seq) AS post_commented,
-         arg_min(comment_replied, seq) AS comment_replied
-  FROM comments GROUP BY comment_id),
+  SELECT comment_id, post_commented, comment_replied FROM (
+    SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY seq) AS rn FROM comments)
+  WHERE rn = 1),
 walk(comment_id, root_post, depth) AS (
   SELECT comment_id, post_commented, 0 FROM nodes WHERE post_commented IS NOT NULL
   UNION ALL
