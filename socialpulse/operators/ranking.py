@@ -27,18 +27,26 @@ def top_k_per_window(
     window before the shuffle (WindowGroupLimit), so a window with millions of
     ids never gathers them in one task. first_ts is a separate small
     per-window aggregate joined after the cut, which keeps that trim.
+
+    Both branches read every column of `scores` (the per-window minimum also
+    looks at the score, which is always positive), so they stay the same plan
+    after column pruning and Spark computes `scores` once and reuses its
+    shuffle for the second branch instead of scanning the input again.
     """
     order = Window.partitionBy("window_start").orderBy(
         F.col(score_col).desc(), F.col(id_col).cast("string")
     )
-    ranked = (
-        scores.select("window_start", id_col, score_col)
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
+    base = scores.select("window_start", id_col, score_col, first_col)
+    ranked = base.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    firsts = base.groupBy("window_start").agg(
+        F.min(F.when(F.col(score_col) > 0, F.col(first_col))).alias("window_first_ts")
     )
-    firsts = scores.groupBy("window_start").agg(F.min(first_col).alias("first_ts"))
     return ranked.join(firsts, "window_start").select(
-        "window_start", "first_ts", "rank", id_col, score_col
+        "window_start",
+        F.least("window_first_ts", F.col(first_col)).alias("first_ts"),
+        "rank",
+        id_col,
+        score_col,
     )
 
 
