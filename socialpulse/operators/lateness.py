@@ -72,3 +72,45 @@ def late_row_audit(rows: DataFrame, source: str) -> DataFrame:
     return out.select(
         F.lit(source).alias("source"), "seq", "ts", "late_hour", "late_day", "late_week"
     )
+
+
+def merged_window_cutoffs(rows_by_source: dict[str, DataFrame], size: str) -> DataFrame:
+    """(window_start, cutoff_seq) under the minimum of several sources' watermarks.
+
+    A merged window closes only when every source has passed it, so a row is
+    late when each source already has a row at or past the window's last
+    millisecond with a smaller seq; the cutoff is the largest of the
+    per-source cutoffs, and null (never late) while any source has none.
+    All sources' seq values must share one arrival order.
+    """
+    names = list(rows_by_source)
+    tagged = None
+    for name, rows in rows_by_source.items():
+        part = rows.select(F.lit(name).alias("source"), "seq", "ts")
+        tagged = part if tagged is None else tagged.unionByName(part)
+    w = F.window("ts", size)
+    last_ms = F.col("ts") >= w.end - F.expr("INTERVAL 1 MILLISECOND")
+    aggs = []
+    for i, name in enumerate(names):
+        mine = F.col("source") == name
+        aggs.append(F.min(F.when(mine, F.col("seq"))).alias(f"min_{i}"))
+        aggs.append(F.min(F.when(mine & last_ms, F.col("seq"))).alias(f"last_{i}"))
+    per_window = tagged.groupBy(w.start.alias("window_start")).agg(*aggs)
+    later = Window.orderBy(F.col("window_start").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    cutoffs = [F.least(f"last_{i}", F.min(f"min_{i}").over(later)) for i in range(len(names))]
+    all_present = cutoffs[0].isNotNull()
+    for c in cutoffs[1:]:
+        all_present = all_present & c.isNotNull()
+    return per_window.select(
+        "window_start", F.when(all_present, F.greatest(*cutoffs)).alias("cutoff_seq")
+    )
+
+
+def drop_late(rows: DataFrame, size: str, cutoffs: DataFrame) -> DataFrame:
+    """Rows of `rows` that arrive before their window's cutoff."""
+    tagged = rows.withColumn("_ws", window_start("ts", size))
+    return tagged.join(cutoffs.withColumnRenamed("window_start", "_ws"), "_ws", "left").where(
+        F.col("cutoff_seq").isNull() | (F.col("cutoff_seq") >= F.col("seq"))
+    ).select(*rows.columns)

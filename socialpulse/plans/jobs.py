@@ -520,3 +520,23 @@ def resume_publish_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame
               for name in incremental.EVENT_TABLES}
     incremental.run_increment(spark, tables_dir, root, 1, limits)
     return incremental.run_increment(spark, tables_dir, root, 2)
+
+
+def userrank_hour_late_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly top users, leaving out events that reach the merged hour after it closed.
+
+    The merged hour closes when all three inputs' zero-slack watermarks have
+    passed it (the slowest input decides), with arrival order given by seq
+    across the three inputs.
+    """
+    kept = _kept(spark, tables_dir)
+    posts = tables.posts(spark, tables_dir)
+    comments = tables.comments(spark, tables_dir)
+    cutoffs = lateness.merged_window_cutoffs(
+        {"friendships": kept, "posts": posts, "comments": comments}, HOUR)
+    facts = activity.hourly_facts(
+        lateness.drop_late(kept, HOUR, cutoffs),
+        lateness.drop_late(posts.select("seq", "ts", "user_id"), HOUR, cutoffs),
+        lateness.drop_late(comments.select("seq", "ts", "user_id"), HOUR, cutoffs),
+    )
+    return activity.userrank(activity.scores_from_facts(facts))

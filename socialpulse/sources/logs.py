@@ -98,7 +98,7 @@ def parse_columns(value: Column, fmt: LogFormat) -> tuple[dict[str, Column], Col
             checks.append((~shaped, "bad_timestamp_format"))
             checks.append((ts.isNull(), "invalid_timestamp"))
             cols["ts"] = ts
-            cols["local_hour"] = F.substring(raw, 12, 2).cast("int")
+            cols["local_hour"] = F.when(shaped, F.substring(raw, 12, 2).try_cast("int"))
         elif kind == "id":
             v, ok = _id_value(raw)
             checks.append((~ok, f"bad_{name}"))
@@ -122,17 +122,18 @@ def parse_lines(lines: DataFrame, fmt: LogFormat, on_error: str = "quarantine")
     trusts its input would; "quarantine" keeps bad lines for `bad_lines`.
     """
     cols, reason = parse_columns(F.col("value"), fmt)
-    line_no = F.col("line_no")
     if on_error == "fail":
-        line_no = F.when(
+        # The reason itself raises, so whatever reads it (a filter for good
+        # rows included) stops at the first bad line.
+        reason = F.when(
             reason.isNotNull(),
             F.raise_error(F.concat(F.lit(f"malformed {fmt.source} line "),
                                    F.col("line_no").cast("string"), F.lit(": "), reason)),
-        ).otherwise(line_no).cast("long")
+        ).cast("string")
     elif on_error != "quarantine":
         raise ValueError(f"unknown on_error mode {on_error!r}")
     return lines.select(
-        line_no.alias("line_no"),
+        F.col("line_no"),
         *[cols[c].alias(c) for c in fmt.columns],
         F.col("value"),
         reason.alias("reason"),
