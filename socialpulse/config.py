@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,17 +29,19 @@ HOUR_LABEL_PREFIX = "count_h"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and working tables.
 
-    Taken from the session (spark.checkpoint.dir, or a checkpoint folder set on
-    the SparkContext). Jobs never fall back to a machine-local temporary folder.
+    Taken from the session: spark.checkpoint.dir, or a checkpoint folder set
+    on the SparkContext. Only a single-machine session (master local[...])
+    without either gets a fresh temporary folder of its own; on a cluster the
+    setting is required, since executors must share the folder.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir()
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        found = tempfile.mkdtemp(prefix="socialpulse-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(found)
     return found.rstrip("/")

@@ -32,33 +32,36 @@ def _friendships(spark: SparkSession, source: str, files_per_batch: int | None)
 
 
 def start_dedup(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                files_per_batch: int | None = 1) -> StreamingQuery:
+                files_per_batch: int | None = 1, state_partitions: int | None = None) -> StreamingQuery:
     """Reciprocal-edge filter over the whole life of a friendship stream."""
     kept = P.dedup_stream(_friendships(spark, source, files_per_batch))
-    return P.write_files(kept, out_dir, checkpoint)
+    return P.write_files(kept, out_dir, checkpoint,
+                              partitions=state_partitions)
 
 
 def start_friendship_histograms(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                                 size: str = DAY, delay: str = P.DEFAULT_DELAY,
-                                files_per_batch: int | None = 1) -> StreamingQuery:
+                                files_per_batch: int | None = 1, state_partitions: int | None = None) -> StreamingQuery:
     """Hour-of-day histograms per closed window of `size` (60 minutes or 1 day)."""
     kept = P.dedup_stream(_friendships(spark, source, files_per_batch))
     slots = P.friendship_slots_stream(kept, size, delay)
-    return P.write_each_batch(slots, P.finish_histogram, out_dir, checkpoint)
+    return P.write_each_batch(slots, P.finish_histogram, out_dir, checkpoint,
+                              partitions=state_partitions)
 
 
 def start_friendship_weeks(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                            delay: str = P.DEFAULT_DELAY, mode: str = SUM,
-                           files_per_batch: int | None = 1) -> StreamingQuery:
+                           files_per_batch: int | None = 1, state_partitions: int | None = None) -> StreamingQuery:
     """Weekly histograms fed from closed daily histograms."""
     kept = P.dedup_stream(_friendships(spark, source, files_per_batch))
     weeks = P.friendship_week_stream(P.friendship_slots_stream(kept, DAY, delay))
-    return P.write_each_batch(weeks, lambda b: P.finish_week_histogram(b, mode), out_dir, checkpoint)
+    return P.write_each_batch(weeks, lambda b: P.finish_week_histogram(b, mode), out_dir, checkpoint,
+                              partitions=state_partitions)
 
 
 def start_postrank(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                    sizes: tuple[str, ...] = (HOUR, DAY, WEEK), delay: str = P.DEFAULT_DELAY,
-                   files_per_batch: int | None = 1) -> list[StreamingQuery]:
+                   files_per_batch: int | None = 1, state_partitions: int | None = None) -> list[StreamingQuery]:
     """Top posts per closed window, one query per size, under `<out_dir>/window_size=<size>`."""
     queries = []
     for size in sizes:
@@ -66,7 +69,7 @@ def start_postrank(spark: SparkSession, source: str, out_dir: str, checkpoint: s
         counts = P.post_counts_stream(comments, size, delay)
         tag = size.replace(" ", "_")
         queries.append(P.write_each_batch(counts, P.finish_postrank, f"{out_dir}/size={tag}",
-                                          f"{checkpoint}/size={tag}"))
+                                          f"{checkpoint}/size={tag}", partitions=state_partitions))
     return queries
 
 
@@ -79,16 +82,17 @@ def _user_hours(spark: SparkSession, sources: dict[str, str], delay: str,
 
 
 def start_user_scores(spark: SparkSession, sources: dict[str, str], out_dir: str, checkpoint: str,
-                      delay: str = P.DEFAULT_DELAY, files_per_batch: int | None = 1) -> StreamingQuery:
+                      delay: str = P.DEFAULT_DELAY, files_per_batch: int | None = 1, state_partitions: int | None = None) -> StreamingQuery:
     """Hourly activity scores per user, written as closed hours arrive."""
     hours = _user_hours(spark, sources, delay, files_per_batch)
     return P.write_files(P.flat_window(hours).select("window_start", "user_id", "score", "first_ts"),
-                         out_dir, checkpoint)
+                         out_dir, checkpoint,
+                              partitions=state_partitions)
 
 
 def start_userrank(spark: SparkSession, sources: dict[str, str], out_dir: str, checkpoint: str,
                    sizes: tuple[str, ...] = (HOUR, DAY, WEEK), mode: str = SUM,
-                   delay: str = P.DEFAULT_DELAY, files_per_batch: int | None = 1) -> list[StreamingQuery]:
+                   delay: str = P.DEFAULT_DELAY, files_per_batch: int | None = 1, state_partitions: int | None = None) -> list[StreamingQuery]:
     """Top users per closed hour, day and week (days and weeks built from hours)."""
     queries = []
     for size in sizes:
@@ -97,13 +101,13 @@ def start_userrank(spark: SparkSession, sources: dict[str, str], out_dir: str, c
             scores = P.user_rollup_stream(scores, size, mode)
         tag = size.replace(" ", "_")
         queries.append(P.write_each_batch(scores, P.finish_userrank, f"{out_dir}/size={tag}",
-                                          f"{checkpoint}/size={tag}"))
+                                          f"{checkpoint}/size={tag}", partitions=state_partitions))
     return queries
 
 
 def start_late_events(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                       size: str = HOUR, delay: str = P.DEFAULT_DELAY,
-                      files_per_batch: int | None = 1) -> StreamingQuery:
+                      files_per_batch: int | None = 1, state_partitions: int | None = None) -> StreamingQuery:
     """Direct comments per closed window; rows arriving after their window closed are dropped.
 
     How many were dropped is in the query's progress (see P.dropped_by_watermark).
@@ -111,11 +115,12 @@ def start_late_events(spark: SparkSession, source: str, out_dir: str, checkpoint
     comments = P.read_stream(spark, source, schemas.COMMENTS, files_per_batch)
     counts = comments.withWatermark("ts", delay).where(F.col("post_commented").isNotNull()).groupBy(
         F.window("ts", size)).agg(F.count(F.lit(1)).alias("comments"), F.min("ts").alias("first_ts"))
-    return P.write_files(P.flat_window(counts), out_dir, checkpoint)
+    return P.write_files(P.flat_window(counts), out_dir, checkpoint,
+                              partitions=state_partitions)
 
 
 def start_ingest_logs(spark: SparkSession, sources: dict[str, str], out_dir: str, checkpoint: str,
-                      files_per_batch: int | None = 1) -> list[StreamingQuery]:
+                      files_per_batch: int | None = 1, state_partitions: int | None = None) -> list[StreamingQuery]:
     """Parse new lines of each raw log; typed rows and quarantined lines, per log.
 
     Output per log: `<out_dir>/<log>/outcome=good` and `outcome=bad`, as the
@@ -135,12 +140,12 @@ def start_ingest_logs(spark: SparkSession, sources: dict[str, str], out_dir: str
             F.when(bad, F.lit("bad")).otherwise(F.lit("good")).alias("outcome"),
         )
         queries.append(P.write_files(out, f"{out_dir}/{source}", f"{checkpoint}/{source}",
-                                     partition_by=["outcome"]))
+                                     partition_by=["outcome"], partitions=state_partitions))
     return queries
 
 
 def start_ingest_topics(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                        dedup_delay: str = "7 days", files_per_batch: int | None = 1) -> StreamingQuery:
+                        dedup_delay: str = "7 days", files_per_batch: int | None = 1, state_partitions: int | None = None) -> StreamingQuery:
     """Consume the three topics into typed rows (partition outcome=good/bad).
 
     A message seen again within `dedup_delay` of its broker time adds
@@ -157,11 +162,11 @@ def start_ingest_topics(spark: SparkSession, source: str, out_dir: str, checkpoi
         "reason",
         F.when(bad, F.lit("bad")).otherwise(F.lit("good")).alias("outcome"),
     )
-    return P.write_files(out, out_dir, checkpoint, partition_by=["outcome"])
+    return P.write_files(out, out_dir, checkpoint, partition_by=["outcome"], partitions=state_partitions)
 
 
 def start_publish_all(spark: SparkSession, sources: dict[str, str], out_dir: str, checkpoint: str,
-                      delay: str = P.DEFAULT_DELAY, files_per_batch: int | None = 1) -> list[StreamingQuery]:
+                      delay: str = P.DEFAULT_DELAY, files_per_batch: int | None = 1, state_partitions: int | None = None) -> list[StreamingQuery]:
     """All fifteen series from three streams; points under `<out_dir>/query=<name>`.
 
     One query per result; each micro-batch writes the points of the windows
@@ -182,22 +187,25 @@ def start_publish_all(spark: SparkSession, sources: dict[str, str], out_dir: str
     for series, size in (("friendships_all", "60 minutes"), ("friendships_day", DAY)):
         slots = P.friendship_slots_stream(friendships(), size, delay)
         queries.append(P.write_each_batch(slots, points_of(series, P.finish_histogram),
-                                          f"{out_dir}/query={series}", f"{checkpoint}/{series}"))
+                                          f"{out_dir}/query={series}", f"{checkpoint}/{series}",
+                                          partitions=state_partitions))
     weeks = P.friendship_week_stream(P.friendship_slots_stream(friendships(), DAY, delay))
     queries.append(P.write_each_batch(weeks, points_of("friendships_week", P.finish_week_histogram),
                                       f"{out_dir}/query=friendships_week",
-                                      f"{checkpoint}/friendships_week"))
+                                      f"{checkpoint}/friendships_week", partitions=state_partitions))
     for series, size in (("postrank_hour", HOUR), ("postrank_day", DAY), ("postrank_week", WEEK)):
         comments = P.read_stream(spark, sources["comments"], schemas.COMMENTS, files_per_batch)
         counts = P.post_counts_stream(comments, size, delay)
         queries.append(P.write_each_batch(counts, points_of(series, P.finish_postrank),
-                                          f"{out_dir}/query={series}", f"{checkpoint}/{series}"))
+                                          f"{out_dir}/query={series}", f"{checkpoint}/{series}",
+                                          partitions=state_partitions))
     for series, size in (("userrank_hour", HOUR), ("userrank_day", DAY), ("userrank_week", WEEK)):
         scores = _user_hours(spark, sources, delay, files_per_batch)
         if size != HOUR:
             scores = P.user_rollup_stream(scores, size, SUM)
         queries.append(P.write_each_batch(scores, points_of(series, P.finish_userrank),
-                                          f"{out_dir}/query={series}", f"{checkpoint}/{series}"))
+                                          f"{out_dir}/query={series}", f"{checkpoint}/{series}",
+                                          partitions=state_partitions))
     return queries
 
 

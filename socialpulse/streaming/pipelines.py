@@ -21,6 +21,7 @@ Shapes used throughout:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -182,8 +183,29 @@ def finish_userrank(batch: DataFrame, k: int = TOP_K) -> DataFrame:
     return activity.userrank(flat_window(batch), k)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start queries with `partitions` state/shuffle partitions (None: the session's).
+
+    A streaming query copies the session settings when it starts and keeps
+    its state partitioning in its checkpoint, so the setting only needs to
+    hold while the query starts.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def write_each_batch(stream: DataFrame, finish: Callable[[DataFrame], DataFrame], out_dir: str,
-                     checkpoint: str, query_name: str | None = None) -> StreamingQuery:
+                     checkpoint: str, query_name: str | None = None,
+                     partitions: int | None = None) -> StreamingQuery:
     """Finish every micro-batch and write it to `<out_dir>/batch=<id>`.
 
     A batch replayed after a failure overwrites its own folder, so output is
@@ -195,17 +217,20 @@ def write_each_batch(stream: DataFrame, finish: Callable[[DataFrame], DataFrame]
     writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.foreachBatch(handle).start()
+    with state_partitions(stream.sparkSession, partitions):
+        return writer.foreachBatch(handle).start()
 
 
 def write_files(stream: DataFrame, out_dir: str, checkpoint: str,
-                partition_by: list[str] | None = None) -> StreamingQuery:
+                partition_by: list[str] | None = None,
+                partitions: int | None = None) -> StreamingQuery:
     """Append a stream to Parquet files (exactly once through the sink's log)."""
     writer = stream.writeStream.outputMode("append").format("parquet").option(
         "checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return writer.start(out_dir)
+    with state_partitions(stream.sparkSession, partitions):
+        return writer.start(out_dir)
 
 
 def drain(queries: list[StreamingQuery]) -> None:
