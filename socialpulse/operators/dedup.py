@@ -68,8 +68,22 @@ def _kept_in_direction(following_lo: Column, is_loop: Column) -> Column:
     ).otherwise(F.col("rows") - F.col("rows_from_lo"))
 
 
+def _whole_summary() -> Column:
+    """True on every summary row, but reads every aggregate column.
+
+    The kept rows and the self-loop rows are two branches over one pair
+    summary; when both read all of its columns they stay the same plan after
+    column pruning, so Spark aggregates once and reuses the shuffle instead
+    of scanning the friendships again.
+    """
+    return (F.col("first_seq").isNotNull() & F.col("first_ts").isNotNull()
+            & F.col("first_local_hour").isNotNull() & (F.col("rows") >= 0)
+            & (F.col("rows_from_lo") >= 0))
+
+
 def _first_rows_of_loops(summary: DataFrame) -> DataFrame:
-    return summary.where(F.col("user_lo") == F.col("user_hi")).select(
+    loops = summary.where((F.col("first_following") == F.col("first_followed")) & _whole_summary())
+    return loops.select(
         F.col("first_seq").alias("seq"),
         F.col("first_ts").alias("ts"),
         F.col("user_lo").alias("following_user"),
@@ -93,7 +107,7 @@ def dedup_reciprocal(friendships: DataFrame) -> DataFrame:
     """The kept friendship rows, all columns unchanged, as a multiset."""
     rows = friendships.select(*FRIENDSHIP_COLUMNS)
     summary = pair_summary(rows)
-    kept = _rows_matching_direction(rows, summary)
+    kept = _rows_matching_direction(rows, summary.where(_whole_summary()))
     return kept.unionByName(_first_rows_of_loops(summary))
 
 

@@ -58,10 +58,13 @@ def rollup_slots(slots: DataFrame, size: str, mode: str = SUM) -> DataFrame:
 
     mode "sum" adds the counts. mode "as_coded" reproduces the published
     weekly numbers: the earliest smaller window of a slot adds 1 instead of
-    its count (counts 3 then 2 give 3). first_seq / first_ts are those of the
-    earliest smaller window that has any row, as published.
+    its count (counts 3 then 2 give 3). first_ts is that of the earliest
+    smaller window that has any row: among the slots of the window, those
+    whose earliest part is the window's earliest part, the first to arrive.
+
+    One aggregate per (window, slot), then a window function over the at most
+    24 slot rows of each window; the slots are read once.
     """
-    earliest = Window.partitionBy("window_start")
     if mode == SUM:
         value = F.sum("friendships")
     elif mode == AS_CODED:
@@ -72,18 +75,18 @@ def rollup_slots(slots: DataFrame, size: str, mode: str = SUM) -> DataFrame:
         window_start("part_start", size).alias("window_start"), "local_hour"
     ).agg(
         value.alias("friendships"),
+        F.min("part_start").alias("first_part"),
+        F.min_by("first_seq", "part_start").alias("first_part_seq"),
+        F.min_by("first_ts", "part_start").alias("first_part_ts"),
     )
-    # The window's first_ts comes from its earliest part that has any row.
-    part_firsts = (
-        slots.groupBy("window_start")
-        .agg(F.min_by("first_ts", "first_seq").alias("first_ts"))
-        .withColumnRenamed("window_start", "part_start")
-        .groupBy(window_start("part_start", size).alias("window_start"))
-        .agg(F.min_by("first_ts", "part_start").alias("first_ts"))
-    )
-    return merged.join(part_firsts, "window_start").select(
+    per_window = Window.partitionBy("window_start")
+    in_first_part = F.col("first_part") == F.min("first_part").over(per_window)
+    first_ts = F.min_by(
+        F.when(in_first_part, F.col("first_part_ts")), F.when(in_first_part, F.col("first_part_seq"))
+    ).over(per_window)
+    return merged.select(
         "window_start",
-        "first_ts",
+        first_ts.alias("first_ts"),
         hour_label("local_hour").alias("hour_label"),
         F.col("friendships").cast("long").alias("friendships"),
     )

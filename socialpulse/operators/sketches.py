@@ -73,12 +73,21 @@ def approx_top_posts(comments: DataFrame, size: str = WEEK, k: int = TOP_K,
     summaries = rows.mapInPandas(
         lambda it: summarize_partition(it, capacity), SUMMARY_SCHEMA
     )
-    total_cut = summaries.groupBy("window_us").agg(F.sum("cut").alias("total_cut"))
-    merged = summaries.where(F.col("item").isNotNull()).groupBy("window_us", "item").agg(
-        F.sum("count").alias("count")
+    # One aggregate serves both the counters and the per-window cut totals
+    # (the item-null rows). The branches split on an aggregate output, which
+    # cannot be pushed below the aggregate, and each also tests the other
+    # branch's column (never negative); so both read the same aggregate and
+    # Spark runs the Python summaries once and reuses their shuffle.
+    merged = summaries.groupBy("window_us", "item").agg(
+        F.sum("count").alias("count"),
+        F.sum("cut").alias("cut"),
+        F.max(F.col("item").isNull()).alias("cut_row"),
     )
+    total_cut = merged.where(F.col("cut_row") & (F.col("count") >= 0)).select(
+        "window_us", F.col("cut").alias("total_cut"))
+    counters = merged.where(~F.col("cut_row") & (F.col("cut") >= 0))
     order = Window.partitionBy("window_us").orderBy(F.col("count").desc(), F.col("item").cast("string"))
-    top = merged.withColumn("r", F.row_number().over(order)).where(F.col("r") <= k)
+    top = counters.withColumn("r", F.row_number().over(order)).where(F.col("r") <= k)
     return top.join(total_cut, "window_us").select(
         F.timestamp_micros("window_us").alias("window_start"),
         F.col("item").alias("post_id"),
