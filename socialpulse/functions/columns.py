@@ -34,6 +34,16 @@ def size_micros(size: str) -> int:
     return int(number) * per_unit * 1_000_000
 
 
+def floor_to(ts: str | Column, size: str) -> Column:
+    """Start of the epoch-aligned window of `size` holding `ts`, by integer arithmetic.
+
+    Equal to window_start, usable where several window sizes meet in one
+    projection (Spark allows one window() per projection).
+    """
+    micros = F.unix_micros(col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(size_micros(size))))
+
+
 def window_end(ts: str | Column, size: str) -> Column:
     """End (exclusive) of the tumbling window of `size` holding `ts`."""
     return F.window(col(ts), size).end

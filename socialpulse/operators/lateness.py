@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialpulse.config import DAY, HOUR, WEEK
-from socialpulse.functions.columns import window_start
+from socialpulse.functions.columns import floor_to, size_micros, window_start
 
 FLAG_NAMES = {HOUR: "late_hour", DAY: "late_day", WEEK: "late_week"}
 
@@ -45,31 +45,70 @@ def window_cutoffs(rows: DataFrame, size: str) -> DataFrame:
     )
 
 
-def with_late_flag(rows: DataFrame, size: str, watermark_rows: DataFrame | None = None,
-                   name: str | None = None) -> DataFrame:
-    """`rows` plus a boolean late flag for `size`.
+def hourly_cutoffs(rows: DataFrame, sizes: tuple[str, ...] = (HOUR, DAY, WEEK)) -> DataFrame:
+    """(hour_start, <flag>_cutoff per size) for every hour that holds a row.
+
+    All sizes are whole hours aligned to the epoch, so one hourly aggregate
+    serves them all. For a window W ending at E, the rows at or after E - 1 ms
+    are those in W's last millisecond (all in W's last hour) and those in
+    later hours. Take the latest hour h of W that holds rows: the hours after
+    h are exactly the hours from E on, and h's last-millisecond rows count
+    only when h is W's final hour. The hour table is as small as the time
+    span, so its window functions are cheap.
+    """
+    h = F.window("ts", HOUR)
+    hourly = rows.groupBy(h.start.alias("hour_start")).agg(
+        F.min("seq").alias("min_seq"),
+        F.min(F.when(F.col("ts") >= h.end - F.expr("INTERVAL 1 MILLISECOND"), F.col("seq")))
+        .alias("last_ms_seq"),
+    )
+    later = Window.orderBy(F.col("hour_start").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    hourly = hourly.withColumn("later_min", F.min("min_seq").over(later))
+    out = [F.col("hour_start")]
+    for size in sizes:
+        start = floor_to("hour_start", size)
+        per = Window.partitionBy(start)
+        at_latest = F.col("hour_start") == F.max("hour_start").over(per)
+        is_final_hour = (F.unix_micros("hour_start") + size_micros(HOUR)
+                         == F.unix_micros(start) + size_micros(size))
+        here = F.least(F.when(is_final_hour, F.col("last_ms_seq")), F.col("later_min"))
+        out.append(F.min(F.when(at_latest, here)).over(per).alias(f"{FLAG_NAMES[size]}_cutoff"))
+    return hourly.select(*out)
+
+
+def with_late_flags(rows: DataFrame, watermark_rows: DataFrame | None = None,
+                    sizes: tuple[str, ...] = (HOUR, DAY, WEEK)) -> DataFrame:
+    """`rows` plus late_hour / late_day / late_week flags (for the chosen sizes).
 
     The watermark advances over `watermark_rows` (default: `rows` itself),
     e.g. all comments, while only direct comments are counted.
     """
-    name = name or FLAG_NAMES[size]
-    cutoffs = window_cutoffs(watermark_rows if watermark_rows is not None else rows, size)
-    tagged = rows.withColumn("_ws", window_start("ts", size))
-    return tagged.join(
-        cutoffs.withColumnRenamed("window_start", "_ws"), "_ws", "left"
-    ).select(
-        *rows.columns,
-        F.coalesce(F.col("cutoff_seq") < F.col("seq"), F.lit(False)).alias(name),
-    )
+    source = watermark_rows if watermark_rows is not None else rows
+    cutoffs = hourly_cutoffs(source.select("seq", "ts"), sizes)
+    tagged = rows.withColumn("_hour", window_start("ts", HOUR))
+    joined = tagged.join(cutoffs.withColumnRenamed("hour_start", "_hour"), "_hour", "left")
+    flags = [
+        F.coalesce(F.col(f"{FLAG_NAMES[s]}_cutoff") < F.col("seq"), F.lit(False)).alias(FLAG_NAMES[s])
+        for s in sizes
+    ]
+    return joined.select(*rows.columns, *flags)
+
+
+def with_late_flag(rows: DataFrame, size: str, watermark_rows: DataFrame | None = None,
+                   name: str | None = None) -> DataFrame:
+    """`rows` plus one boolean late flag for `size` (named `name`)."""
+    flagged = with_late_flags(rows, watermark_rows, (size,))
+    return flagged.withColumnRenamed(FLAG_NAMES[size], name or FLAG_NAMES[size])
 
 
 def late_row_audit(rows: DataFrame, source: str) -> DataFrame:
-    """One row per distinct seq: late_hour, late_day, late_week."""
+    """One row per distinct seq: late_hour, late_day, late_week.
+
+    Copies share seq and ts, so the distinct rows also drive the watermark;
+    both uses read the same shuffle.
+    """
     distinct = rows.groupBy("seq").agg(F.min("ts").alias("ts"))
-    out = distinct
-    for size in (HOUR, DAY, WEEK):
-        out = with_late_flag(out, size, watermark_rows=rows)
-    return out.select(
+    return with_late_flags(distinct).select(
         F.lit(source).alias("source"), "seq", "ts", "late_hour", "late_day", "late_week"
     )
 
