@@ -81,3 +81,18 @@ def test_write_ingest_splits_good_and_bad(spark, tmp_path):
     bad = logs.read_ingested(spark, out, "friendships", "bad")
     assert sorted(r["line_no"] for r in good.collect()) == [1, 3]
     assert [(r["line_no"], r["value"]) for r in bad.collect()] == [(2, "junk")]
+
+
+def test_quarantine_and_typed_rows_partition_the_lines(spark, data_dir):
+    import os
+
+    from socialpulse.plans import jobs
+
+    folder = os.path.join(data_dir, "sf0.01")
+    bad = {(r["source"], r["line_no"]) for r in jobs.quarantine_log_lines(spark, folder).collect()}
+    good = set()
+    for source, job in (("friendships", jobs.ingest_friendship_log), ("posts", jobs.ingest_post_log),
+                        ("comments", jobs.ingest_comment_log)):
+        good |= {(source, r["line_no"]) for r in job(spark, folder).collect()}
+    every = {(r["source"], r["line_no"]) for r in jobs.scan_event_lines(spark, folder).collect()}
+    assert good.isdisjoint(bad) and good | bad == every and len(bad) > 0

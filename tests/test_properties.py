@@ -167,3 +167,39 @@ def test_thread_roots_long_chain_and_loop(spark):
     got = {r["comment_id"]: (r["root_post"], r["depth"]) for r in threads.thread_roots(df).collect()}
     assert got[69] == (5, 68) and got[1] == (5, 0)
     assert got[100] == got[101] == got[102] == (None, None)
+
+
+def model_merged_late(events):
+    """events: (source, seq, ts); late when every source's running max reached the hour's end."""
+    out = {}
+    for src, seq, ts in events:
+        epoch = (ts - datetime.datetime(1970, 1, 1)).total_seconds()
+        end = datetime.datetime(1970, 1, 1) + datetime.timedelta(seconds=(int(epoch // 3600) + 1) * 3600)
+        marks = []
+        for s in {e[0] for e in events}:
+            earlier = [e[2] for e in events if e[0] == s and e[1] < seq]
+            marks.append(max(earlier) if earlier else None)
+        late = all(m is not None for m in marks) and end - datetime.timedelta(milliseconds=1) <= min(marks)
+        out[(src, seq)] = late
+    return out
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.integers(0, 10_000))
+def test_merged_watermark_drop_matches_model(spark, seed):
+    rnd = random.Random(seed)
+    events = []
+    for seq in range(1, 60):
+        src = rnd.choice(["a", "b", "c"])
+        ts = BASE + datetime.timedelta(minutes=rnd.randint(0, 600))
+        events.append((src, seq, ts))
+    frames = {s: spark.createDataFrame([(q, t) for src, q, t in events if src == s] or [(10**9, BASE)],
+                                       "seq long, ts timestamp") for s in "abc"}
+    # A source with no generated rows gets one far-late placeholder so all three exist.
+    events += [(s, 10**9, BASE) for s in "abc" if not any(e[0] == s for e in events)]
+    cutoffs = lateness.merged_window_cutoffs(frames, HOUR)
+    kept = set()
+    for s, df in frames.items():
+        kept |= {(s, r["seq"]) for r in lateness.drop_late(df, HOUR, cutoffs).collect()}
+    model = model_merged_late(events)
+    assert kept == {k for k, late in model.items() if not late}
