@@ -55,21 +55,34 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | N
 
 
 def _filter_pair(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply the reciprocal rule to one pair's rows of a micro-batch."""
-    rows = pd.concat(list(batches)).sort_values("seq", kind="stable")
+    """Apply the reciprocal rule to one pair's rows of a micro-batch.
+
+    Rows arrive in chunks. A pair already in state is filtered chunk by
+    chunk, and a self-loop keeps only its earliest row, so a hot pair never
+    has to sit in memory whole; only a pair first seen in this batch holds
+    its rows until the earliest one is known.
+    """
+    is_loop = key[0] == key[1]
     if state.exists:
         first_following, _ = state.get
-        fresh = False
-    else:
-        first = rows.iloc[0]
-        first_following = int(first["following_user"])
-        state.update((first_following, int(first["followed_user"])))
-        fresh = True
-    if key[0] == key[1]:
-        kept = rows.iloc[:1] if fresh else rows.iloc[:0]
-    else:
-        kept = rows[rows["following_user"] == first_following]
-    yield kept[FRIENDSHIP_COLUMNS]
+        for chunk in batches:
+            if not is_loop:
+                yield chunk.loc[chunk["following_user"] == first_following, FRIENDSHIP_COLUMNS]
+        return
+    if is_loop:
+        earliest = None
+        for chunk in batches:
+            row = chunk.nsmallest(1, "seq")
+            if earliest is None or row["seq"].iloc[0] < earliest["seq"].iloc[0]:
+                earliest = row
+        state.update((int(key[0]), int(key[0])))
+        yield earliest[FRIENDSHIP_COLUMNS]
+        return
+    rows = pd.concat(list(batches)).sort_values("seq", kind="stable")
+    first = rows.iloc[0]
+    first_following = int(first["following_user"])
+    state.update((first_following, int(first["followed_user"])))
+    yield rows.loc[rows["following_user"] == first_following, FRIENDSHIP_COLUMNS]
 
 
 def dedup_stream(friendships: DataFrame) -> DataFrame:
