@@ -55,30 +55,37 @@ def reciprocity_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def friendships_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour-of-day histogram of kept friendships per 60-minute window."""
     return fr.histogram(_kept(spark, tables_dir), "60 minutes")
 
 
 def friendships_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour-of-day histogram of kept friendships per day."""
     return fr.histogram(_kept(spark, tables_dir), DAY)
 
 
 def friendships_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly hour-of-day histogram, the sum of the daily histograms."""
     return fr.weekly_histogram(_kept(spark, tables_dir), SUM)
 
 
 def friendships_week_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly histogram with the published roll-up (earliest day adds 1)."""
     return fr.weekly_histogram(_kept(spark, tables_dir), AS_CODED)
 
 
 def friendships_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One hour-of-day histogram of kept friendships over all rows."""
     return fr.all_time_histogram(_kept(spark, tables_dir))
 
 
 def friendship_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One activity point for the following user of each kept friendship."""
     return fr.friendship_interactions(_kept(spark, tables_dir))
 
 
 def user_friendship_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept friendships started per user and hour, with the first arrival's time."""
     return fr.user_friendship_counts(_kept(spark, tables_dir), HOUR)
 
 
@@ -86,6 +93,7 @@ def user_friendship_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def direct_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comments made directly on a post, rows unchanged."""
     return po.direct_comments(tables.comments(spark, tables_dir))
 
 
@@ -106,14 +114,17 @@ def post_comment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def postrank_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 most directly commented posts per hour."""
     return po.postrank(tables.comments(spark, tables_dir), HOUR)
 
 
 def postrank_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 most directly commented posts per day."""
     return po.postrank(tables.comments(spark, tables_dir), DAY)
 
 
 def postrank_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 most directly commented posts per week (weeks start Thursday)."""
     return po.postrank(tables.comments(spark, tables_dir), WEEK)
 
 
@@ -129,56 +140,69 @@ def _hourly_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_content_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts plus comments per user and hour, with the earliest time."""
     return activity.content_counts(
         tables.posts(spark, tables_dir), tables.comments(spark, tables_dir)
     )
 
 
 def user_scores_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly activity score per user: friendships started + posts + comments."""
     return activity.scores_from_facts(_hourly_facts(spark, tables_dir))
 
 
 def user_activity_breakdown_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and hour: friendships started, posts and comments side by side."""
     return activity.breakdown_from_facts(_hourly_facts(spark, tables_dir))
 
 
 def user_scores_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily activity score per user, the sum of the hourly scores."""
     return activity.rollup_scores(user_scores_hour(spark, tables_dir), DAY, SUM)
 
 
 def user_scores_day_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily score with the published roll-up (later hours add 1 each)."""
     return activity.rollup_scores(user_scores_hour(spark, tables_dir), DAY, AS_CODED)
 
 
 def user_scores_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly activity score per user, the sum of the hourly scores."""
     return activity.rollup_scores(user_scores_hour(spark, tables_dir), WEEK, SUM)
 
 
 def user_scores_week_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly score with the published roll-up (later hours add 1 each)."""
     return activity.rollup_scores(user_scores_hour(spark, tables_dir), WEEK, AS_CODED)
 
 
 def userrank_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 most active users per hour."""
     return activity.userrank(user_scores_hour(spark, tables_dir))
 
 
 def userrank_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 most active users per day."""
     return activity.userrank(user_scores_day(spark, tables_dir))
 
 
 def userrank_day_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 users per day by the published daily scores."""
     return activity.userrank(user_scores_day_as_coded(spark, tables_dir))
 
 
 def userrank_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 most active users per week."""
     return activity.userrank(user_scores_week(spark, tables_dir))
 
 
 def userrank_week_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 users per week by the published weekly scores."""
     return activity.userrank(user_scores_week_as_coded(spark, tables_dir))
 
 
 def daily_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: kept friendships, posts, comments, direct comments, active users."""
     return activity.daily_summary(
         _kept(spark, tables_dir),
         tables.posts(spark, tables_dir),
@@ -216,10 +240,12 @@ def ingest_friendship_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_post_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed post rows of the raw log (written, with a quarantine)."""
     return _ingest_one(spark, tables_dir, "posts")
 
 
 def ingest_comment_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed comment rows of the raw log (written, with a quarantine)."""
     return _ingest_one(spark, tables_dir, "comments")
 
 
@@ -243,6 +269,7 @@ def quarantine_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good, bad and blank lines per raw log."""
     parsed = {s: logs.parse_lines(_lines(spark, tables_dir, s), fmt)
               for s, fmt in logs.FORMATS.items()}
     return logs.error_summary(parsed)
@@ -280,14 +307,17 @@ def _postrank_late_dropped(spark: SparkSession, tables_dir: str, size: str) -> D
 
 
 def postrank_hour_late_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly top posts leaving out comments a zero-slack watermark drops."""
     return _postrank_late_dropped(spark, tables_dir, HOUR)
 
 
 def postrank_day_late_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily top posts leaving out comments that arrive after their day closed."""
     return _postrank_late_dropped(spark, tables_dir, DAY)
 
 
 def friendships_hour_late_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly histogram leaving out friendships that arrive after their hour closed."""
     kept = _kept(spark, tables_dir)
     flagged = lateness.with_late_flag(kept, HOUR, name="late")
     return fr.histogram(flagged.where(~F.col("late")), "60 minutes")
@@ -297,6 +327,7 @@ def friendships_hour_late_dropped(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def comment_thread_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The root post and depth of every comment's reply thread."""
     shared_dir(spark)
     return threads.thread_roots(tables.comments(spark, tables_dir))
 
@@ -337,6 +368,7 @@ def incremental_dedup_merge(spark: SparkSession, tables_dir: str,
 
 
 def approx_postrank_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate weekly top 10 posts with a guaranteed error bound."""
     return sketches.approx_top_posts(tables.comments(spark, tables_dir), WEEK)
 
 
@@ -409,18 +441,22 @@ _USER_SERIES = ("userrank_hour", "userrank_day", "userrank_week")
 
 
 def export_friendship_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Friendship histogram points (three series), written by series."""
     return publish_series(spark, tables_dir, "export_friendship_points", publish.FRIENDSHIP_SERIES)
 
 
 def export_post_rank_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post ranking points (three series), written by series."""
     return publish_series(spark, tables_dir, "export_post_rank_points", _POST_SERIES)
 
 
 def export_user_rank_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User ranking points (three series), written by series."""
     return publish_series(spark, tables_dir, "export_user_rank_points", _USER_SERIES)
 
 
 def export_rank_summary_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six ranking companion series holding whole rankings as text."""
     return publish_series(spark, tables_dir, "export_rank_summary_points",
                           tuple(f"{s}_rank" for s in publish.RANKING_SERIES))
 
@@ -437,15 +473,18 @@ def publish_all_series_as_coded(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def publish_friendship_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole friendship job: three histogram series, written by series."""
     return publish_series(spark, tables_dir, "publish_friendship_series", publish.FRIENDSHIP_SERIES)
 
 
 def publish_postrank_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole post job: three ranking series and their companions."""
     return publish_series(spark, tables_dir, "publish_postrank_series",
                           _POST_SERIES + tuple(f"{s}_rank" for s in _POST_SERIES))
 
 
 def publish_userrank_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole user job: three ranking series and their companions."""
     return publish_series(spark, tables_dir, "publish_userrank_series",
                           _USER_SERIES + tuple(f"{s}_rank" for s in _USER_SERIES))
 
