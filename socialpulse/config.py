@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -53,8 +52,3 @@ def job_dir(spark: SparkSession, name: str) -> str:
     Reruns reuse it, so outputs written with mode "overwrite" are replaced.
     """
     return f"{shared_dir(spark)}/socialpulse/{name}"
-
-
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder, unique to this call, for intermediate tables."""
-    return f"{shared_dir(spark)}/socialpulse/_scratch/{name}-{uuid.uuid4().hex[:12]}"

@@ -1,4 +1,4 @@
-"""Scalar column expressions: windows, labels, times and ranking text."""
+"""Scalar column expressions: windows, hour-slot labels and epoch times."""
 
 from __future__ import annotations
 
@@ -44,11 +44,6 @@ def floor_to(ts: str | Column, size: str) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(size_micros(size))))
 
 
-def window_end(ts: str | Column, size: str) -> Column:
-    """End (exclusive) of the tumbling window of `size` holding `ts`."""
-    return F.window(col(ts), size).end
-
-
 def hour_label(local_hour: str | Column) -> Column:
     """Hour-of-day slot label: count_h00 .. count_h23."""
     return F.format_string(HOUR_LABEL_PREFIX + "%02d", col(local_hour))
@@ -56,17 +51,3 @@ def hour_label(local_hour: str | Column) -> Column:
 
 def epoch_ms(ts: str | Column) -> Column:
     return F.unix_millis(col(ts))
-
-
-def id_text(c: str | Column) -> Column:
-    """An id as a decimal string; rankings break ties on this text."""
-    return col(c).cast("string")
-
-
-def ranking_text(entries: Column, id_field: str, value_field: str, sep: str) -> Column:
-    """Join an array of ranked structs into `id<sep>value` items."""
-    return F.array_join(
-        F.transform(entries, lambda e: F.concat_ws(sep, e[id_field].cast("string"),
-                                                     e[value_field].cast("string"))),
-        ", " if sep == "=" else " , ",
-    )
