@@ -579,3 +579,8 @@ def userrank_hour_late_dropped(spark: SparkSession, tables_dir: str) -> DataFram
         lateness.drop_late(comments.select("seq", "ts", "user_id"), HOUR, cutoffs),
     )
     return activity.userrank(activity.scores_from_facts(facts))
+
+
+def follower_counts_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New followers per followed user and day, with the user's share of the day's follows."""
+    return fr.follower_counts(_kept(spark, tables_dir), DAY)

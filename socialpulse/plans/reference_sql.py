@@ -492,3 +492,10 @@ REPORT_FRIENDSHIP_LINES_SQL = _union(
     [_histogram_lines(s, q) for s, q in _FRIENDSHIP_RESULTS.items()])
 REPORT_RANK_LINES_SQL = _union(
     [_ranking_lines(s, q) for s, q in {**_POST_RESULTS, **_USER_RESULTS}.items()])
+
+FOLLOWER_COUNTS_DAY_SQL = f"""WITH {_KEPT},
+per_user AS (SELECT {_ws('ts', _DAY_MS)} AS window_start, followed_user AS user_id,
+                    CAST(count(*) AS BIGINT) AS new_followers FROM kept GROUP BY 1, 2)
+SELECT window_start, user_id, new_followers,
+       CAST(new_followers AS DOUBLE) / sum(new_followers) OVER (PARTITION BY window_start) AS share
+FROM per_user"""
