@@ -74,13 +74,32 @@ def start_postrank(spark: SparkSession, source: str, out_dir: str, checkpoint: s
 
 
 def _user_hours(spark: SparkSession, sources: dict[str, str], delay: str,
-                files_per_batch: int | None) -> DataFrame:
-    kept = P.dedup_stream(_friendships(spark, sources["friendships"], files_per_batch))
+                files_per_batch: int | None, kept: DataFrame | None = None) -> DataFrame:
+    if kept is None:
+        kept = P.dedup_stream(_friendships(spark, sources["friendships"], files_per_batch))
     posts = P.read_stream(spark, sources["posts"], schemas.POSTS, files_per_batch)
     comments = P.read_stream(spark, sources["comments"], schemas.COMMENTS, files_per_batch)
     return P.user_hour_stream(kept, posts, comments, delay)
 
 
+def start_kept_friendships(spark: SparkSession, source: str, kept_dir: str, checkpoint: str,
+                           files_per_batch: int | None = 1,
+                           state_partitions: int | None = None) -> StreamingQuery:
+    """Run the reciprocal filter once and publish the kept rows as a table.
+
+    Downstream queries read `kept_dir` as a stream (only committed batches),
+    so the per-pair state exists once however many results use the kept
+    friendships.
+    """
+    P.ensure_dir(spark, kept_dir)
+    return start_dedup(spark, source, kept_dir, checkpoint, files_per_batch, state_partitions)
+
+
+def kept_stream(spark: SparkSession, kept_dir: str) -> DataFrame:
+    """The kept friendships written by start_kept_friendships, as a stream."""
+    return P.read_stream(spark, kept_dir, schemas.FRIENDSHIPS, None)
+
+
 def start_user_scores(spark: SparkSession, sources: dict[str, str], out_dir: str, checkpoint: str,
                       delay: str = P.DEFAULT_DELAY, files_per_batch: int | None = 1, state_partitions: int | None = None) -> StreamingQuery:
     """Hourly activity scores per user, written as closed hours arrive."""
@@ -92,11 +111,18 @@ def start_user_scores(spark: SparkSession, sources: dict[str, str], out_dir: str
 
 def start_userrank(spark: SparkSession, sources: dict[str, str], out_dir: str, checkpoint: str,
                    sizes: tuple[str, ...] = (HOUR, DAY, WEEK), mode: str = SUM,
-                   delay: str = P.DEFAULT_DELAY, files_per_batch: int | None = 1, state_partitions: int | None = None) -> list[StreamingQuery]:
-    """Top users per closed hour, day and week (days and weeks built from hours)."""
-    queries = []
+                   delay: str = P.DEFAULT_DELAY, files_per_batch: int | None = 1,
+                   state_partitions: int | None = None) -> list[StreamingQuery]:
+    """Top users per closed hour, day and week (days and weeks built from hours).
+
+    The reciprocal filter runs once (kept rows under `<checkpoint>/kept`) and
+    feeds one ranking query per size. The first returned query is the filter.
+    """
+    kept_dir = f"{checkpoint}/kept"
+    queries = [start_kept_friendships(spark, sources["friendships"], kept_dir,
+                                      f"{checkpoint}/filter", files_per_batch, state_partitions)]
     for size in sizes:
-        scores = _user_hours(spark, sources, delay, files_per_batch)
+        scores = _user_hours(spark, sources, delay, files_per_batch, kept_stream(spark, kept_dir))
         if size != HOUR:
             scores = P.user_rollup_stream(scores, size, mode)
         tag = size.replace(" ", "_")
@@ -166,11 +192,15 @@ def start_ingest_topics(spark: SparkSession, source: str, out_dir: str, checkpoi
 
 
 def start_publish_all(spark: SparkSession, sources: dict[str, str], out_dir: str, checkpoint: str,
-                      delay: str = P.DEFAULT_DELAY, files_per_batch: int | None = 1, state_partitions: int | None = None) -> list[StreamingQuery]:
+                      delay: str = P.DEFAULT_DELAY, files_per_batch: int | None = 1,
+                      state_partitions: int | None = None) -> list[StreamingQuery]:
     """All fifteen series from three streams; points under `<out_dir>/query=<name>`.
 
-    One query per result; each micro-batch writes the points of the windows
-    it closed (and their `_rank` companions), replay-safe per batch id.
+    The reciprocal filter runs once and writes the kept friendships under
+    `<checkpoint>/kept`; the three histogram queries and the three user
+    ranking queries read that table as a stream. Each micro-batch writes the
+    points of the windows it closed (and their `_rank` companions), replay-
+    safe per batch id. The first returned query is the filter.
     """
     def points_of(series: str, finish):
         def to_points(batch: DataFrame) -> DataFrame:
@@ -179,33 +209,27 @@ def start_publish_all(spark: SparkSession, sources: dict[str, str], out_dir: str
             return publish.points({series: result}, names)
         return to_points
 
-    queries = []
+    kept_dir = f"{checkpoint}/kept"
+    queries = [start_kept_friendships(spark, sources["friendships"], kept_dir,
+                                      f"{checkpoint}/filter", files_per_batch, state_partitions)]
 
-    def friendships() -> DataFrame:
-        return P.dedup_stream(_friendships(spark, sources["friendships"], files_per_batch))
+    def per_batch(stream: DataFrame, series: str, finish) -> StreamingQuery:
+        return P.write_each_batch(stream, points_of(series, finish), f"{out_dir}/query={series}",
+                                  f"{checkpoint}/{series}", partitions=state_partitions)
 
     for series, size in (("friendships_all", "60 minutes"), ("friendships_day", DAY)):
-        slots = P.friendship_slots_stream(friendships(), size, delay)
-        queries.append(P.write_each_batch(slots, points_of(series, P.finish_histogram),
-                                          f"{out_dir}/query={series}", f"{checkpoint}/{series}",
-                                          partitions=state_partitions))
-    weeks = P.friendship_week_stream(P.friendship_slots_stream(friendships(), DAY, delay))
-    queries.append(P.write_each_batch(weeks, points_of("friendships_week", P.finish_week_histogram),
-                                      f"{out_dir}/query=friendships_week",
-                                      f"{checkpoint}/friendships_week", partitions=state_partitions))
+        slots = P.friendship_slots_stream(kept_stream(spark, kept_dir), size, delay)
+        queries.append(per_batch(slots, series, P.finish_histogram))
+    weeks = P.friendship_week_stream(P.friendship_slots_stream(kept_stream(spark, kept_dir), DAY, delay))
+    queries.append(per_batch(weeks, "friendships_week", P.finish_week_histogram))
     for series, size in (("postrank_hour", HOUR), ("postrank_day", DAY), ("postrank_week", WEEK)):
         comments = P.read_stream(spark, sources["comments"], schemas.COMMENTS, files_per_batch)
-        counts = P.post_counts_stream(comments, size, delay)
-        queries.append(P.write_each_batch(counts, points_of(series, P.finish_postrank),
-                                          f"{out_dir}/query={series}", f"{checkpoint}/{series}",
-                                          partitions=state_partitions))
+        queries.append(per_batch(P.post_counts_stream(comments, size, delay), series, P.finish_postrank))
     for series, size in (("userrank_hour", HOUR), ("userrank_day", DAY), ("userrank_week", WEEK)):
-        scores = _user_hours(spark, sources, delay, files_per_batch)
+        scores = _user_hours(spark, sources, delay, files_per_batch, kept_stream(spark, kept_dir))
         if size != HOUR:
             scores = P.user_rollup_stream(scores, size, SUM)
-        queries.append(P.write_each_batch(scores, points_of(series, P.finish_userrank),
-                                          f"{out_dir}/query={series}", f"{checkpoint}/{series}",
-                                          partitions=state_partitions))
+        queries.append(per_batch(scores, series, P.finish_userrank))
     return queries
 
 

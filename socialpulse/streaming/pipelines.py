@@ -43,6 +43,13 @@ _FRIENDSHIP_SCHEMA = (
 )
 
 
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    """Create `path` if missing, so a downstream stream can start before its upstream writes."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = 1) -> DataFrame:
     """A Parquet file stream: new files under `path` (globs allowed) in arrival order."""
     reader = spark.readStream.schema(schema)
