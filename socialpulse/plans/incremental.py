@@ -3,11 +3,14 @@
 Each run reads only the rows past the saved progress (a seq per table, so the
 filter reaches the Parquet scan), filters new friendships against the stored
 pair state, builds hourly facts for the new rows and merges them into the
-stored facts, then republishes every series from the merged facts. Facts and
-pair state are far smaller than the raw tables, so republishing from them
-is cheap. Everything a run writes is a new version keyed by the run number,
-and every run reads only the previous version, so rerunning a run rewrites
-exactly the same progress, state, facts and points.
+stored facts, then republishes only the windows the new rows touched. The
+point store is partitioned by series and window-start date and written with
+dynamic partition overwrite, so a run replaces exactly the partitions of the
+affected windows and leaves the rest alone; those windows are recomputed
+from merged facts scoped to the affected weeks. Everything else a run
+writes is a new version keyed by the run number, and every run reads only
+the previous version, so rerunning a run rewrites exactly the same progress,
+state, facts and points.
 """
 
 from __future__ import annotations
@@ -16,9 +19,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialpulse.config import SUM
+from socialpulse.config import DAY, SUM, WEEK
+from socialpulse.functions.columns import floor_to
 from socialpulse.operators import dedup
 from socialpulse.plans import publish
+from socialpulse.schemas import POINT_COLUMNS
 from socialpulse.sources import tables
 
 EVENT_TABLES = ("friendships", "posts", "comments")
@@ -92,6 +97,28 @@ def run_increment(
     progress.coalesce(1).write.mode("overwrite").parquet(f"{root}/progress/run={run}")
 
     stored = publish.HourlyFacts.read(spark, f"{root}/facts/run={run}")
-    results = publish.results_from_facts(stored, mode)
-    publish.write_points(publish.points(results), f"{root}/points")
+    touched = None
+    for table in (batch_facts.friendship_slots, batch_facts.post_counts, batch_facts.user_facts):
+        hours = table.select("window_start")
+        touched = hours if touched is None else touched.unionByName(hours)
+    touched = touched.select(
+        floor_to("window_start", DAY).alias("day"), floor_to("window_start", WEEK).alias("week")
+    ).distinct()
+    weeks = touched.select("week").distinct()
+
+    def in_weeks(df: DataFrame) -> DataFrame:
+        return df.join(weeks, floor_to("window_start", WEEK) == F.col("week"), "left_semi")
+
+    scoped = publish.HourlyFacts(in_weeks(stored.friendship_slots), in_weeks(stored.post_counts),
+                                 in_weeks(stored.user_facts))
+    pts = publish.points(publish.results_from_facts(scoped, mode), with_window=True)
+    weekly = F.col("series").contains("week")
+    period = F.when(weekly, floor_to("window_start", WEEK)).otherwise(floor_to("window_start", DAY))
+    pts = pts.withColumn("period_start", period)
+    affected = touched.select(F.col("day").alias("period_start")).unionByName(
+        weeks.select(F.col("week").alias("period_start"))).distinct()
+    pts = pts.join(affected, "period_start", "left_semi")
+    pts.select(*POINT_COLUMNS, F.date_format("period_start", "yyyy-MM-dd").alias("period")).write.mode(
+        "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("series", "period").parquet(
+        f"{root}/points")
     return publish.read_points(spark, f"{root}/points")

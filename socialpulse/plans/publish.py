@@ -141,6 +141,7 @@ def _ranking_columns(series: str) -> tuple[str, str]:
 def histogram_points(histogram: DataFrame, series: str) -> DataFrame:
     """One point per histogram row: field = hour slot label, value = count."""
     return histogram.select(
+        "window_start",
         F.lit(series).alias("series"),
         epoch_ms("first_ts").alias("time_ms"),
         F.col("hour_label").alias("field"),
@@ -153,6 +154,7 @@ def ranking_points(ranking: DataFrame, series: str) -> DataFrame:
     """One point per ranked row: field = id as text, value = count or score."""
     id_col, value_col = _ranking_columns(series)
     return ranking.select(
+        "window_start",
         F.lit(series).alias("series"),
         epoch_ms("first_ts").alias("time_ms"),
         F.col(id_col).cast("string").alias("field"),
@@ -174,6 +176,7 @@ def rank_summary_points(ranking: DataFrame, series: str) -> DataFrame:
         F.lit("}"),
     )
     return per_window.select(
+        "window_start",
         F.lit(f"{series}_rank").alias("series"),
         epoch_ms("first_ts").alias("time_ms"),
         F.lit("rank").alias("field"),
@@ -182,8 +185,12 @@ def rank_summary_points(ranking: DataFrame, series: str) -> DataFrame:
     )
 
 
-def points(results: dict[str, DataFrame], series: tuple[str, ...] = ALL_SERIES) -> DataFrame:
-    """The points of the chosen series (names from ALL_SERIES)."""
+def points(results: dict[str, DataFrame], series: tuple[str, ...] = ALL_SERIES,
+           with_window: bool = False) -> DataFrame:
+    """The points of the chosen series (names from ALL_SERIES).
+
+    with_window=True also keeps each point's window_start.
+    """
     parts = []
     for name in series:
         if name in FRIENDSHIP_SERIES:
@@ -198,7 +205,7 @@ def points(results: dict[str, DataFrame], series: tuple[str, ...] = ALL_SERIES)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(*POINT_COLUMNS)
+    return out.select(*POINT_COLUMNS, *(["window_start"] if with_window else []))
 
 
 def write_points(points_df: DataFrame, path: str) -> None:

@@ -62,3 +62,35 @@ def test_late_dropped_rankings_drop_only_late_rows(spark, data_dir):
     joined = late.join(full.select("window_start", "user_id", F.col("score").alias("full")),
                        ["window_start", "user_id"], "left")
     assert joined.where(F.col("full").isNotNull() & (F.col("score") > F.col("full"))).count() == 0
+
+
+def test_resume_rewrites_only_touched_windows(spark, tmp_path):
+    """Made-up events in two weeks; run 2 adds rows to the second week only."""
+    import datetime
+    import glob
+
+    from socialpulse import schemas
+    from socialpulse.plans import incremental
+
+    week_a, week_b = datetime.datetime(2010, 2, 5, 10), datetime.datetime(2010, 2, 12, 10)
+    tables_dir = str(tmp_path / "tables")
+    friendships = [(i, week_a + datetime.timedelta(minutes=i), i, i + 100, 10) for i in range(1, 6)]
+    friendships += [(i, week_b + datetime.timedelta(minutes=i), i, i + 100, 10) for i in range(6, 11)]
+    posts = [(i, week_a + datetime.timedelta(minutes=i), 500 + i, i, "p", "u") for i in range(1, 4)]
+    posts += [(i, week_b + datetime.timedelta(minutes=i), 500 + i, i, "p", "u") for i in range(6, 9)]
+    comments = [(i, week_a + datetime.timedelta(minutes=i), 900 + i, i, "c", "u", None, 501)
+                for i in range(1, 5)]
+    comments += [(i, week_b + datetime.timedelta(minutes=i), 900 + i, i, "c", "u", None, 507)
+                 for i in range(6, 10)]
+    for name, rows in (("friendships", friendships), ("posts", posts), ("comments", comments)):
+        spark.createDataFrame(rows, schemas.TABLES[name]).write.parquet(f"{tables_dir}/{name}.parquet")
+    root = str(tmp_path / "run")
+    incremental.run_increment(spark, tables_dir, root, 1, {t: 5 for t in incremental.EVENT_TABLES})
+    before = {f: open(f, "rb").read() for f in glob.glob(f"{root}/points/*/period=2010-02-04/*.parquet")}
+    week_a_files = set(glob.glob(f"{root}/points/*/period=2010-02-0[45]/*.parquet"))
+    out = incremental.run_increment(spark, tables_dir, root, 2)
+    assert week_a_files == set(glob.glob(f"{root}/points/*/period=2010-02-0[45]/*.parquet"))
+    assert all(open(f, "rb").read() == data for f, data in before.items())
+    assert glob.glob(f"{root}/points/*/period=2010-02-11/*.parquet")
+    full = jobs.publish_all_series(spark, tables_dir).toPandas()
+    assert same_rows(out.toPandas(), full)
