@@ -10,7 +10,8 @@ hops it covers; every round joins pending comments with the comments they
 point at and either resolves them or doubles the jump, so a chain of length L
 needs about log2(L) rounds of one shuffle join each. A round that resolves
 nothing leaves only loops (or chains into loops), which resolve to null.
-Each round's state is checkpointed to cut the lineage.
+Each round's output is checkpointed to cut the lineage; comments resolved in
+a round are written once and not carried through later rounds.
 """
 
 from __future__ import annotations
@@ -43,23 +44,26 @@ def thread_roots(comments: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.col("post_commented").alias("root_post"),
         F.when(F.col("post_commented").isNotNull(), F.lit(0)).otherwise(F.lit(1)).alias("hops"),
         F.col("comment_replied").alias("ptr"),
-    )
-    state = start.checkpoint()
-    pending = state.where(F.col("status") == PENDING).count()
+    ).checkpoint()
+    # Resolved comments are kept in parts written once each; only the
+    # shrinking pending set is rewritten every round.
+    done = [start.where(F.col("status") != PENDING)]
+    pending = start.where(F.col("status") == PENDING).checkpoint()
+    remaining = pending.count()
     for _ in range(max_rounds):
-        if pending == 0:
+        if remaining == 0:
             break
-        target = state.select(
+        everything = pending
+        for part in done:
+            everything = everything.unionByName(part)
+        target = everything.select(
             F.col("comment_id").alias("t_id"),
             F.col("status").alias("t_status"),
             F.col("root_post").alias("t_root"),
             F.col("hops").alias("t_hops"),
             F.col("ptr").alias("t_ptr"),
         )
-        todo = state.where(F.col("status") == PENDING).join(
-            target, F.col("ptr") == F.col("t_id"), "left"
-        )
-        advanced = todo.select(
+        advanced = pending.join(target, F.col("ptr") == F.col("t_id"), "left").select(
             "comment_id",
             F.when(F.col("t_status") == ROOTED, F.lit(ROOTED))
             .when(F.col("t_status") == PENDING, F.lit(PENDING))
@@ -67,14 +71,18 @@ def thread_roots(comments: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(F.col("t_status") == ROOTED, F.col("t_root")).alias("root_post"),
             (F.col("hops") + F.coalesce(F.col("t_hops"), F.lit(0))).alias("hops"),
             F.when(F.col("t_status") == PENDING, F.col("t_ptr")).alias("ptr"),
-        )
-        state = state.where(F.col("status") != PENDING).unionByName(advanced).checkpoint()
-        still = state.where(F.col("status") == PENDING).count()
-        if still == pending:
+        ).checkpoint()
+        done.append(advanced.where(F.col("status") != PENDING))
+        pending = advanced.where(F.col("status") == PENDING)
+        still = pending.count()
+        if still == remaining:
             # Nothing resolved: the rest are loops or chains into loops.
             break
-        pending = still
-    return state.select(
+        remaining = still
+    result = pending
+    for part in done:
+        result = result.unionByName(part)
+    return result.select(
         "comment_id",
         F.when(F.col("status") == ROOTED, F.col("root_post")).alias("root_post"),
         F.when(F.col("status") == ROOTED, F.col("hops")).cast("int").alias("depth"),

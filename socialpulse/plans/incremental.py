@@ -118,7 +118,10 @@ def run_increment(
     affected = touched.select(F.col("day").alias("period_start")).unionByName(
         weeks.select(F.col("week").alias("period_start"))).distinct()
     pts = pts.join(affected, "period_start", "left_semi")
-    pts.select(*POINT_COLUMNS, F.date_format("period_start", "yyyy-MM-dd").alias("period")).write.mode(
-        "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("series", "period").parquet(
+    # Run 1 starts the publication and replaces the whole store; later runs
+    # replace only the partitions they produce.
+    writer = pts.select(*POINT_COLUMNS, F.date_format("period_start", "yyyy-MM-dd").alias("period")
+                        ).write.mode("overwrite").partitionBy("series", "period")
+    writer.option("partitionOverwriteMode", "static" if run == 1 else "dynamic").parquet(
         f"{root}/points")
     return publish.read_points(spark, f"{root}/points")
