@@ -33,15 +33,15 @@ def slot_counts(kept: DataFrame, size: str) -> DataFrame:
     )
 
 
-def histogram_from_slots(slots: DataFrame) -> DataFrame:
+def histogram_from_slots(slots: DataFrame, keys: tuple[str, ...] = ("window_start",)) -> DataFrame:
     """Stamp each window's slots with the window's first-arriving time.
 
     The window spans at most 24 slot rows, so the per-window window function
-    runs over tiny groups.
+    runs over tiny groups. `keys` identify a window.
     """
-    per_window = Window.partitionBy("window_start")
+    per_window = Window.partitionBy(*keys)
     return slots.select(
-        "window_start",
+        *keys,
         F.min_by("first_ts", "first_seq").over(per_window).alias("first_ts"),
         hour_label("local_hour").alias("hour_label"),
         F.col("friendships").cast("long").alias("friendships"),

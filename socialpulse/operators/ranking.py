@@ -14,6 +14,7 @@ def top_k_per_window(
     score_col: str,
     k: int = TOP_K,
     first_col: str = "first_ts",
+    keys: tuple[str, ...] = ("window_start",),
 ) -> DataFrame:
     """Rank ids within each window and keep k rows.
 
@@ -32,17 +33,19 @@ def top_k_per_window(
     looks at the score, which is always positive), so they stay the same plan
     after column pruning and Spark computes `scores` once and reuses its
     shuffle for the second branch instead of scanning the input again.
+
+    `keys` identify a window (add "window_size" to rank several sizes at once).
     """
-    order = Window.partitionBy("window_start").orderBy(
+    order = Window.partitionBy(*keys).orderBy(
         F.col(score_col).desc(), F.col(id_col).cast("string")
     )
-    base = scores.select("window_start", id_col, score_col, first_col)
+    base = scores.select(*keys, id_col, score_col, first_col)
     ranked = base.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    firsts = base.groupBy("window_start").agg(
+    firsts = base.groupBy(*keys).agg(
         F.min(F.when(F.col(score_col) > 0, F.col(first_col))).alias("window_first_ts")
     )
-    return ranked.join(firsts, "window_start").select(
-        "window_start",
+    return ranked.join(firsts, list(keys)).select(
+        *keys,
         F.least("window_first_ts", F.col(first_col)).alias("first_ts"),
         "rank",
         id_col,

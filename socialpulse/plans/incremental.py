@@ -111,7 +111,7 @@ def run_increment(
 
     scoped = publish.HourlyFacts(in_weeks(stored.friendship_slots), in_weeks(stored.post_counts),
                                  in_weeks(stored.user_facts))
-    pts = publish.points(publish.results_from_facts(scoped, mode), with_window=True)
+    pts = publish.points_from_facts(scoped, mode, with_window=True)
     weekly = F.col("series").contains("week")
     period = F.when(weekly, floor_to("window_start", WEEK)).otherwise(floor_to("window_start", DAY))
     pts = pts.withColumn("period_start", period)

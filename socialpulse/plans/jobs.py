@@ -408,9 +408,8 @@ def _publish_tables(spark: SparkSession, friendships: DataFrame | None, posts: D
     if friendships is not None:
         kept = dedup.dedup_reciprocal(friendships).persist(StorageLevel.MEMORY_AND_DISK)
     facts = publish.facts_from_events(kept, posts, comments).persist()
-    results = publish.results_from_facts(facts, mode)
     path = f"{job_dir(spark, name)}/points"
-    publish.write_points(publish.points(results, series), path)
+    publish.write_points(publish.points_from_facts(facts, mode, series), path)
     facts.unpersist()
     if kept is not None:
         kept.unpersist()
@@ -544,7 +543,7 @@ def upsert_series_points(spark: SparkSession, tables_dir: str,
 
         kept = dedup.dedup_reciprocal(read("friendships")).persist(StorageLevel.MEMORY_AND_DISK)
         facts = publish.facts_from_events(kept, read("posts"), read("comments")).persist()
-        new_points = publish.points(publish.results_from_facts(facts))
+        new_points = publish.points_from_facts(facts)
         out = publish.upsert_points(spark, store, new_points, version)
         facts.unpersist()
         kept.unpersist()

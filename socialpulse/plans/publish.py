@@ -22,15 +22,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialpulse.config import DAY, HOUR, SUM, TOP_K, WEEK
-from socialpulse.functions.columns import epoch_ms, window_start
+from socialpulse.config import AS_CODED, DAY, HOUR, SUM, TOP_K, WEEK
+from socialpulse.functions.columns import epoch_ms, floor_to, window_start
 from socialpulse.operators import activity, dedup
 from socialpulse.operators import friendships as fr
 from socialpulse.operators import posts as po
-from socialpulse.operators.ranking import ranking_entries
+from socialpulse.operators.ranking import ranking_entries, top_k_per_window
 from socialpulse.schemas import POINT_COLUMNS
 
 FRIENDSHIP_SERIES = ("friendships_day", "friendships_week", "friendships_all")
@@ -138,11 +138,15 @@ def _ranking_columns(series: str) -> tuple[str, str]:
     return ("post_id", "comments") if series.startswith("postrank") else ("user_id", "score")
 
 
-def histogram_points(histogram: DataFrame, series: str) -> DataFrame:
+def _series(series: str | Column) -> Column:
+    return F.lit(series) if isinstance(series, str) else series
+
+
+def histogram_points(histogram: DataFrame, series: str | Column) -> DataFrame:
     """One point per histogram row: field = hour slot label, value = count."""
     return histogram.select(
         "window_start",
-        F.lit(series).alias("series"),
+        _series(series).alias("series"),
         epoch_ms("first_ts").alias("time_ms"),
         F.col("hour_label").alias("field"),
         F.col("friendships").cast("long").alias("value_long"),
@@ -150,12 +154,14 @@ def histogram_points(histogram: DataFrame, series: str) -> DataFrame:
     )
 
 
-def ranking_points(ranking: DataFrame, series: str) -> DataFrame:
+def ranking_points(ranking: DataFrame, series: str | Column, id_col: str | None = None,
+                   value_col: str | None = None) -> DataFrame:
     """One point per ranked row: field = id as text, value = count or score."""
-    id_col, value_col = _ranking_columns(series)
+    if id_col is None:
+        id_col, value_col = _ranking_columns(series)
     return ranking.select(
         "window_start",
-        F.lit(series).alias("series"),
+        _series(series).alias("series"),
         epoch_ms("first_ts").alias("time_ms"),
         F.col(id_col).cast("string").alias("field"),
         F.col(value_col).cast("long").alias("value_long"),
@@ -163,12 +169,15 @@ def ranking_points(ranking: DataFrame, series: str) -> DataFrame:
     )
 
 
-def rank_summary_points(ranking: DataFrame, series: str) -> DataFrame:
+def rank_summary_points(ranking: DataFrame, series: str | Column, id_col: str | None = None,
+                        value_col: str | None = None,
+                        keys: tuple[str, ...] = ("window_start",)) -> DataFrame:
     """One `<series>_rank` point per window holding '{id=n, id=n}' in rank order."""
-    id_col, value_col = _ranking_columns(series)
-    per_window = ranking.groupBy("window_start", "first_ts").agg(
-        ranking_entries(ranking, id_col, value_col).alias("entries")
-    )
+    if id_col is None:
+        id_col, value_col = _ranking_columns(series)
+    per_window = ranking.withColumn("_series", _series(series)).groupBy(
+        *keys, "first_ts", "_series"
+    ).agg(ranking_entries(ranking, id_col, value_col).alias("entries"))
     text = F.concat(
         F.lit("{"),
         F.array_join(F.transform("entries", lambda e: F.concat(
@@ -177,7 +186,7 @@ def rank_summary_points(ranking: DataFrame, series: str) -> DataFrame:
     )
     return per_window.select(
         "window_start",
-        F.lit(f"{series}_rank").alias("series"),
+        F.concat(F.col("_series"), F.lit("_rank")).alias("series"),
         epoch_ms("first_ts").alias("time_ms"),
         F.lit("rank").alias("field"),
         F.lit(None).cast("long").alias("value_long"),
@@ -208,6 +217,105 @@ def points(results: dict[str, DataFrame], series: tuple[str, ...] = ALL_SERIES,
     return out.select(*POINT_COLUMNS, *(["window_start"] if with_window else []))
 
 
+def _at_sizes(hourly: DataFrame, sizes: tuple[str, ...]) -> DataFrame:
+    """Each hourly row once per window size (window_size, window_start); the
+    hour itself stays as part_start."""
+    cols = [c for c in hourly.columns if c != "window_start"]
+    windows = F.array(*[
+        F.struct(F.lit(size).alias("window_size"), floor_to("window_start", size).alias("start"))
+        for size in sizes
+    ])
+    return hourly.select(
+        *cols, F.col("window_start").alias("part_start"), F.explode(windows).alias("_w")
+    ).select(*cols, "part_start", F.col("_w.window_size").alias("window_size"),
+             F.col("_w.start").alias("window_start"))
+
+
+def _named(names: dict[str, str]) -> Column:
+    expr = None
+    for size, name in names.items():
+        cond = F.col("window_size") == size
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return expr
+
+
+def _ranking_parts(ranking: DataFrame, names: dict[str, str], wanted: set[str],
+                   id_col: str, value_col: str) -> list[DataFrame]:
+    """Points and rank companions of a ranking that holds several sizes."""
+    keys = ("window_size", "window_start")
+    parts = []
+    if any(n in wanted for n in names.values()):
+        pts = ranking_points(ranking, _named(names), id_col, value_col)
+        parts.append(pts.where(F.col("series").isin(*wanted)))
+    if any(f"{n}_rank" in wanted for n in names.values()):
+        summary = rank_summary_points(ranking, _named(names), id_col, value_col, keys)
+        parts.append(summary.where(F.col("series").isin(*wanted)))
+    return parts
+
+
+def points_from_facts(facts: HourlyFacts, mode: str = SUM, series: tuple[str, ...] = ALL_SERIES,
+                      k: int = TOP_K, with_window: bool = False) -> DataFrame:
+    """The points of the chosen series, straight from hourly facts.
+
+    Every window size of a question is one pipeline: each hourly fact row is
+    expanded to its hour, day and week windows, aggregated and ranked with
+    (window_size, window_start) as the window key, and the series name comes
+    from the size. So the facts are read once per question and each question
+    costs one aggregate and one ranking shuffle, whatever the number of sizes.
+    The weekly friendship histogram is built from daily slots, as published.
+    """
+    wanted = set(series)
+    unknown = wanted - set(ALL_SERIES)
+    if unknown:
+        raise ValueError(f"unknown series {sorted(unknown)}")
+    keys = ("window_size", "window_start")
+    parts: list[DataFrame] = []
+
+    hist_names = {s: n for s, n in (("60 minutes", "friendships_all"), (DAY, "friendships_day"))
+                  if n in wanted}
+    if hist_names:
+        slots = _at_sizes(facts.friendship_slots, tuple(hist_names)).groupBy(*keys, "local_hour").agg(
+            F.sum("friendships").alias("friendships"),
+            F.min("first_seq").alias("first_seq"),
+            F.min_by("first_ts", "first_seq").alias("first_ts"),
+        )
+        hist = fr.histogram_from_slots(slots, keys)
+        parts.append(histogram_points(hist, _named(hist_names)))
+    if "friendships_week" in wanted:
+        weekly = fr.rollup_slots(merge_slot_rows(facts.friendship_slots, DAY), WEEK, mode)
+        parts.append(histogram_points(weekly, "friendships_week"))
+
+    sizes = {HOUR: "hour", DAY: "day", WEEK: "week"}
+    post_names = {s: f"postrank_{n}" for s, n in sizes.items()
+                  if f"postrank_{n}" in wanted or f"postrank_{n}_rank" in wanted}
+    if post_names:
+        counts = _at_sizes(facts.post_counts, tuple(post_names)).groupBy(*keys, "post_id").agg(
+            F.sum("comments").alias("comments"), F.min("first_ts").alias("first_ts"))
+        ranking = top_k_per_window(counts, "post_id", "comments", k, keys=keys)
+        parts += _ranking_parts(ranking, post_names, wanted, "post_id", "comments")
+
+    user_names = {s: f"userrank_{n}" for s, n in sizes.items()
+                  if f"userrank_{n}" in wanted or f"userrank_{n}_rank" in wanted}
+    if user_names:
+        hourly = activity.scores_from_facts(facts.user_facts)
+        if mode == SUM:
+            value = F.sum("score")
+        elif mode == AS_CODED:
+            # For an hour window this is the hour's own score.
+            value = F.min_by("score", "part_start") + F.count(F.lit(1)) - 1
+        else:
+            raise ValueError(f"unknown roll-up mode {mode!r}")
+        scores = _at_sizes(hourly, tuple(user_names)).groupBy(*keys, "user_id").agg(
+            value.cast("long").alias("score"), F.min("first_ts").alias("first_ts"))
+        ranking = top_k_per_window(scores, "user_id", "score", k, keys=keys)
+        parts += _ranking_parts(ranking, user_names, wanted, "user_id", "score")
+
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(*POINT_COLUMNS, *(["window_start"] if with_window else []))
+
+
 def write_points(points_df: DataFrame, path: str) -> None:
     """Write points partitioned by series; a rerun replaces the output."""
     points_df.write.mode("overwrite").partitionBy("series").parquet(path)
