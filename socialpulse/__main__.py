@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    python -m socialpulse JOB TABLES_DIR OUTPUT_DIR [--mode overwrite|append]
+    python -m socialpulse JOB TABLES_DIR OUTPUT_DIR [--mode errorifexists|overwrite|append]
     python -m socialpulse --list
 
 TABLES_DIR holds the input tables as <name>.parquet. The session comes from
@@ -38,7 +38,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("output_dir", nargs="?")
-    parser.add_argument("--mode", default="overwrite", choices=["overwrite", "append"])
+    parser.add_argument("--mode", default="errorifexists",
+                        choices=["errorifexists", "overwrite", "append"],
+                        help="what to do when OUTPUT_DIR exists (default: stop with an error)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = available_jobs()

@@ -83,7 +83,9 @@ def run_increment(
     if run > 1:
         facts = publish.merge_facts(publish.HourlyFacts.read(spark, f"{root}/facts/run={run - 1}"),
                                     batch_facts)
-    facts.write(f"{root}/facts/run={run}")
+    # Run folders belong to the publication under `root`; rerunning a run
+    # rewrites its own folders.
+    facts.write(f"{root}/facts/run={run}", "overwrite")
     new_state.write.mode("overwrite").parquet(f"{root}/state/run={run}")
     kept.unpersist()
 

@@ -223,14 +223,14 @@ def ingest_to_tables(spark: SparkSession, tables_dir: str, out_dir: str,
     written = {}
     for source in logs.FORMATS:
         path = f"{out_dir}/{source}"
-        logs.write_ingest(_lines(spark, tables_dir, source), source, path, on_error)
+        logs.write_ingest(_lines(spark, tables_dir, source), source, path, on_error, "overwrite")
         written[source] = path
     return written
 
 
 def _ingest_one(spark: SparkSession, tables_dir: str, source: str) -> DataFrame:
     path = f"{job_dir(spark, 'ingest')}/{source}"
-    logs.write_ingest(_lines(spark, tables_dir, source), source, path)
+    logs.write_ingest(_lines(spark, tables_dir, source), source, path, mode="overwrite")
     return logs.read_ingested(spark, path, source, "good")
 
 
@@ -278,7 +278,8 @@ def ingest_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of the distinct good messages of the three topics (written)."""
     path = job_dir(spark, "topics")
-    topics.write_topic_tables(tables.read_table(spark, tables_dir, "topic_messages"), path)
+    topics.write_topic_tables(tables.read_table(spark, tables_dir, "topic_messages"), path,
+                              "overwrite")
     return spark.read.parquet(path).where(F.col("outcome") == "good").select(*topics.TOPIC_COLUMNS)
 
 
@@ -409,7 +410,7 @@ def _publish_tables(spark: SparkSession, friendships: DataFrame | None, posts: D
         kept = dedup.dedup_reciprocal(friendships).persist(StorageLevel.MEMORY_AND_DISK)
     facts = publish.facts_from_events(kept, posts, comments).persist()
     path = f"{job_dir(spark, name)}/points"
-    publish.write_points(publish.points_from_facts(facts, mode, series), path)
+    publish.write_points(publish.points_from_facts(facts, mode, series), path, "overwrite")
     facts.unpersist()
     if kept is not None:
         kept.unpersist()
@@ -509,7 +510,7 @@ def report_friendship_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     for series in publish.FRIENDSHIP_SERIES:
         part = publish.histogram_lines(results[series], series)
         lines = part if lines is None else lines.unionByName(part)
-    publish.write_lines(lines, f"{job_dir(spark, 'report_friendship_lines')}/lines")
+    publish.write_lines(lines, f"{job_dir(spark, 'report_friendship_lines')}/lines", "overwrite")
     return lines
 
 
@@ -522,7 +523,7 @@ def report_rank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     for series in publish.RANKING_SERIES:
         part = publish.ranking_lines(results[series], series)
         lines = part if lines is None else lines.unionByName(part)
-    publish.write_lines(lines, f"{job_dir(spark, 'report_rank_lines')}/lines")
+    publish.write_lines(lines, f"{job_dir(spark, 'report_rank_lines')}/lines", "overwrite")
     return lines
 
 

@@ -54,10 +54,10 @@ class HourlyFacts:
         for df in (self.friendship_slots, self.post_counts, self.user_facts):
             df.unpersist()
 
-    def write(self, path: str) -> None:
-        self.friendship_slots.write.mode("overwrite").parquet(f"{path}/friendship_slots")
-        self.post_counts.write.mode("overwrite").parquet(f"{path}/post_counts")
-        self.user_facts.write.mode("overwrite").parquet(f"{path}/user_facts")
+    def write(self, path: str, mode: str = "errorifexists") -> None:
+        self.friendship_slots.write.mode(mode).parquet(f"{path}/friendship_slots")
+        self.post_counts.write.mode(mode).parquet(f"{path}/post_counts")
+        self.user_facts.write.mode(mode).parquet(f"{path}/user_facts")
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "HourlyFacts":
@@ -316,9 +316,9 @@ def points_from_facts(facts: HourlyFacts, mode: str = SUM, series: tuple[str, ..
     return out.select(*POINT_COLUMNS, *(["window_start"] if with_window else []))
 
 
-def write_points(points_df: DataFrame, path: str) -> None:
-    """Write points partitioned by series; a rerun replaces the output."""
-    points_df.write.mode("overwrite").partitionBy("series").parquet(path)
+def write_points(points_df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write points partitioned by series (mode "overwrite" replaces a rerun's output)."""
+    points_df.write.mode(mode).partitionBy("series").parquet(path)
 
 
 def read_points(spark: SparkSession, path: str) -> DataFrame:
@@ -339,7 +339,8 @@ def upsert_points(spark: SparkSession, store: str, new_points: DataFrame, versio
         old = read_points(spark, previous)
         merged = new_points.unionByName(old.join(new_points.select(*key), key, "left_anti"))
     target = f"{store}/version={version}"
-    write_points(merged, target)
+    # Each version folder belongs to the store; rerunning a version rewrites it.
+    write_points(merged, target, "overwrite")
     return read_points(spark, target)
 
 
@@ -375,6 +376,6 @@ def ranking_lines(ranking: DataFrame, series: str) -> DataFrame:
     )
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
+def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write report lines as text files, one folder per series."""
-    lines.select("series", "line").write.mode("overwrite").partitionBy("series").text(path)
+    lines.select("series", "line").write.mode(mode).partitionBy("series").text(path)

@@ -156,11 +156,13 @@ def ingest_log(lines: DataFrame, source: str, on_error: str = "quarantine") -> D
     return good_rows(parse_lines(lines, fmt, on_error), fmt)
 
 
-def write_ingest(lines: DataFrame, source: str, out_dir: str, on_error: str = "quarantine") -> None:
+def write_ingest(lines: DataFrame, source: str, out_dir: str, on_error: str = "quarantine",
+                 mode: str = "errorifexists") -> None:
     """Parse once and write typed rows and quarantined lines in one pass.
 
     Output: `<out_dir>/outcome=good` (typed columns) and `<out_dir>/outcome=bad`
-    (line_no, value, reason). A rerun replaces both.
+    (line_no, value, reason). `mode` is the Spark save mode; pass "overwrite"
+    to replace an earlier run's output.
     """
     fmt = FORMATS[source]
     parsed = parse_lines(lines, fmt, on_error)
@@ -172,7 +174,7 @@ def write_ingest(lines: DataFrame, source: str, out_dir: str, on_error: str = "q
         "reason",
         F.when(bad, F.lit("bad")).otherwise(F.lit("good")).alias("outcome"),
     )
-    out.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    out.write.mode(mode).partitionBy("outcome").parquet(out_dir)
 
 
 def read_ingested(spark, out_dir: str, source: str, outcome: str = "good") -> DataFrame:

@@ -86,10 +86,11 @@ def ingest_topic_messages(messages: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*TOPIC_COLUMNS)
 
 
-def write_topic_tables(messages: DataFrame, out_dir: str) -> None:
-    """Write three typed tables (partition topic=...) and a quarantine, in one pass.
+def write_topic_tables(messages: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
+    """Write the typed rows of all three topics and a quarantine, in one pass.
 
-    Layout: `<out_dir>/outcome=good/topic=<topic>` and `<out_dir>/outcome=bad`.
+    Layout: `<out_dir>/outcome=good` (typed rows; the topic column tells the
+    three tables apart) and `<out_dir>/outcome=bad` (value and reason).
     """
     parsed = parse_messages(distinct_messages(messages))
     bad = F.col("reason").isNotNull()
@@ -98,4 +99,4 @@ def write_topic_tables(messages: DataFrame, out_dir: str) -> None:
         F.when(bad, F.col("value")).alias("value"),
         "reason",
         F.when(bad, F.lit("bad")).otherwise(F.lit("good")).alias("outcome"),
-    ).write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    ).write.mode(mode).partitionBy("outcome").parquet(out_dir)
