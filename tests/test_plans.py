@@ -40,3 +40,20 @@ def test_text_columns_not_read_for_scores(spark, sf):
     plan = _plan(jobs.user_scores_hour(spark, sf))
     assert "ReadSchema: struct<ts:timestamp,user_id:bigint>" in plan
     assert "comment:string" not in plan and "post:string" not in plan
+
+
+def _final_plan(df) -> str:
+    """The plan adaptive execution ran (without the initial plan it also prints)."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("name", ["postrank_day", "userrank_week", "dedup_reciprocal_friendships"])
+def test_shared_aggregates_are_computed_once(spark, sf, name):
+    plan = _final_plan(getattr(jobs, name)(spark, sf))
+    assert "ReusedExchange" in plan
+
+
+def test_sketch_runs_python_once(spark, sf):
+    plan = _final_plan(jobs.approx_postrank_week(spark, sf))
+    assert plan.count("MapInPandas") == 1
