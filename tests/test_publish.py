@@ -94,3 +94,15 @@ def test_resume_rewrites_only_touched_windows(spark, tmp_path):
     assert glob.glob(f"{root}/points/*/period=2010-02-11/*.parquet")
     full = jobs.publish_all_series(spark, tables_dir).toPandas()
     assert same_rows(out.toPandas(), full)
+
+
+def test_incremental_rerun_is_stable(spark, data_dir):
+    from socialpulse.config import job_dir
+
+    sf = os.path.join(data_dir, "sf0.001")
+    first = jobs.incremental_dedup_merge(spark, sf).toPandas()
+    root = job_dir(spark, "incremental_dedup_merge")
+    state = spark.read.parquet(f"{root}/state/version=2").toPandas()
+    again = jobs.incremental_dedup_merge(spark, sf).toPandas()
+    assert same_rows(first, again)
+    assert same_rows(state, spark.read.parquet(f"{root}/state/version=2").toPandas())
