@@ -584,3 +584,10 @@ def userrank_hour_late_dropped(spark: SparkSession, tables_dir: str) -> DataFram
 def follower_counts_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New followers per followed user and day, with the user's share of the day's follows."""
     return fr.follower_counts(_kept(spark, tables_dir), DAY)
+
+
+def post_replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: post and comment deliveries repeating an earlier id, exact or changed."""
+    from socialpulse.operators import replays
+
+    return replays.replay_audit(tables.posts(spark, tables_dir), tables.comments(spark, tables_dir))

@@ -499,3 +499,25 @@ per_user AS (SELECT {_ws('ts', _DAY_MS)} AS window_start, followed_user AS user_
 SELECT window_start, user_id, new_followers,
        CAST(new_followers AS DOUBLE) / sum(new_followers) OVER (PARTITION BY window_start) AS share
 FROM per_user"""
+
+
+def _replays(table: str, id_col: str, content: list[str], source: str) -> str:
+    same = " AND ".join(f"{c} IS NOT DISTINCT FROM f_{c}" for c in content)
+    firsts = ", ".join(f"{c} AS f_{c}" for c in content)
+    return f"""SELECT {_ws('r.ts', _DAY_MS)} AS window_start, '{source}' AS source,
+       CAST(count(*) FILTER (WHERE {same}) AS BIGINT) AS replays_exact,
+       CAST(count(*) FILTER (WHERE NOT ({same})) AS BIGINT) AS replays_changed
+FROM {table} r JOIN (
+  SELECT {id_col} AS fid, seq AS first_seq, {firsts} FROM (
+    SELECT *, row_number() OVER (PARTITION BY {id_col} ORDER BY seq) AS rn FROM {table})
+  WHERE rn = 1) f ON r.{id_col} = f.fid
+WHERE r.seq <> f.first_seq
+GROUP BY 1"""
+
+
+POST_REPLAY_AUDIT_SQL = (
+    _replays("posts", "post_id", ["user_id", "post", "user_name"], "posts")
+    + "\nUNION ALL\n"
+    + _replays("comments", "comment_id",
+               ["user_id", "comment", "user_name", "comment_replied", "post_commented"], "comments")
+)

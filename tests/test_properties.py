@@ -203,3 +203,22 @@ def test_merged_watermark_drop_matches_model(spark, seed):
         kept |= {(s, r["seq"]) for r in lateness.drop_late(df, HOUR, cutoffs).collect()}
     model = model_merged_late(events)
     assert kept == {k for k, late in model.items() if not late}
+
+
+def test_replays_tell_moved_parents_apart(spark):
+    """Made-up comment deliveries: copies, an exact replay and a replay whose parent moved."""
+    from socialpulse.operators import replays
+
+    t = datetime.datetime(2010, 2, 4, 10, 0)
+    rows = [
+        (1, t, 7, 1, "hi", "Ann", 5, None),
+        (1, t, 7, 1, "hi", "Ann", 5, None),  # copy, not a replay
+        (2, t, 7, 1, "hi", "Ann", 5, None),  # exact replay
+        (3, t, 7, 1, "hi", "Ann", None, 5),  # parent moved from reply to post
+    ]
+    df = spark.createDataFrame(rows, "seq long, ts timestamp, comment_id long, user_id long, "
+                                     "comment string, user_name string, comment_replied long, "
+                                     "post_commented long")
+    out = replays.replay_counts(df, "comment_id", ["user_id", "comment", "user_name",
+                                                   "comment_replied", "post_commented"]).collect()
+    assert [(r["replays_exact"], r["replays_changed"]) for r in out] == [(1, 1)]

@@ -30,7 +30,7 @@ NAMES = [
     "export_user_rank_points", "export_rank_summary_points", "publish_all_series",
     "publish_all_series_as_coded", "publish_friendship_series", "publish_postrank_series",
     "publish_userrank_series", "publish_from_logs", "report_friendship_lines",
-    "report_rank_lines", "resume_publish_after_stop", "follower_counts_day",
+    "report_rank_lines", "resume_publish_after_stop", "follower_counts_day", "post_replay_audit",
 ]
 
 
