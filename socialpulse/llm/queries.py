@@ -7,8 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialpulse.llm import byte_bpe, chat_format, decontamination, quality, secret_scan
+from socialpulse.llm import (
+    byte_bpe,
+    chat_format,
+    decontamination,
+    language_model,
+    near_duplicates,
+    privacy,
+    quality,
+    secret_scan,
+    web_archive,
+)
 from socialpulse.llm.spans import spans_text
+from socialpulse.llm.staging import new_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -80,3 +91,37 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data found in every document."""
+    found = privacy.find_personal_data(_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id",
+        *[secret_scan.count_kind(F.col("base"), k).alias(f"n_{k}") for k in privacy.KINDS],
+        secret_scan.spans_digest(F.col("base")).alias("base_sha256"),
+        spans_text(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents, by shingles of four words."""
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), size=4)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document under a model that never saw a seventh of them."""
+    documents = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = language_model.score_texts(documents, documents.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def web_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, index the archives, and read every capture back."""
+    archives, index = new_folder(spark, "archives"), new_folder(spark, "capture-index")
+    web_archive.write_archives(_table(spark, tables_dir, "pages"), archives)
+    web_archive.build_index(spark, archives, index)
+    return web_archive.read_captures(spark, index).withColumns(
+        {c: F.col(c).cast("long") for c in ("page_id", "refers_to")}
+    )
