@@ -15,6 +15,7 @@ from socialpulse.llm import (
     near_duplicates,
     privacy,
     quality,
+    repeated_passages,
     secret_scan,
     web_archive,
 )
@@ -125,3 +126,16 @@ def web_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return web_archive.read_captures(spark, index).withColumns(
         {c: F.col(c).cast("long") for c in ("page_id", "refers_to")}
     )
+
+
+def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    cut = repeated_passages.remove_repeats(_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
