@@ -21,7 +21,7 @@ def test_stages_keep_clean_documents_and_columns(spark, tmp_path):
     n = len(texts)
     assert set(rows) == {*range(len(ODD_TEXTS), n), n + 2}
     assert rows[n + 2].text == leaking.replace("password=abcd12345678", "[assign]")
-    assert rows[n + 2].n_chars == len(leaking)
+    assert rows[n + 2].n_chars == len(rows[n + 2].text)
     assert rows[20].text == texts[20]
 
 
