@@ -7,18 +7,19 @@ probability. What is left is verified on the full shingle sets.
 
 Groups are never expanded into all pairs: documents with equal sets stand for
 one another, each band's members are first compared with one leader, and only
-members that stay in different components are compared with further leaders.
+members that stay apart from it are compared with the rest of its group.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from socialpulse.llm.components import connected
@@ -33,6 +34,8 @@ BAND_ROWS = 4
 #: Hashes compared before each look at the posterior.
 STEP = 12
 BATCH_BYTES = 8 << 20
+#: Sets compared with one another at once, and shingles in one matrix.
+BLOCK, COLUMNS = 512, 8192
 
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
@@ -146,9 +149,8 @@ def _prune(pairs: DataFrame, nodes: DataFrame, hashes: int, percent: int, miss:
     )
 
 
-def _verify(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs whose full shingle sets are similar enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+def _full_sets(documents: DataFrame, needed: DataFrame, size: int) -> DataFrame:
+    """(node, set) of at least the documents in needed (id)."""
     sent = marked(needed, F.pmod("id", F.lit(BITS)))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,6 +162,13 @@ def _verify(pairs: DataFrame, documents: DataFrame, size: int, percent: int) ->
                 rows = [values[a:b].tobytes() for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(rows, pa.binary())], ["node", "set"])
 
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    return staged(texts.mapInArrow(collect, "node bigint, set binary"), "shingle-sets")
+
+
+def _verify(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs whose full shingle sets are similar enough."""
+
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
@@ -170,14 +179,85 @@ def _verify(pairs: DataFrame, documents: DataFrame, size: int, percent: int) ->
                     good.append(i)
             yield batch.select(["a", "b"]).take(pa.array(good, pa.int64()))
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    sets = staged(texts.mapInArrow(collect, "node bigint, set binary"), "shingle-sets")
+    sets = _full_sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("id")), size)
     named = lambda c: sets.select(F.col("node").alias(c), F.col("set").alias(f"set_{c}"))
     return pairs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(
         confirm, "a bigint, b bigint"
     )
 
 
+def joined_up(nodes: tuple[np.ndarray, np.ndarray], sets: tuple[list, list], percent: int) -> np.ndarray:
+    """Compare all sets of two lists; rows of (node, least node it is linked to)."""
+    columns = np.unique(np.concatenate(sets[0]))
+    sizes = [np.array([len(s) for s in part]) for part in sets]
+    places = []
+    for part, size in zip(sets, sizes):
+        values, rows = np.concatenate(part), np.repeat(np.arange(len(part)), size)
+        column = np.minimum(np.searchsorted(columns, values), len(columns) - 1)
+        known = columns[column] == values
+        places.append((rows[known], column[known]))
+    common = np.zeros((len(sets[0]), len(sets[1])), np.float32)
+    for start in range(0, len(columns), COLUMNS):
+        left, right = (np.zeros((len(part), COLUMNS), np.float32) for part in sets)
+        for matrix, (rows, column) in zip((left, right), places):
+            own = (column >= start) & (column < start + COLUMNS)
+            matrix[rows[own], column[own] - start] = 1
+        common += left @ right.T
+    linked = 100 * common >= percent * (sizes[0][:, None] + sizes[1] - common)
+    first, second = (n.copy() for n in nodes)
+    top = np.iinfo(np.int64).max
+    while True:
+        to_first = np.minimum(first, np.where(linked, second, top).min(1))
+        to_second = np.minimum(second, np.where(linked, to_first[:, None], top).min(0))
+        if (to_first == first).all() and (to_second == second).all():
+            break
+        first, second = to_first, to_second
+    found = np.column_stack([np.concatenate(nodes), np.concatenate([first, second])])
+    return found[found[:, 0] != found[:, 1]]
+
+
+def _close_groups(
+    stars: DataFrame, component: DataFrame, documents: DataFrame, size: int, percent: int
+) -> DataFrame:
+    """Links (a, b) that comparing with leaders alone has missed.
+
+    Any two candidates follow a common leader. In each leader's group, members
+    outside the leader's component are compared with all others, in blocks of
+    bounded size; only what joins components leaves a block, never its pairs.
+    """
+    placed = stars.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = staged(placed, "placed")
+    homes = placed.where("node = leader").select("leader", F.col("component").alias("home"))
+    members = placed.join(homes, "leader").withColumn("apart", F.col("component") != F.col("home"))
+    groups = members.groupBy("leader").agg(F.count("*").alias("n"), F.count_if("apart").alias("n_apart"))
+    groups = groups.where("n > 2 and n_apart > 0").withColumn("blocks", F.ceil(F.col("n_apart") / BLOCK).cast("int"))
+    members = staged(members.join(groups, "leader").select("leader", "node", "apart", "blocks"), "open-groups")
+    sets = _full_sets(documents, members.select(F.col("node").alias("id")), size)
+    block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    seekers = members.where("apart").select("leader", block.alias("block"), F.lit(0).alias("role"), "node")
+    others = members.select(
+        "leader", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(1).alias("role"), "node"
+    )
+    dealt = seekers.unionByName(others).join(sets, "node").select("leader", "block", "role", "node", "set")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, group in groupby(rows, key=lambda r: r[:2]):
+            seeking = None
+            for role, part in groupby(group, key=lambda r: r[2]):
+                while chunk := list(islice(part, BLOCK if role else None)):
+                    nodes = np.array([r[3] for r in chunk], np.int64)
+                    own = (nodes, [np.frombuffer(r[4], np.uint64) for r in chunk])
+                    if not role:
+                        seeking = own
+                    elif seeking:
+                        found = joined_up((seeking[0], own[0]), (seeking[1], own[1]), percent)
+                        yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+    together = dealt.repartition("leader", "block").sortWithinPartitions("leader", "block", "role")
+    return together.mapInArrow(compare, "a bigint, b bigint")
+
+
 def near_duplicates(
     documents: DataFrame, size: int = SHINGLE, percent: int = PERCENT, miss: float = MISS
 ) -> DataFrame:
@@ -202,28 +282,21 @@ def near_duplicates(
         lambda i: F.xxhash64(i, F.substr("signature", i * (4 * BAND_ROWS) + 1, F.lit(4 * BAND_ROWS))),
     )
     banded = nodes.select("node", F.explode(band).alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("least")).where("n > 1")
-    members = staged(banded.join(shared, "band"), "candidates")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = _with_leaders(staged(banded.join(shared, "band"), "shared-bands"))
 
-    links, component = None, None
-    pairs, leaders = members.where("node <> least").select(F.col("least").alias("a"), F.col("node").alias("b")), 1
-    while True:
-        pairs = staged(_prune(pairs.distinct(), nodes, hashes, percent, miss), "similar-signatures")
-        if not pairs.isEmpty():
-            found = staged(_verify(pairs, documents, size, percent), "verified")
-            links = found if links is None else links.unionByName(found)
-            component = connected(links)
-        open_members = _unresolved(members, component, leaders)
-        if open_members.isEmpty():
-            break
-        leaders *= 8
-        pairs = _more_pairs(open_members, leaders)
+    stars = members.select("leader", "node").distinct()
+    stars = staged(stars.unionByName(stars.select("leader", F.col("leader").alias("node"))).distinct(), "stars")
+    pairs = stars.where("node <> leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+    pairs = staged(_prune(pairs.distinct(), nodes, hashes, percent, miss), "similar-signatures")
+    links = staged(_verify(pairs, documents, size, percent), "verified")
+    missed = staged(_close_groups(stars, connected(links), documents, size, percent), "verified")
+    component = connected(links.unionByName(missed))
 
     labels = nodes.select("set_hash", "node")
-    if component is not None:
-        labels = labels.join(component, "node", "left").select(
-            "set_hash", F.coalesce("component", "node").alias("node")
-        )
+    labels = labels.join(component, "node", "left").select(
+        "set_hash", F.coalesce("component", "node").alias("node")
+    )
     return signed.join(labels, "set_hash", "left").select(
         "doc_id",
         "n_shingles",
@@ -232,25 +305,13 @@ def near_duplicates(
     )
 
 
-def _unresolved(members: DataFrame, component: DataFrame | None, leaders: int) -> DataFrame:
-    """Members of bands that hold pairs not compared yet in different components."""
-    wide = members.where(F.col("n") > leaders + 1)
-    if component is None:
-        placed = wide.withColumn("component", F.col("node"))
-    else:
-        placed = wide.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = placed.select("band", "node", "n", "component")
-    split = placed.groupBy("band").agg(F.min("component").alias("first"), F.max("component").alias("last"))
-    return staged(placed.join(split.where("first <> last"), "band"), "open-bands")
-
-
-def _more_pairs(members: DataFrame, leaders: int) -> DataFrame:
-    """Compare members with so many leaders, those of the first component first."""
-    order = Window.partitionBy("band").orderBy(F.col("component") != F.col("first"), "node")
-    chosen = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders)
-    heads = chosen.select("band", F.col("node").alias("head"), F.col("component").alias("of"))
-    return (
-        members.join(heads, "band")
-        .where("component <> of")
-        .select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b"))
-    )
+def _with_leaders(banded: DataFrame) -> DataFrame:
+    """Adds how central each member is, and the most central member of each band.
+
+    A text that others were copied from shares more bands with them than they
+    share with one another, so comparing with it links most of a group at once.
+    """
+    central = banded.groupBy("node").agg(F.sum("n").alias("central"))
+    members = banded.join(central, "node")
+    leaders = members.groupBy("band").agg(F.max(F.struct("central", (-F.col("node")).alias("node"))).alias("top"))
+    return staged(members.join(leaders, "band").withColumn("leader", -F.col("top.node")).drop("top"), "candidates")
