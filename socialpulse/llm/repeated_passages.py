@@ -16,13 +16,13 @@ so no comparison needs two buckets.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,10 +37,12 @@ BATCH_BYTES = 4 << 20
 #: Documents sampled to place the splitters; every document is then compared.
 SAMPLE = 20_000
 #: Suffixes that a bucket should hold.
-BUCKET_ROWS = 150_000
+BUCKET_ROWS = 300_000
 #: The map of shared anchors: parts of the hash range, and bits in all.
-PART_BITS, MAP_BITS = 10, 27
-_KEPT_BITS = PART_BITS + 40
+PART_BITS, MAP_BITS = 10, 28
+#: Bytes of a hash that are compared within its part; a chance match only adds
+#: an anchor to those that are compared in full.
+_KEPT_BYTES = 4
 
 _CODES = np.random.default_rng(7).integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -106,11 +108,11 @@ def _shared_map(documents: DataFrame):
             heads, text = found.hashes[order], found.text[order]
             # one entry for each document, two at most
             fresh = np.append(True, (heads[1:] != heads[:-1]) | (text[1:] != text[:-1]))
-            heads = heads[fresh] >> np.uint64(64 - _KEPT_BITS)
+            heads = heads[fresh] >> np.uint64(64 - PART_BITS - 8 * _KEPT_BYTES)
             third = np.append([False, False], heads[2:] == heads[:-2])[: len(heads)]
             heads = heads[~third]
-            parts = (heads >> np.uint64(40)).astype(np.int64)
-            short = heads.view(np.uint8).reshape(-1, 8)[:, :5]
+            parts = (heads >> np.uint64(8 * _KEPT_BYTES)).astype(np.int64)
+            short = heads.view(np.uint8).reshape(-1, 8)[:, :_KEPT_BYTES]
             edges = np.searchsorted(parts, np.arange((1 << PART_BITS) + 1))
             used = np.flatnonzero(np.diff(edges))
             rows = [short[edges[p] : edges[p + 1]].tobytes() for p in used]
@@ -119,11 +121,11 @@ def _shared_map(documents: DataFrame):
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = MAP_BITS - PART_BITS
         for part, rows in groupby(_rows(batches), key=lambda r: r[0]):
-            short = np.frombuffer(b"".join(heads for _, heads in rows), np.uint8).reshape(-1, 5)
+            short = np.frombuffer(b"".join(heads for _, heads in rows), np.uint8).reshape(-1, _KEPT_BYTES)
             heads = np.zeros((len(short), 8), np.uint8)
-            heads[:, :5] = short
+            heads[:, :_KEPT_BYTES] = short
             heads = np.sort(heads.view(np.uint64).ravel())
-            again = heads[1:][heads[1:] == heads[:-1]] >> np.uint64(40 - width)
+            again = heads[1:][heads[1:] == heads[:-1]] >> np.uint64(8 * _KEPT_BYTES - width)
             bits = np.zeros(1 << width, bool)
             bits[again.astype(np.int64)] = True
             packed = np.packbits(bits, bitorder="little").tobytes()
@@ -199,14 +201,14 @@ class Suffixes(NamedTuple):
         return Suffixes(*(x[rows] for x in self))
 
     def packed(self) -> bytes:
-        return zlib.compress(b"".join(np.ascontiguousarray(x).tobytes() for x in self), 1)
+        return zstandard.compress(b"".join(np.ascontiguousarray(x).tobytes() for x in self))
 
     @staticmethod
     def unpacked(blobs: list[bytes]) -> Suffixes:
         kinds = [np.uint8, np.int64, np.int32, np.int8, np.int8, np.int8]
         widths = np.array([WIDTH, 8, 4, 1, 1, 1])
         parts = []
-        for blob in map(zlib.decompress, blobs):
+        for blob in map(zstandard.decompress, blobs):
             n = len(blob) // int(widths.sum())
             cuts = np.append(0, np.cumsum(widths * n))
             parts.append([np.frombuffer(blob, k, n * WIDTH if i == 0 else n, cuts[i]) for i, k in enumerate(kinds)])
@@ -327,13 +329,13 @@ def _find(documents: DataFrame, sample: int, bucket_rows: int) -> DataFrame:
             yield _dealt(bucket[edges], blobs, 0)
             known = _settled(rows.take(later))
             if len(known[0]):
-                yield _dealt(known[0][:1] % split.buckets, [zlib.compress(b"".join(x.astype(np.int64).tobytes() for x in known), 1)], 1)
+                yield _dealt(known[0][:1] % split.buckets, [zstandard.compress(b"".join(x.astype(np.int64).tobytes() for x in known))], 1)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (_, settled), rows in groupby(_rows(batches), key=lambda r: r[:2]):
             if settled:
                 for _, _, blob in rows:
-                    yield _spans_batch(*np.frombuffer(zlib.decompress(blob), np.int64).reshape(3, -1))
+                    yield _spans_batch(*np.frombuffer(zstandard.decompress(blob), np.int64).reshape(3, -1))
             else:
                 yield _spans_batch(*repeated_spans(Suffixes.unpacked([blob for _, _, blob in rows])))
 
@@ -390,12 +392,19 @@ def remove_repeats(documents: DataFrame, sample: int = SAMPLE, bucket_rows: int
     """
     spans = _find(documents, sample, bucket_rows).groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("found"))
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeeze = zstandard.ZstdCompressor().compress
+        for batch in slices(batches, "text", BATCH_BYTES):
+            packed = [squeeze((text.as_py() or "").encode()) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "text"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        for batch in slices(batches, "text", BATCH_BYTES):
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in slices(batches, "text", BATCH_BYTES // 2):
             sizes, removed, kept = [], [], []
             for text, found in zip(batch.column("text"), batch.column("found")):
-                whole, joined = (text.as_py() or "").encode(), []
+                whole, joined = unpack(text.as_py()), []
                 for span in found.as_py() or ():
                     start, end = span >> 32, span & 0xFFFFFFFF
                     if joined and start <= joined[-1][1]:
@@ -411,7 +420,7 @@ def remove_repeats(documents: DataFrame, sample: int = SAMPLE, bucket_rows: int
                 ["doc_id", "n_bytes", "spans", "kept"],
             )
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, "doc_id bigint, text binary")
     return texts.join(spans, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(
         cut, "doc_id bigint, n_bytes bigint, spans array<struct<start:int,end:int>>, kept binary"
     )
