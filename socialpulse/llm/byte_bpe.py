@@ -133,6 +133,24 @@ class Vocabulary:
         """Token ids of one piece: always join the lowest-ranked pair, leftmost first."""
         if piece in self.ranks:
             return (self.ranks[piece],)
+        return self._merge_short(piece) if len(piece) <= 64 else self._merge_long(piece)
+
+    def _merge_short(self, piece: bytes) -> tuple[int, ...]:
+        """Looks through all pairs for each merge, which is quickest for words."""
+        rank, none = self.ranks.get, 1 << 40
+        cuts = list(range(len(piece) + 1))
+        pairs = [rank(piece[i : i + 2], none) for i in cuts[:-2]]
+        while pairs and (least := min(pairs)) < none:
+            i = pairs.index(least)
+            del cuts[i + 1], pairs[i]
+            if i < len(pairs):
+                pairs[i] = rank(piece[cuts[i] : cuts[i + 2]], none)
+            if i:
+                pairs[i - 1] = rank(piece[cuts[i - 1] : cuts[i + 1]], none)
+        return tuple(self.ranks[piece[a:b]] for a, b in zip(cuts, cuts[1:]))
+
+    def _merge_long(self, piece: bytes) -> tuple[int, ...]:
+        """Keeps the pairs in a heap, so time grows little faster than length."""
         ranks, n = self.ranks, len(piece)
         after = list(range(1, n + 1))
         before = list(range(-1, n - 1))
@@ -158,10 +176,8 @@ class Vocabulary:
         found = self.pieces.get(piece)
         if found is None:
             found = self.merge(piece)
-            if len(self.pieces) >= keep:
-                self.pieces.clear()
-            if len(piece) <= 64:
-                self.pieces[piece] = found
+            if len(self.pieces) < keep and len(piece) <= 64:
+                self.pieces[piece] = found  # frequent pieces come early
         return found
 
 

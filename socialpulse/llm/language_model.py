@@ -27,10 +27,10 @@ OWN_WORDS = 500
 LENGTHS = 8
 END = 0
 #: Words whose counts every task holds; the rest are looked up with a join.
-FREQUENT = 300_000
+FREQUENT = 200_000
 
 DIMENSIONS = 16
-NOISE = 64
+NOISE = 32
 BATCH = 512
 RATE = 0.1
 BATCH_BYTES = 8 << 20
