@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -28,13 +29,15 @@ HOUR_LABEL_PREFIX = "count_h"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and working tables.
 
-    Taken from the session: spark.checkpoint.dir, or a checkpoint folder set
-    on the SparkContext. Only a single-machine session (master local[...])
-    without either gets a fresh temporary folder of its own; on a cluster the
-    setting is required, since executors must share the folder.
+    This is the setting spark.checkpoint.dir itself, which every application
+    with the same setting shares; the checkpoint folder on the SparkContext is a
+    new one in each application and only serves where the setting is missing. A
+    single-machine session (master local[...]) without either gets a fresh
+    temporary folder; on a cluster the setting is required, since executors must
+    share the folder.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    found = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not found:
         if not sc.master.startswith("local"):
             raise RuntimeError(
@@ -46,9 +49,11 @@ def shared_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """A stable folder for one job's outputs under the shared folder.
+def job_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """A stable folder for what one job makes of one folder of tables.
 
-    Reruns reuse it, so outputs written with mode "overwrite" are replaced.
+    Reruns reuse it, also from another application, so outputs written with mode
+    "overwrite" are replaced; jobs over other tables have folders of their own.
     """
-    return f"{shared_dir(spark)}/socialpulse/{name}"
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/socialpulse/{name}/{source}"

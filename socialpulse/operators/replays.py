@@ -25,8 +25,7 @@ def _hashes(content: list[str]) -> tuple[Column, Column]:
     # Spark's hashes skip null inputs, so each column also contributes a null
     # flag; otherwise (x, null) and (null, x) would hash alike.
     cols = [F.col(c) for c in content] + [F.col(c).isNull() for c in content]
-    return F.xxhash64(*cols), F.hash(*cols).cast("long") * F.lit(4294967296) + F.hash(
-        F.lit("replay"), *cols).cast("long")
+    return F.xxhash64(*cols), F.xxhash64(F.lit("replay"), *cols)
 
 
 def replay_counts(rows: DataFrame, id_col: str, content: list[str], size: str = DAY) -> DataFrame:

@@ -229,7 +229,7 @@ def ingest_to_tables(spark: SparkSession, tables_dir: str, out_dir: str,
 
 
 def _ingest_one(spark: SparkSession, tables_dir: str, source: str) -> DataFrame:
-    path = f"{job_dir(spark, 'ingest')}/{source}"
+    path = f"{job_dir(spark, 'ingest', tables_dir)}/{source}"
     logs.write_ingest(_lines(spark, tables_dir, source), source, path, mode="overwrite")
     return logs.read_ingested(spark, path, source, "good")
 
@@ -260,7 +260,7 @@ def scan_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected line of the three logs, with the failed check."""
-    written = ingest_to_tables(spark, tables_dir, job_dir(spark, "ingest"))
+    written = ingest_to_tables(spark, tables_dir, job_dir(spark, "quarantine", tables_dir))
     out = None
     for source, path in written.items():
         part = logs.read_ingested(spark, path, source, "bad")
@@ -277,10 +277,9 @@ def ingest_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of the distinct good messages of the three topics (written)."""
-    path = job_dir(spark, "topics")
-    topics.write_topic_tables(tables.read_table(spark, tables_dir, "topic_messages"), path,
-                              "overwrite")
-    return spark.read.parquet(path).where(F.col("outcome") == "good").select(*topics.TOPIC_COLUMNS)
+    path = job_dir(spark, "topics", tables_dir)
+    topics.write_topic_tables(tables.read_table(spark, tables_dir, "topic_messages"), path)
+    return topics.read_topic_tables(spark, path)
 
 
 # --- lateness under a zero-slack watermark ----------------------------------
@@ -335,7 +334,7 @@ def comment_thread_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_pair_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pair state of the reciprocal filter, written so later batches can use it."""
-    path = f"{job_dir(spark, 'dedup_pair_state')}/state"
+    path = f"{job_dir(spark, 'dedup_pair_state', tables_dir)}/state"
     dedup.pair_state(tables.friendships(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -354,7 +353,7 @@ def incremental_dedup_merge(spark: SparkSession, tables_dir: str,
     rows = tables.friendships(spark, tables_dir)
     if split_seq is None:
         split_seq = selection.lower_median_distinct(rows, "seq")
-    root = job_dir(spark, "incremental_dedup_merge")
+    root = job_dir(spark, "incremental_dedup_merge", tables_dir)
     state_1 = f"{root}/state/version=1"
     dedup.pair_state(rows.where(F.col("seq") <= split_seq)).write.mode("overwrite").parquet(state_1)
     kept, state_2 = dedup.filter_against_state(
@@ -401,7 +400,7 @@ def window_first_event(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- publishing ----------------------------------------------------------------
 
 
-def _publish_tables(spark: SparkSession, friendships: DataFrame | None, posts: DataFrame | None,
+def _publish_tables(spark: SparkSession, tables_dir: str, friendships: DataFrame | None, posts: DataFrame | None,
                     comments: DataFrame | None, name: str, series: tuple[str, ...],
                     mode: str = SUM) -> DataFrame:
     """Build facts once, publish `series` to `<job_dir>/points`, return the points."""
@@ -409,7 +408,7 @@ def _publish_tables(spark: SparkSession, friendships: DataFrame | None, posts: D
     if friendships is not None:
         kept = dedup.dedup_reciprocal(friendships).persist(StorageLevel.MEMORY_AND_DISK)
     facts = publish.facts_from_events(kept, posts, comments).persist()
-    path = f"{job_dir(spark, name)}/points"
+    path = f"{job_dir(spark, name, tables_dir)}/points"
     publish.write_points(publish.points_from_facts(facts, mode, series), path, "overwrite")
     facts.unpersist()
     if kept is not None:
@@ -429,6 +428,7 @@ def publish_series(spark: SparkSession, tables_dir: str, name: str, series: tupl
     need_f, need_p, need_c = _needs(series)
     return _publish_tables(
         spark,
+        tables_dir,
         tables.friendships(spark, tables_dir) if need_f else None,
         tables.posts(spark, tables_dir) if need_p else None,
         tables.comments(spark, tables_dir) if need_c else None,
@@ -494,11 +494,11 @@ def publish_from_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Line numbers give the arrival order (seq) of the parsed rows.
     """
-    root = job_dir(spark, "publish_from_logs")
+    root = job_dir(spark, "publish_from_logs", tables_dir)
     written = ingest_to_tables(spark, tables_dir, f"{root}/ingest")
     typed = {s: logs.as_event_table(logs.read_ingested(spark, p, s, "good"), s)
              for s, p in written.items()}
-    return _publish_tables(spark, typed["friendships"], typed["posts"], typed["comments"],
+    return _publish_tables(spark, tables_dir, typed["friendships"], typed["posts"], typed["comments"],
                            "publish_from_logs", publish.ALL_SERIES)
 
 
@@ -510,7 +510,7 @@ def report_friendship_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     for series in publish.FRIENDSHIP_SERIES:
         part = publish.histogram_lines(results[series], series)
         lines = part if lines is None else lines.unionByName(part)
-    publish.write_lines(lines, f"{job_dir(spark, 'report_friendship_lines')}/lines", "overwrite")
+    publish.write_lines(lines, f"{job_dir(spark, 'report_friendship_lines', tables_dir)}/lines", "overwrite")
     return lines
 
 
@@ -523,7 +523,7 @@ def report_rank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     for series in publish.RANKING_SERIES:
         part = publish.ranking_lines(results[series], series)
         lines = part if lines is None else lines.unionByName(part)
-    publish.write_lines(lines, f"{job_dir(spark, 'report_rank_lines')}/lines", "overwrite")
+    publish.write_lines(lines, f"{job_dir(spark, 'report_rank_lines', tables_dir)}/lines", "overwrite")
     return lines
 
 
@@ -534,7 +534,7 @@ def upsert_series_points(spark: SparkSession, tables_dir: str,
     The point store keeps one version per run; run 2 merges into run 1's
     version, so rerunning run 2 writes the same store.
     """
-    store = f"{job_dir(spark, 'upsert_series_points')}/store"
+    store = f"{job_dir(spark, 'upsert_series_points', tables_dir)}/store"
     cutoff = F.lit(f"{backfill_cutoff}Z").cast("timestamp")
     out = None
     for version, limit in ((1, cutoff), (2, None)):
@@ -554,7 +554,7 @@ def upsert_series_points(spark: SparkSession, tables_dir: str,
 def resume_publish_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run 1 stops at each table's median seq; run 2 resumes from saved progress."""
     shared_dir(spark)
-    root = job_dir(spark, "resume_publish_after_stop")
+    root = job_dir(spark, "resume_publish_after_stop", tables_dir)
     limits = {name: selection.lower_median_distinct(tables.read_table(spark, tables_dir, name), "seq")
               for name in incremental.EVENT_TABLES}
     incremental.run_increment(spark, tables_dir, root, 1, limits)

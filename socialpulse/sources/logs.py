@@ -164,25 +164,33 @@ def write_ingest(lines: DataFrame, source: str, out_dir: str, on_error: str = "q
     (line_no, value, reason). `mode` is the Spark save mode; pass "overwrite"
     to replace an earlier run's output.
     """
+    out = _judged(lines, source, on_error)
+    out.write.mode(mode).partitionBy("outcome").parquet(out_dir)
+
+
+def _judged(lines: DataFrame, source: str, on_error: str = "quarantine") -> DataFrame:
+    """Typed columns of good lines, text and reason of bad ones, and which it is."""
     fmt = FORMATS[source]
     parsed = parse_lines(lines, fmt, on_error)
     bad = F.col("reason").isNotNull()
-    out = parsed.select(
+    return parsed.select(
         "line_no",
         *[F.when(~bad, F.col(c)).alias(c) for c in fmt.columns],
         F.when(bad, F.col("value")).alias("value"),
         "reason",
         F.when(bad, F.lit("bad")).otherwise(F.lit("good")).alias("outcome"),
     )
-    out.write.mode(mode).partitionBy("outcome").parquet(out_dir)
 
 
 def read_ingested(spark, out_dir: str, source: str, outcome: str = "good") -> DataFrame:
-    """Read back typed rows (outcome 'good') or quarantined lines ('bad')."""
-    fmt = FORMATS[source]
-    df = spark.read.parquet(out_dir).where(F.col("outcome") == outcome)
+    """Read back typed rows (outcome 'good') or quarantined lines ('bad').
+
+    An empty log leaves no files, so the columns come from the format.
+    """
+    columns = _judged(spark.createDataFrame([], "line_no long, value string"), source).schema
+    df = spark.read.schema(columns).parquet(out_dir).where(F.col("outcome") == outcome)
     if outcome == "good":
-        return df.select("line_no", *fmt.columns)
+        return df.select("line_no", *FORMATS[source].columns)
     return df.select(F.lit(source).alias("source"), "line_no", "value", "reason")
 
 

@@ -8,7 +8,9 @@ the rules of the matching log (see socialpulse.sources.logs).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialpulse.sources import logs
@@ -86,17 +88,43 @@ def ingest_topic_messages(messages: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*TOPIC_COLUMNS)
 
 
-def write_topic_tables(messages: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
-    """Write the typed rows of all three topics and a quarantine, in one pass.
+def write_topic_tables(messages: DataFrame, out_dir: str, batch_id: int = 0) -> None:
+    """Write one batch of messages: a typed table per topic, and a quarantine.
 
-    Layout: `<out_dir>/outcome=good` (typed rows; the topic column tells the
-    three tables apart) and `<out_dir>/outcome=bad` (value and reason).
+    Each table keeps a folder per batch (`<out_dir>/posts/batch=3`), so a batch
+    that is repeated after a stop replaces its own rows. Messages that an earlier
+    batch has written are left out however long ago that was: their keys are
+    kept in `<out_dir>/seen`, of which only the offsets that this batch touches
+    are read. That table is written last.
     """
-    parsed = parse_messages(distinct_messages(messages))
-    bad = F.col("reason").isNotNull()
-    parsed.select(
-        *TOPIC_COLUMNS,
-        F.when(bad, F.col("value")).alias("value"),
-        "reason",
-        F.when(bad, F.lit("bad")).otherwise(F.lit("good")).alias("outcome"),
-    ).write.mode(mode).partitionBy("outcome").parquet(out_dir)
+    spark = messages.sparkSession
+    fresh = distinct_messages(messages)
+    if batch_id:
+        ranges = messages.groupBy("topic").agg(F.min("offset").alias("a"), F.max("offset").alias("b"))
+        touched = F.lit(False)
+        for row in ranges.collect():  # one for each topic
+            touched = touched | ((F.col("topic") == row["topic"]) & F.col("offset").between(row["a"], row["b"]))
+        seen = spark.read.parquet(f"{out_dir}/seen").where((F.col("batch") < batch_id) & touched)
+        fresh = fresh.join(seen.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+    parsed = parse_messages(fresh).persist()
+    for topic, own in _UNIFIED.items():
+        rows = parsed.where((F.col("topic") == topic) & F.col("reason").isNull())
+        columns = [F.col(unified).alias(name) for unified, name in own.items()]
+        rows.select("partition", "offset", *columns).write.mode("overwrite").parquet(
+            f"{out_dir}/{topic}/batch={batch_id}")
+    bad = parsed.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "value", "reason")
+    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
+    parsed.select(*MESSAGE_KEY).write.mode("overwrite").parquet(f"{out_dir}/seen/batch={batch_id}")
+    parsed.unpersist()
+
+
+def read_topic_tables(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The three typed tables as one, with unified columns."""
+    parts = []
+    for topic, own in _UNIFIED.items():
+        table = spark.read.parquet(f"{out_dir}/{topic}")
+        names = {"topic": F.lit(topic), "partition": F.col("partition"), "offset": F.col("offset")}
+        names |= {unified: F.col(name) for unified, name in own.items()}
+        parts.append(table.select(
+            *[names.get(c, F.lit(None).cast(_TYPES.get(c, "string"))).alias(c) for c in TOPIC_COLUMNS]))
+    return reduce(DataFrame.unionByName, parts)

@@ -170,25 +170,25 @@ def start_ingest_logs(spark: SparkSession, sources: dict[str, str], out_dir: str
     return queries
 
 
-def start_ingest_topics(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                        dedup_delay: str = "7 days", files_per_batch: int | None = 1, state_partitions: int | None = None) -> StreamingQuery:
-    """Consume the three topics into typed rows (partition outcome=good/bad).
+def start_ingest_topics(spark: SparkSession, source: str | DataFrame, out_dir: str, checkpoint: str,
+                        files_per_batch: int | None = 1) -> StreamingQuery:
+    """Consume the three topics into typed tables and a quarantine.
 
-    A message seen again within `dedup_delay` of its broker time adds
-    nothing; deduplication state expires after that, so it stays bounded.
+    source is a folder of message files or a stream with a bus consumer's
+    columns. Every message is written once, however late it or a copy of it
+    arrives and whichever order the partitions are read in.
     """
-    messages = P.read_stream(spark, source, schemas.TOPIC_MESSAGES, files_per_batch)
-    distinct = messages.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(
-        topics.MESSAGE_KEY)
-    parsed = topics.parse_messages(distinct)
-    bad = F.col("reason").isNotNull()
-    out = parsed.select(
-        *topics.TOPIC_COLUMNS,
-        F.when(bad, F.col("value")).alias("value"),
-        "reason",
-        F.when(bad, F.lit("bad")).otherwise(F.lit("good")).alias("outcome"),
-    )
-    return P.write_files(out, out_dir, checkpoint, partition_by=["outcome"], partitions=state_partitions)
+    if isinstance(source, DataFrame):
+        messages = source
+    else:
+        messages = P.read_stream(spark, source, schemas.TOPIC_MESSAGES, files_per_batch)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        topics.write_topic_tables(batch, out_dir, batch_id)
+        batch.unpersist()
+
+    return messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle).start()
 
 
 def start_publish_all(spark: SparkSession, sources: dict[str, str], out_dir: str, checkpoint: str,

@@ -48,7 +48,7 @@ def test_incremental_state_equals_full_state(spark, data_dir, tmp_path):
     jobs.incremental_dedup_merge(spark, sf)
     from socialpulse.config import job_dir
 
-    state2 = spark.read.parquet(f"{job_dir(spark, 'incremental_dedup_merge')}/state/version=2")
+    state2 = spark.read.parquet(f"{job_dir(spark, 'incremental_dedup_merge', sf)}/state/version=2")
     full = jobs.dedup_pair_state(spark, sf)
     assert same_rows(state2.toPandas(), full.toPandas())
 
@@ -101,8 +101,18 @@ def test_incremental_rerun_is_stable(spark, data_dir):
 
     sf = os.path.join(data_dir, "sf0.001")
     first = jobs.incremental_dedup_merge(spark, sf).toPandas()
-    root = job_dir(spark, "incremental_dedup_merge")
+    root = job_dir(spark, "incremental_dedup_merge", sf)
     state = spark.read.parquet(f"{root}/state/version=2").toPandas()
     again = jobs.incremental_dedup_merge(spark, sf).toPandas()
     assert same_rows(first, again)
     assert same_rows(state, spark.read.parquet(f"{root}/state/version=2").toPandas())
+
+
+def test_jobs_over_other_tables_stay_readable(spark, tmp_path):
+    """Lines are made up; the second folder's log is empty."""
+    results = []
+    for name, lines in (("one", [(1, "2010-02-05T11:00:00.000Z|1|2")]), ("two", [])):
+        frame = spark.createDataFrame(lines, "line_no long, value string")
+        frame.write.parquet(f"{tmp_path}/{name}/friendship_lines.parquet")
+        results.append(jobs.ingest_friendship_log(spark, f"{tmp_path}/{name}"))
+    assert [r.count() for r in results] == [1, 0]

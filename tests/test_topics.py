@@ -34,3 +34,26 @@ def test_parse_dedupe_and_reject(spark):
     reasons = {r["offset"]: r["reason"] for r in topics.parse_messages(df).collect()}
     assert reasons[6] == "null_value" and reasons[7] == "not_utf8"
     assert reasons[1] == "unknown_topic" and reasons[9] == "too_few_fields"
+
+
+def test_stream_keeps_every_message_once(spark, tmp_path):
+    """Partition 0, then partition 1, over the same days; one copy comes ten days late."""
+    from socialpulse.streaming import jobs, pipelines
+
+    def message(partition, offset, day):
+        value = f"2010-02-{day:02}T11:00:00.000Z|{offset}|2".encode()
+        return (b"1", value, "friendships", partition, offset, datetime.datetime(2010, 2, day, 12), 0)
+
+    source, out, checkpoint = (str(tmp_path / n) for n in ("source", "out", "checkpoint"))
+    for part in (0, 1):
+        rows = [message(part, i, i + 1) for i in range(20)] + [message(0, 3, 14)] * part
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{source}/chunk={part}")
+        pipelines.drain([jobs.start_ingest_topics(spark, f"{source}/chunk=*", out, checkpoint)])
+    found = topics.read_topic_tables(spark, out)
+    assert sorted((r["partition"], r["offset"]) for r in found.collect()) == [(p, i) for p in (0, 1) for i in range(20)]
+    # a batch that runs again replaces its own rows
+    last = spark.read.parquet(f"{source}/chunk=1").drop("chunk")
+    topics.write_topic_tables(last, out, 1)
+    assert topics.read_topic_tables(spark, out).count() == 40
+    assert set(spark.read.parquet(f"{out}/friendships").columns) == {
+        "partition", "offset", "ts", "local_hour", "following_user", "followed_user", "batch"}
