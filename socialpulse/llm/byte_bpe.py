@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
@@ -30,6 +31,7 @@ from socialpulse.llm.textarrays import slices, text_bytes
 
 BLOCK = 256
 BATCH_BYTES = 4 << 20
+BATCH_TOKENS = 1 << 20
 
 
 def transitions() -> tuple[np.ndarray, np.ndarray]:
@@ -222,6 +224,19 @@ def encode_batch(column: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, pa
     return lists(ids, pa.int32()), lists(token_at, pa.int64())
 
 
+def decode_batch(column: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each list of ids, copied from one table of all tokens."""
+    ids = column.flatten().to_numpy(zero_copy_only=False)
+    widths = _widths(vocabulary)
+    table = np.frombuffer(b"".join(vocabulary.tokens.get(i, b"") for i in range(len(widths))), np.uint8)
+    width = widths[ids]
+    ends = np.append(0, np.cumsum(width))
+    places = np.repeat((np.cumsum(widths) - widths)[ids] - ends[:-1], width) + np.arange(ends[-1])
+    lists = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(column), 0)))
+    bounds = pa.py_buffer(ends[lists].astype(np.int32))
+    return pa.BinaryArray.from_buffers(pa.binary(), len(column), [None, bounds, pa.py_buffer(table[places])])
+
+
 def _widths(vocabulary: Vocabulary) -> np.ndarray:
     if not hasattr(vocabulary, "widths"):
         vocabulary.widths = np.zeros(max(vocabulary.tokens, default=0) + 1, np.int64)
@@ -265,10 +280,13 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
     ranks = _share(encoded, rank_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _vocabulary(ranks.value).tokens
+        vocabulary = _vocabulary(ranks.value)
         for batch in batches:
-            rows = (b"".join(tokens[i] for i in ids or ()) for ids in batch.column("ids").to_pylist())
-            yield batch.append_column("decoded", pa.array(rows, pa.binary()))
+            part = np.cumsum(pc.fill_null(pc.list_value_length(batch.column("ids")), 0)) // BATCH_TOKENS
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(cuts, cuts[1:]):
+                own = batch.slice(start, end - start)
+                yield own.append_column("decoded", decode_batch(own.column("ids"), vocabulary))
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(decode, f"{fields}, decoded binary")
