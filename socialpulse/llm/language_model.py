@@ -93,8 +93,13 @@ def word_counts(documents: DataFrame) -> DataFrame:
 
 
 def frequent_words(counts: DataFrame, documents: int, most: int = FREQUENT) -> Words:
-    """The most frequent words (a bounded number), and totals of the shared classes."""
-    top = counts.orderBy(F.desc("n"), "word").limit(most).toPandas()
+    """The most frequent words (at most so many), and totals of the shared classes."""
+    # A few hundred steps of frequency tell from where on the words are few enough.
+    step = F.floor(8 * F.log2("n")).cast("int")
+    sizes = sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True)
+    enough = np.cumsum([r["count"] for r in sizes]) <= most
+    least = min((r["step"] for r, fits in zip(sizes, enough) if fits), default=1 << 30)
+    top = counts.where(step >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
     totals = np.zeros((2, 2 * LENGTHS))
     for row in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
         totals[:, row["kind"]] = row["n"], row["v"]

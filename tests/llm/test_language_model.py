@@ -24,7 +24,7 @@ def grammar(dice, n):
     return " ".join(text)
 
 
-@pytest.mark.parametrize("frequent", [30, 300_000])
+@pytest.mark.parametrize("frequent", [0, 30, 300_000])
 def test_base_scores_equal_counts_by_hand(spark, frequent):
     dice = random.Random(1)
     texts = ODD_TEXTS + [grammar(dice, 30) + f" rare{i % 9}" for i in range(60)]
