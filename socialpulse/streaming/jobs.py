@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from socialpulse import schemas
 from socialpulse.config import DAY, HOUR, SUM, WEEK
+from socialpulse.functions.columns import window_start
+from socialpulse.operators import posts as po
 from socialpulse.plans import publish
 from socialpulse.sources import logs, topics
 from socialpulse.streaming import pipelines as P
@@ -132,17 +134,47 @@ def start_userrank(spark: SparkSession, sources: dict[str, str], out_dir: str, c
 
 
 def start_late_events(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                      size: str = HOUR, delay: str = P.DEFAULT_DELAY,
-                      files_per_batch: int | None = 1, state_partitions: int | None = None) -> StreamingQuery:
+                      size: str = HOUR, delay: str = P.DEFAULT_DELAY, files_per_batch: int | None = 1,
+                      state_partitions: int | None = None) -> list[StreamingQuery]:
     """Direct comments per closed window; rows arriving after their window closed are dropped.
 
-    How many were dropped is in the query's progress (see P.dropped_by_watermark).
+    A second query counts all arrivals per window before any aggregation with
+    state, one folder per batch. The difference is what was dropped, whatever
+    the number of batches and restarts; `read_late_events` returns both.
     """
-    comments = P.read_stream(spark, source, schemas.COMMENTS, files_per_batch)
-    counts = comments.withWatermark("ts", delay).where(F.col("post_commented").isNotNull()).groupBy(
-        F.window("ts", size)).agg(F.count(F.lit(1)).alias("comments"), F.min("ts").alias("first_ts"))
-    return P.write_files(P.flat_window(counts), out_dir, checkpoint,
-                              partitions=state_partitions)
+    def direct() -> DataFrame:
+        return po.direct_comments(P.read_stream(spark, source, schemas.COMMENTS, files_per_batch))
+
+    counts = direct().withWatermark("ts", delay).groupBy(F.window("ts", size)).agg(
+        F.count(F.lit(1)).alias("comments"), F.min("ts").alias("first_ts"))
+
+    def arrivals(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(window_start("ts", size).alias("window_start")).agg(
+            F.count(F.lit(1)).alias("arrived"))
+
+    return [
+        P.write_files(P.flat_window(counts), f"{out_dir}/counted", f"{checkpoint}/counted",
+                      partitions=state_partitions),
+        P.write_each_batch(direct().select("ts"), arrivals, f"{out_dir}/arrived", f"{checkpoint}/arrived",
+                           partitions=state_partitions),
+    ]
+
+
+def read_late_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(window_start, comments, first_ts, dropped) of every closed window.
+
+    A window whose comments all came too late has 0 comments and no first_ts.
+    """
+    counted = spark.read.schema("comments long, first_ts timestamp, window_start timestamp").parquet(
+        f"{out_dir}/counted")
+    arrived = spark.read.schema("window_start timestamp, arrived long").parquet(f"{out_dir}/arrived")
+    totals = arrived.groupBy("window_start").agg(F.sum("arrived").alias("arrived"))
+    # Windows close in order, so all up to the newest counted one are closed.
+    newest = counted.agg(F.max("window_start").alias("newest"))
+    closed = totals.join(F.broadcast(newest), F.col("window_start") <= F.col("newest"))
+    comments = F.coalesce("comments", F.lit(0))
+    return closed.join(counted, "window_start", "left").select(
+        "window_start", comments.alias("comments"), "first_ts", (F.col("arrived") - comments).alias("dropped"))
 
 
 def start_ingest_logs(spark: SparkSession, sources: dict[str, str], out_dir: str, checkpoint: str,

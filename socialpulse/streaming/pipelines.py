@@ -232,7 +232,12 @@ def write_each_batch(stream: DataFrame, finish: Callable[[DataFrame], DataFrame]
     neither lost nor repeated across restarts.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        # Finishing reads a batch more than once; its state is only computed once.
+        batch.persist()
+        try:
+            finish(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if query_name:
@@ -259,16 +264,3 @@ def drain(queries: list[StreamingQuery]) -> None:
         q.processAllAvailable()
     for q in queries:
         q.stop()
-
-
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows a query's stateful operators dropped as late, over its recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            total += (op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict)
-                      else op.numRowsDroppedByWatermark)
-    return total
-
-
-SIZES = {"1 hour": HOUR, "1 day": DAY, "7 days": WEEK}

@@ -36,31 +36,40 @@ def test_dedup_survives_restart(spark, tmp_path):
     assert after == [(1, 1, 2), (2, 3, 3), (4, 1, 2)]
 
 
-def test_open_last_window_waits_and_late_rows(spark, tmp_path):
+def test_late_rows_are_counted_over_batches_and_restarts(spark, tmp_path):
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
-    batches = [
-        [_comment(1, D(2010, 2, 4, 10, 0)), _comment(2, D(2010, 2, 4, 10, 11))],
-        [_comment(3, D(2010, 2, 4, 11, 0)), _comment(4, D(2010, 2, 4, 11, 30))],
-        [_comment(5, D(2010, 2, 4, 11, 40))],
-        [_comment(6, D(2010, 2, 4, 10, 20)), _comment(7, D(2010, 2, 4, 11, 2))],
-    ]
-    for i, b in enumerate(batches[:2]):
-        _write(spark, b, schemas.COMMENTS, src, i)
-    q = S.start_late_events(spark, f"{src}/chunk=*", out, ck, HOUR, "0 seconds")
-    q.processAllAvailable()
-    counts = {r["window_start"]: r["comments"] for r in spark.read.parquet(out).collect()}
-    assert counts == {D(2010, 2, 4, 10, 0): 2}  # the 11:00 window is still open
-    for i, b in enumerate(batches[2:], start=2):
-        _write(spark, b, schemas.COMMENTS, src, i)
-    q.processAllAvailable()
-    _write(spark, [_comment(99, D(2010, 3, 1))], schemas.COMMENTS, src, 9)
-    q.processAllAvailable()
-    dropped = P.dropped_by_watermark(q)
-    q.stop()
-    counts = {r["window_start"]: r["comments"] for r in spark.read.parquet(out).collect()}
-    # 10:20 arrived two batches after its hour closed and is dropped; 11:02 counts.
-    assert counts == {D(2010, 2, 4, 10, 0): 2, D(2010, 2, 4, 11, 0): 4}
-    assert dropped >= 1
+
+    def run(*batches):
+        for i, rows in batches:
+            _write(spark, rows, schemas.COMMENTS, src, i)
+        P.drain(S.start_late_events(spark, f"{src}/chunk=*", out, ck, HOUR, "0 seconds", 1, 2))
+        found = S.read_late_events(spark, out).collect()
+        return {r["window_start"]: (r["comments"], r["dropped"]) for r in found}
+
+    ten, eleven = D(2010, 2, 4, 10), D(2010, 2, 4, 11)
+    first = run((0, [_comment(1, ten), _comment(2, D(2010, 2, 4, 10, 11))]), (1, [_comment(3, eleven)]))
+    assert first == {ten: (2, 0)}  # the 11:00 window is still open
+    late = [_comment(i, D(2010, 2, 4, 10, 20)) for i in range(10, 35)]
+    lost = [_comment(40, D(2010, 2, 4, 7))]  # its hour has no other comment
+    second = run((2, late[:5] + lost), (3, late[5:] + [_comment(50, D(2010, 2, 4, 11, 2))]),
+                 (4, [_comment(99, D(2010, 3, 1))]))
+    assert second == {D(2010, 2, 4, 7): (0, 1), ten: (2, 25), eleven: (2, 0)}
+
+
+def test_a_batch_is_computed_once(spark, tmp_path):
+    """The finishing step reads its batch twice."""
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _write(spark, [_comment(i, D(2010, 2, 4, 10)) for i in range(7)], schemas.COMMENTS, src, 0)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch[["seq"]]
+
+    rows = P.read_stream(spark, f"{src}/chunk=*", schemas.COMMENTS).mapInPandas(count, "seq long")
+    P.drain([P.write_each_batch(rows, lambda b: b.union(b.where("seq > 2")), out, ck)])
+    assert spark.read.parquet(out).count() == 11 and seen.value == 7
 
 
 def test_stream_day_histograms_equal_batch(spark, tmp_path):
