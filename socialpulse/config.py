@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 HOUR = "1 hour"
 DAY = "1 day"
 WEEK = "7 days"
-WINDOW_SIZES = (HOUR, DAY, WEEK)
 
 # Length of each ranking (top posts, top users).
 TOP_K = 10

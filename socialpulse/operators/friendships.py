@@ -143,13 +143,14 @@ def follower_counts(kept: DataFrame, size: str = DAY) -> DataFrame:
 
     (window_start, user_id, new_followers, share): share is new_followers over
     all kept friendships of the window. One partial aggregate per (window,
-    user), then the per-window totals (one row per window) joined back.
+    user), then the per-window totals joined back. They are broadcast: one row
+    per window of the time span, whatever the number of users.
     """
     per_user = kept.groupBy(
         window_start("ts", size).alias("window_start"), F.col("followed_user").alias("user_id")
     ).agg(F.count(F.lit(1)).alias("new_followers"))
     totals = per_user.groupBy("window_start").agg(F.sum("new_followers").alias("window_total"))
-    return per_user.join(totals, "window_start").select(
+    return per_user.join(F.broadcast(totals), "window_start").select(
         "window_start",
         "user_id",
         "new_followers",

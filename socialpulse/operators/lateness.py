@@ -13,8 +13,9 @@ window w let cutoff(w) be the smallest seq among rows with ts >= end(w) - 1 ms
 cutoff(w) < seq(r). cutoff is one aggregate per window (partial aggregation,
 one row per window) and a suffix minimum over the windows, which number the
 time span divided by S whatever the data volume. Rows get their flag by an
-equi-join on the window start; adaptive execution broadcasts the small side
-once it has measured it.
+equi-join on the window start. The cutoffs are broadcast, so raw rows are never
+shuffled by hour: they hold one row per hour of the time span, under a million
+rows for a century.
 """
 
 from __future__ import annotations
@@ -28,23 +29,6 @@ from socialpulse.functions.columns import floor_to, size_micros, window_start
 FLAG_NAMES = {HOUR: "late_hour", DAY: "late_day", WEEK: "late_week"}
 
 
-def window_cutoffs(rows: DataFrame, size: str) -> DataFrame:
-    """(window_start, cutoff_seq) for every window of `size` that holds a row."""
-    w = F.window("ts", size)
-    last_ms = F.col("ts") >= w.end - F.expr("INTERVAL 1 MILLISECOND")
-    per_window = rows.groupBy(w.start.alias("window_start")).agg(
-        F.min("seq").alias("min_seq"),
-        F.min(F.when(last_ms, F.col("seq"))).alias("last_ms_seq"),
-    )
-    later = Window.orderBy(F.col("window_start").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    return per_window.select(
-        "window_start",
-        F.least("last_ms_seq", F.min("min_seq").over(later)).alias("cutoff_seq"),
-    )
-
-
 def hourly_cutoffs(rows: DataFrame, sizes: tuple[str, ...] = (HOUR, DAY, WEEK)) -> DataFrame:
     """(hour_start, <flag>_cutoff per size) for every hour that holds a row.
 
@@ -86,7 +70,7 @@ def with_late_flags(rows: DataFrame, watermark_rows: DataFrame | None = None,
     source = watermark_rows if watermark_rows is not None else rows
     cutoffs = hourly_cutoffs(source.select("seq", "ts"), sizes)
     tagged = rows.withColumn("_hour", window_start("ts", HOUR))
-    joined = tagged.join(cutoffs.withColumnRenamed("hour_start", "_hour"), "_hour", "left")
+    joined = tagged.join(F.broadcast(cutoffs.withColumnRenamed("hour_start", "_hour")), "_hour", "left")
     flags = [
         F.coalesce(F.col(f"{FLAG_NAMES[s]}_cutoff") < F.col("seq"), F.lit(False)).alias(FLAG_NAMES[s])
         for s in sizes
@@ -150,6 +134,6 @@ def merged_window_cutoffs(rows_by_source: dict[str, DataFrame], size: str) -> Da
 def drop_late(rows: DataFrame, size: str, cutoffs: DataFrame) -> DataFrame:
     """Rows of `rows` that arrive before their window's cutoff."""
     tagged = rows.withColumn("_ws", window_start("ts", size))
-    return tagged.join(cutoffs.withColumnRenamed("window_start", "_ws"), "_ws", "left").where(
+    return tagged.join(F.broadcast(cutoffs.withColumnRenamed("window_start", "_ws")), "_ws", "left").where(
         F.col("cutoff_seq").isNull() | (F.col("cutoff_seq") >= F.col("seq"))
     ).select(*rows.columns)

@@ -5,13 +5,13 @@ names a parent comment. Otherwise it follows comment_replied: its root and
 depth are those of the parent, plus one. Chains that reach a missing comment,
 a comment without a root, or a loop resolve to null.
 
-Plan: pointer jumping. Each pending comment holds a pointer and the number of
-hops it covers; every round joins pending comments with the comments they
-point at and either resolves them or doubles the jump, so a chain of length L
-needs about log2(L) rounds of one shuffle join each. A round that resolves
-nothing leaves only loops (or chains into loops), which resolve to null.
-Each round's output is checkpointed to cut the lineage; comments resolved in
-a round are written once and not carried through later rounds.
+Plan: pointer jumping. Each pending reply holds a pointer and the number of
+hops it covers; every round joins pending replies with the comments they point
+at and either resolves them or doubles the jump, so a chain of length L needs
+about log2(L) rounds of one shuffle join each. Only comments that some reply
+names can be pointed at, so only those are carried from round to round. A round
+that resolves nothing leaves only loops (or chains into loops), which resolve to
+null. Each round's output is checkpointed to cut the lineage.
 """
 
 from __future__ import annotations
@@ -30,56 +30,45 @@ def comment_nodes(comments: DataFrame) -> DataFrame:
     )
 
 
-def thread_roots(comments: DataFrame, max_rounds: int = 64) -> DataFrame:
+def thread_roots(comments: DataFrame) -> DataFrame:
     """(comment_id, root_post, depth) for every distinct comment."""
-    nodes = comment_nodes(comments)
-    known = nodes.select(F.col("comment_id").alias("ptr"))
-    # Initial state: roots, dead ends (no parent or a parent that does not
-    # exist) and pending comments pointing at their parent.
-    start = nodes.join(known, nodes["comment_replied"] == known["ptr"], "left").select(
+    is_root = F.col("post_commented").isNotNull()
+    start = comment_nodes(comments).select(
         "comment_id",
-        F.when(F.col("post_commented").isNotNull(), F.lit(ROOTED))
-        .when(F.col("ptr").isNull(), F.lit(DEAD))
-        .otherwise(F.lit(PENDING)).alias("status"),
+        F.when(is_root, ROOTED).when(F.col("comment_replied").isNull(), DEAD).otherwise(PENDING).alias("status"),
         F.col("post_commented").alias("root_post"),
-        F.when(F.col("post_commented").isNotNull(), F.lit(0)).otherwise(F.lit(1)).alias("hops"),
-        F.col("comment_replied").alias("ptr"),
+        F.when(is_root, 0).otherwise(1).alias("hops"),
+        F.when(~is_root, F.col("comment_replied")).alias("ptr"),
     ).checkpoint()
-    # Resolved comments are kept in parts written once each; only the
-    # shrinking pending set is rewritten every round.
-    done = [start.where(F.col("status") != PENDING)]
-    pending = start.where(F.col("status") == PENDING).checkpoint()
+    settled = start.where(F.col("status") != PENDING)
+    pending = start.where(F.col("status") == PENDING)
+    named = pending.select(F.col("ptr").alias("comment_id")).distinct().withColumn("named", F.lit(True))
+    pending = pending.join(named, "comment_id", "left").checkpoint()
+    done = [settled]
+    targets = [settled.join(named, "comment_id").checkpoint()]
     remaining = pending.count()
-    for _ in range(max_rounds):
-        if remaining == 0:
-            break
-        everything = pending
-        for part in done:
-            everything = everything.unionByName(part)
-        target = everything.select(
-            F.col("comment_id").alias("t_id"),
-            F.col("status").alias("t_status"),
-            F.col("root_post").alias("t_root"),
-            F.col("hops").alias("t_hops"),
-            F.col("ptr").alias("t_ptr"),
-        )
-        advanced = pending.join(target, F.col("ptr") == F.col("t_id"), "left").select(
+    while remaining:
+        pointed_at = pending.where("named")
+        for part in targets:
+            pointed_at = pointed_at.unionByName(part)
+        target = pointed_at.select(*[F.col(c).alias(f"t_{c}") for c in start.columns])
+        advanced = pending.join(target, F.col("ptr") == F.col("t_comment_id"), "left").select(
             "comment_id",
-            F.when(F.col("t_status") == ROOTED, F.lit(ROOTED))
-            .when(F.col("t_status") == PENDING, F.lit(PENDING))
-            .otherwise(F.lit(DEAD)).alias("status"),
-            F.when(F.col("t_status") == ROOTED, F.col("t_root")).alias("root_post"),
-            (F.col("hops") + F.coalesce(F.col("t_hops"), F.lit(0))).alias("hops"),
+            F.coalesce("t_status", F.lit(DEAD)).alias("status"),
+            F.when(F.col("t_status") == ROOTED, F.col("t_root_post")).alias("root_post"),
+            (F.col("hops") + F.coalesce("t_hops", F.lit(0))).alias("hops"),
             F.when(F.col("t_status") == PENDING, F.col("t_ptr")).alias("ptr"),
+            "named",
         ).checkpoint()
-        done.append(advanced.where(F.col("status") != PENDING))
+        resolved = advanced.where(F.col("status") != PENDING)
+        done.append(resolved.drop("named"))
+        targets.append(resolved.where("named"))
         pending = advanced.where(F.col("status") == PENDING)
         still = pending.count()
         if still == remaining:
-            # Nothing resolved: the rest are loops or chains into loops.
             break
         remaining = still
-    result = pending
+    result = pending.drop("named")
     for part in done:
         result = result.unionByName(part)
     return result.select(

@@ -8,6 +8,10 @@ Jobs that publish or keep state write under the session's shared folder
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -373,28 +377,24 @@ def approx_postrank_week(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_first_event(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The event time stamped on each window of the nine result series."""
-    kept = _kept(spark, tables_dir)
-    comments = tables.comments(spark, tables_dir)
-    parts = [
-        fr.window_firsts(kept, "60 minutes").withColumn("series", F.lit("friendships_hour")),
-        fr.window_firsts(kept, DAY).withColumn("series", F.lit("friendships_day")),
-        fr.week_firsts(kept).withColumn("series", F.lit("friendships_week")),
-    ]
-    hourly_posts = po.post_counts(comments, HOUR)
-    hourly_users = activity.scores_from_facts(
-        activity.hourly_facts(kept, tables.posts(spark, tables_dir), comments))
-    for size, label in ((HOUR, "hour"), (DAY, "day"), (WEEK, "week")):
-        for name, facts in (("postrank", hourly_posts), ("userrank", hourly_users)):
-            parts.append(
-                facts.groupBy(window_start("window_start", size).alias("window_start"))
-                .agg(F.min("first_ts").alias("first_ts"))
-                .withColumn("series", F.lit(f"{name}_{label}"))
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("series", "window_start", "first_ts")
+    """The event time stamped on each window of the nine result series (written)."""
+    path = f"{job_dir(spark, 'window_first_event', tables_dir)}/firsts"
+    with _shared_facts(spark, tables_dir) as facts:
+        publish.window_firsts(facts).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+@contextmanager
+def _shared_facts(spark: SparkSession, tables_dir: str, friendships_only: bool = False) -> Iterator[publish.HourlyFacts]:
+    """Facts of the event tables, built once for all that is read from them."""
+    kept = _kept(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    others = () if friendships_only else (tables.posts(spark, tables_dir), tables.comments(spark, tables_dir))
+    facts = publish.facts_from_events(kept, *(others or (None, None))).persist()
+    try:
+        yield facts
+    finally:
+        facts.unpersist()
+        kept.unpersist()
 
 
 # --- publishing ----------------------------------------------------------------
@@ -502,29 +502,25 @@ def publish_from_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
                            "publish_from_logs", publish.ALL_SERIES)
 
 
+def _report(spark: SparkSession, tables_dir: str, name: str, series: tuple[str, ...],
+            to_lines: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Write the text report of `series`, then read it."""
+    path = f"{job_dir(spark, name, tables_dir)}/lines"
+    with _shared_facts(spark, tables_dir, series == publish.FRIENDSHIP_SERIES) as facts:
+        results = publish.results_from_facts(facts)
+        lines = reduce(DataFrame.unionByName, [to_lines(results[s], s) for s in series])
+        publish.write_lines(lines, path, "overwrite")
+    return publish.read_lines(spark, path)
+
+
 def report_friendship_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Text report lines of the three friendship histograms (also written as text)."""
-    facts = publish.facts_from_events(_kept(spark, tables_dir), None, None)
-    results = publish.results_from_facts(facts)
-    lines = None
-    for series in publish.FRIENDSHIP_SERIES:
-        part = publish.histogram_lines(results[series], series)
-        lines = part if lines is None else lines.unionByName(part)
-    publish.write_lines(lines, f"{job_dir(spark, 'report_friendship_lines', tables_dir)}/lines", "overwrite")
-    return lines
+    """Text report lines of the three friendship histograms (written as text)."""
+    return _report(spark, tables_dir, "report_friendship_lines", publish.FRIENDSHIP_SERIES, publish.histogram_lines)
 
 
 def report_rank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Text report lines of the six rankings (also written as text)."""
-    facts = publish.facts_from_events(_kept(spark, tables_dir), tables.posts(spark, tables_dir),
-                                      tables.comments(spark, tables_dir))
-    results = publish.results_from_facts(facts)
-    lines = None
-    for series in publish.RANKING_SERIES:
-        part = publish.ranking_lines(results[series], series)
-        lines = part if lines is None else lines.unionByName(part)
-    publish.write_lines(lines, f"{job_dir(spark, 'report_rank_lines', tables_dir)}/lines", "overwrite")
-    return lines
+    """Text report lines of the six rankings (written as text)."""
+    return _report(spark, tables_dir, "report_rank_lines", publish.RANKING_SERIES, publish.ranking_lines)
 
 
 def upsert_series_points(spark: SparkSession, tables_dir: str,

@@ -80,10 +80,6 @@ def facts_from_events(kept: DataFrame | None, posts: DataFrame | None,
     return HourlyFacts(slots, counts, users)
 
 
-def facts_from_tables(friendships: DataFrame, posts: DataFrame, comments: DataFrame) -> HourlyFacts:
-    return facts_from_events(dedup.dedup_reciprocal(friendships), posts, comments)
-
-
 def merge_slot_rows(slots: DataFrame, size: str) -> DataFrame:
     """Sum slot rows into windows of `size`, keeping the first arrival."""
     return slots.groupBy(window_start("window_start", size).alias("window_start"), "local_hour").agg(
@@ -316,6 +312,28 @@ def points_from_facts(facts: HourlyFacts, mode: str = SUM, series: tuple[str, ..
     return out.select(*POINT_COLUMNS, *(["window_start"] if with_window else []))
 
 
+def window_firsts(facts: HourlyFacts) -> DataFrame:
+    """(series, window_start, first_ts): the time stamped on each window of the nine results.
+
+    Friendship windows take the first arrival (weeks: of their earliest day),
+    rankings the earliest event.
+    """
+    sizes = {HOUR: "hour", DAY: "day", WEEK: "week"}
+
+    def firsts(hourly: DataFrame, name: str, first: Column) -> DataFrame:
+        series = {size: f"{name}_{label}" for size, label in sizes.items()}
+        return _at_sizes(hourly, tuple(sizes)).groupBy("window_size", "window_start").agg(
+            first.alias("first_ts")).select(_named(series).alias("series"), "window_start", "first_ts")
+
+    day = F.when(F.col("window_size") == WEEK, floor_to("part_start", DAY))
+    users = activity.scores_from_facts(facts.user_facts)
+    return (
+        firsts(facts.friendship_slots, "friendships", F.min_by("first_ts", F.struct(day, F.col("first_seq"))))
+        .unionByName(firsts(facts.post_counts, "postrank", F.min("first_ts")))
+        .unionByName(firsts(users, "userrank", F.min("first_ts")))
+    )
+
+
 def write_points(points_df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write points partitioned by series (mode "overwrite" replaces a rerun's output)."""
     points_df.write.mode(mode).partitionBy("series").parquet(path)
@@ -379,3 +397,10 @@ def ranking_lines(ranking: DataFrame, series: str) -> DataFrame:
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write report lines as text files, one folder per series."""
     lines.select("series", "line").write.mode(mode).partitionBy("series").text(path)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(series, time_ms, line) of a written report; each line starts with its time."""
+    lines = spark.read.schema("value string, series string").text(path)
+    time_ms = F.split_part("value", F.lit(" , "), F.lit(1)).cast("long")
+    return lines.select("series", time_ms.alias("time_ms"), F.col("value").alias("line"))

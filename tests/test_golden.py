@@ -154,7 +154,7 @@ def test_userrank_all_modes(tables):
 def test_exports_and_reports(tables):
     facts = publish.facts_from_events(dedup.dedup_reciprocal(tables[0]), tables[1], tables[2])
     results = publish.results_from_facts(facts)
-    pts = publish.points(results).where(F.col("time_ms").isin(1265187900000, 1265277660000))
+    pts = publish.points_from_facts(facts).where(F.col("time_ms").isin(1265187900000, 1265277660000))
     got = {(r["series"], r["time_ms"], r["field"]): (r["value_long"], r["value_str"])
            for r in pts.collect()}
     assert got[("friendships_day", 1265187900000, "count_h09")] == (2, None)

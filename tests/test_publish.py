@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from socialpulse.plans import jobs
+from socialpulse.operators import dedup
+from socialpulse.plans import jobs, publish
 
 from tests.helpers import same_rows
 
@@ -30,8 +32,14 @@ def test_upsert_store(spark, data_dir):
     both = merged[merged["_merge"] == "both"]
     assert len(both) == len(full)
     assert (both["value_long"].fillna(-1) == both["value_long_full"].fillna(-1)).all()
-    # What remains are points of the backfill run that the full run no longer produces.
-    assert len(store) >= len(full)
+    # What remains are exactly the points that only the backfill run produces.
+    friendships, posts, comments = (
+        spark.read.parquet(f"{sf}/{t}.parquet").where("ts < timestamp '2010-02-20 12:00:00Z'")
+        for t in ("friendships", "posts", "comments"))
+    facts = publish.facts_from_events(dedup.dedup_reciprocal(friendships), posts, comments)
+    backfill = publish.points_from_facts(facts).toPandas()
+    left = backfill.merge(full[key], on=key, how="left", indicator=True).query("_merge == 'left_only'")
+    assert len(left) > 0 and same_rows(left[backfill.columns], merged[merged["_merge"] == "left_only"][store.columns])
 
 
 def test_resume_equals_one_full_run_and_rerun_is_stable(spark, data_dir):
@@ -64,7 +72,7 @@ def test_late_dropped_rankings_drop_only_late_rows(spark, data_dir):
     assert joined.where(F.col("full").isNotNull() & (F.col("score") > F.col("full"))).count() == 0
 
 
-def test_resume_rewrites_only_touched_windows(spark, tmp_path):
+def test_resume_rewrites_only_touched_windows(spark, tmp_path, monkeypatch):
     """Made-up events in two weeks; run 2 adds rows to the second week only."""
     import datetime
     import glob
@@ -88,7 +96,16 @@ def test_resume_rewrites_only_touched_windows(spark, tmp_path):
     incremental.run_increment(spark, tables_dir, root, 1, {t: 5 for t in incremental.EVENT_TABLES})
     before = {f: open(f, "rb").read() for f in glob.glob(f"{root}/points/*/period=2010-02-04/*.parquet")}
     week_a_files = set(glob.glob(f"{root}/points/*/period=2010-02-0[45]/*.parquet"))
-    out = incremental.run_increment(spark, tables_dir, root, 2)
+    # A run that stops before its points are written is done again by the next one.
+    with monkeypatch.context() as broken:
+        broken.setattr(incremental, "_write_points", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            incremental.run_increment(spark, tables_dir, root)
+    assert incremental.last_complete_run(spark, root) == 1
+    out = incremental.run_increment(spark, tables_dir, root)
+    assert incremental.last_complete_run(spark, root) == 2
+    weeks = {f.split("/")[-1] for f in glob.glob(f"{root}/facts/*/run=2/week=*")}
+    assert weeks == {"week=2010-02-11"}
     assert week_a_files == set(glob.glob(f"{root}/points/*/period=2010-02-0[45]/*.parquet"))
     assert all(open(f, "rb").read() == data for f, data in before.items())
     assert glob.glob(f"{root}/points/*/period=2010-02-11/*.parquet")
