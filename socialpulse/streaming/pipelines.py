@@ -37,6 +37,8 @@ from socialpulse.operators import posts as po
 from socialpulse.operators.dedup import FRIENDSHIP_COLUMNS
 
 DEFAULT_DELAY = "0 seconds"
+#: More partitions than any micro-batch has.
+MANY_PARTITIONS = 1 << 20
 
 _FRIENDSHIP_SCHEMA = (
     "seq long, ts timestamp, following_user long, followed_user long, local_hour int"
@@ -233,7 +235,9 @@ def write_each_batch(stream: DataFrame, finish: Callable[[DataFrame], DataFrame]
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Finishing reads a batch more than once; its state is only computed once.
-        batch.persist()
+        # A coalesce to more partitions than there are moves nothing. It hides the
+        # batch's sort order, which Spark cannot map when cached rows are read twice.
+        batch = batch.coalesce(MANY_PARTITIONS).persist()
         try:
             finish(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
         finally:
