@@ -1,10 +1,10 @@
 """Personal data in text, and the words that give it away.
 
 Addresses, cards and phone numbers are found by their shape. Other words can
-reveal the same people: a rare name that stands beside one e-mail address again
-and again. For every word near a found value, the corpus tells how often it
-occurs at all and how often beside that value; words that point to one value
-with enough information are generalised, or removed when they nearly name it.
+reveal the same people: a rare name that stands beside one e-mail address. For
+every word near a found value, the corpus tells in how many documents it occurs
+at all and in how many beside that value. Words that point to one value are
+generalised, or removed once enough documents show that they nearly name it.
 """
 
 from __future__ import annotations
@@ -35,9 +35,13 @@ KINDS = ("email", "ip", "card", "phone")
 #: Words looked at on each side of a value, and the characters they are sought in.
 NEAR_WORDS, NEAR_CHARS = 5, 120
 #: A word discloses a value when it stands beside it in this share of the
-#: documents that hold the word, in this many different surroundings, and tells
-#: this many bits about it.
-LEAST_SHARE, LEAST_CONTEXTS, LEAST_BITS = 0.5, 3, 5.0
+#: documents that hold the word, and tells this part of the bits that knowing
+#: the value itself would. Both hold for values of any frequency.
+LEAST_SHARE, LEAST_PART = 0.5, 0.5
+#: The share is estimated as if so many more documents held the word, with the
+#: value as frequent there as in the whole corpus. One document is thus evidence
+#: already, and more of them make it firmer.
+SMOOTHING = 0.5
 #: From this share on, the word is removed rather than generalised.
 REMOVE_SHARE = 0.9
 BATCH_BYTES = 8 << 20
@@ -97,16 +101,14 @@ def _slot(word: str | bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) % BITS
 
 
-CONTEXTS = "array<struct<value:string,word:string,slot:int,around:bigint>>"
+CONTEXTS = "array<struct<value:string,word:string,slot:int>>"
 
 
 def _scan(documents: DataFrame) -> DataFrame:
     spans_type = pa.list_(
         pa.struct([("start", pa.int32()), ("order", pa.int32()), ("kind", pa.string()), ("end", pa.int32()), ("value", pa.string())])
     )
-    contexts_type = pa.list_(
-        pa.struct([("value", pa.string()), ("word", pa.string()), ("slot", pa.int32()), ("around", pa.int64())])
-    )
+    contexts_type = pa.list_(pa.struct([("value", pa.string()), ("word", pa.string()), ("slot", pa.int32())]))
     names = [f.name for f in spans_type.value_type]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,13 +117,9 @@ def _scan(documents: DataFrame) -> DataFrame:
             for item in batch.column("text"):
                 text = item.as_py() or ""
                 found = personal_spans(text)
-                near = {}
-                for start, _, _, end, value in found:
-                    words = _near_words(text, start, end)
-                    around = xxhash.xxh3_64_intdigest(" ".join(sorted(words))) >> 1
-                    near |= {(value, w): (value, w, _slot(w), around) for w in words}
+                near = {(value, w) for start, _, _, end, value in found for w in _near_words(text, start, end)}
                 spans.append([dict(zip(names, s)) for s in found])
-                contexts.append([dict(zip(("value", "word", "slot", "around"), c)) for c in near.values()])
+                contexts.append([{"value": value, "word": w, "slot": _slot(w)} for value, w in near])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(spans, spans_type), pa.array(contexts, contexts_type)],
                 ["doc_id", "base", "contexts"],
@@ -159,32 +157,30 @@ def _document_counts(documents: DataFrame, contexts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("n").alias("documents"))
 
 
-def disclosing_words(documents: DataFrame, contexts: DataFrame) -> DataFrame:
-    """(word, slot, share, bits) of words that reveal one protected value.
+def disclosing_words(documents: DataFrame, scanned: DataFrame) -> DataFrame:
+    """(word, slot, share) of words that reveal one protected value.
 
-    share: of the documents that hold the word, those with it beside the value.
-    bits: how much likelier the word makes the value. Copies of one passage
-    count as one context.
+    share: the smoothed share of documents with the word beside the value among
+    those that hold the word. Every document counts, copies of a signature too.
     """
-    beside = (
-        contexts.groupBy("value", "word", "slot", "around")
-        .agg(F.count("*").alias("n"))
-        .groupBy("value", "word", "slot")
-        .agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
-        .where(F.col("contexts") >= LEAST_CONTEXTS)
-    )
-    beside = staged(beside, "near-words")
+    contexts = scanned.select(F.explode("contexts").alias("c")).select("c.*")
+    beside = staged(contexts.groupBy("value", "word", "slot").agg(F.count("*").alias("together")), "near-words")
     if beside.isEmpty():
-        return beside.select("word", "slot", F.lit(0.0).alias("share"), F.lit(0.0).alias("bits"))
-    value_counts = contexts.groupBy("value", "around").agg(F.max(F.lit(1)).alias("n")).groupBy("value").agg(F.sum("n").alias("value_n"))
-    joined = beside.join(_document_counts(documents, beside), "word").join(value_counts, "value")
-    share = F.col("together") / F.greatest("documents", "together")
-    bits = F.log2(share * F.lit(float(max(documents.count(), 1))) / F.col("value_n"))
+        return beside.select("word", "slot", F.lit(0.0).alias("share"))
+    # Written first, so that the joins below can split a word or value with many rows.
+    word_counts = staged(_document_counts(documents, beside), "word-documents")
+    values = scanned.select(F.explode(F.array_distinct("base.value")).alias("value"))
+    value_counts = staged(values.groupBy("value").agg(F.count("*").alias("holders")), "value-documents")
+    whole = F.greatest("documents", "together") + SMOOTHING
+    possible = beside.join(word_counts, "word").where((F.col("together") + SMOOTHING) / whole >= LEAST_SHARE)
+    usual = F.col("holders") / F.lit(float(max(documents.count(), 1)))
+    share = (F.col("together") + SMOOTHING * usual) / whole
+    told, known = F.log2(share / usual), -F.log2(usual)
     return (
-        joined.select("word", "slot", share.alias("share"), bits.alias("bits"))
-        .where((F.col("share") >= LEAST_SHARE) & (F.col("bits") >= LEAST_BITS))
+        possible.join(value_counts, "value")
+        .where((share >= LEAST_SHARE) & (told > 0) & (told >= LEAST_PART * known))
         .groupBy("word", "slot")
-        .agg(F.max("share").alias("share"), F.max("bits").alias("bits"))
+        .agg(F.max(share).alias("share"))
     )
 
 
@@ -225,8 +221,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     once) and text.
     """
     scanned = staged(_scan(documents), "personal-data")
-    contexts = scanned.select(F.explode("contexts").alias("c")).select("c.*")
-    words = staged(disclosing_words(documents, contexts), "disclosing-words")
+    words = staged(disclosing_words(documents, scanned), "disclosing-words")
     if words.isEmpty():
         return scanned.select("doc_id", "base", F.col("base").alias("spans"))
     both = scanned.join(_occurrences(documents, words), "doc_id", "left")

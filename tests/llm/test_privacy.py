@@ -57,5 +57,18 @@ def test_disclosing_names_are_found_everywhere(spark):
     assert "[email]" in clean[len(texts) - 2] and clean[0] is None
 
 
+def test_signatures_and_rare_names_disclose(spark):
+    """Made-up people: one signs every text alike, one occurs in a single text."""
+    dice = random.Random(7)
+    draw = lambda n: " ".join(f"w{dice.randrange(40)}" for _ in range(n))
+    texts = [draw(40) for _ in range(400)]
+    texts += [f"{draw(30)} w1 w2 w3 w4 Quillfeather quill@example.org" for _ in range(60)]
+    texts += [f"{draw(30)} w5 w6 w7 w8 Ostrovanka os@example.org w9 w10 w11 w12 w13 {draw(9)}"]
+    rows = privacy.find_personal_data(documents(spark, texts)).collect()
+    found = {(r.doc_id // 10, s.value, s.kind) for r in rows for s in r.spans if s.order == 4}
+    signed = {(i, "quillfeather", "removed") for i in range(400, 460)}
+    assert found == signed | {(460, "ostrovanka", "general")}
+
+
 def test_empty_table(spark):
     assert privacy.find_personal_data(documents(spark, [])).count() == 0
