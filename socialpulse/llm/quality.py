@@ -24,8 +24,10 @@ RATIOS = ("symbol_ratio", "dup_line_ratio", "repeat_ratio", "word_length")
 FENCE = 3.0
 LEAST_MARGIN = {"symbol_ratio": 0.1, "dup_line_ratio": 0.3, "repeat_ratio": 0.2, "word_length": 1.5}
 
-#: Languages within a source with fewer documents use the whole language's sketch.
-MIN_GROUP = 200
+#: What is usual in the whole language counts as much as so many documents of a
+#: language and source: it guides where there is hardly anything to learn from,
+#: and fades as documents are added.
+LANGUAGE_WEIGHT = 1.0
 
 
 def text_measures(documents: DataFrame) -> DataFrame:
@@ -109,12 +111,12 @@ def with_ratios(measures: DataFrame) -> DataFrame:
     )
 
 
-def learned_limits(measures: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
+def learned_limits(measures: DataFrame) -> DataFrame:
     """Upper limits of each ratio per language and source.
 
     Sketches are built per language and source (partly before the shuffle, so a
     source with most of the documents costs no more), and merged to sketches of
-    whole languages, which serve small groups.
+    whole languages. A limit is the mean of both, weighted by documents.
     """
     usable = measures.where(~F.col("base_failed"))
     sketches = usable.groupBy("lang", "source").agg(
@@ -123,11 +125,14 @@ def learned_limits(measures: DataFrame, min_group: int = MIN_GROUP) -> DataFrame
     whole = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(r).alias(f"lang_{r}") for r in RATIOS])
     both = sketches.alias("s").join(whole.alias("w"), F.col("s.lang").eqNullSafe(F.col("w.lang")))
 
-    def limit(ratio: str) -> Column:
-        sketch = F.when(F.col("n") >= min_group, F.col(ratio)).otherwise(F.col(f"lang_{ratio}"))
-        middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
+    def fence(sketch: str, ratio: str) -> Column:
+        middle, high = (F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q)) for q in (0.5, 0.75))
         return high + F.greatest(FENCE * (high - middle), F.lit(LEAST_MARGIN[ratio]))
 
+    def limit(ratio: str) -> Column:
+        own, language = fence(ratio, ratio), fence(f"lang_{ratio}", ratio)
+        return (F.col("n") * own + LANGUAGE_WEIGHT * language) / (F.col("n") + LANGUAGE_WEIGHT)
+
     return both.select(
         F.col("s.lang").alias("limit_lang"),
         F.col("s.source").alias("limit_source"),
@@ -135,7 +140,7 @@ def learned_limits(measures: DataFrame, min_group: int = MIN_GROUP) -> DataFrame
     )
 
 
-def judge_quality(documents: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
+def judge_quality(documents: DataFrame) -> DataFrame:
     """One row per document: its counts, ratios, limits and verdict.
 
     Reads doc_id, text, lang and source; other columns are ignored. Documents
@@ -143,7 +148,7 @@ def judge_quality(documents: DataFrame, min_group: int = MIN_GROUP) -> DataFrame
     any corpus (base_failed). Null languages and sources are groups of their own.
     """
     measures = staged(with_ratios(text_measures(documents)), "quality-measures")
-    limits = learned_limits(measures, min_group)
+    limits = learned_limits(measures)
     judged = measures.join(
         limits,
         F.col("lang").eqNullSafe(F.col("limit_lang"))

@@ -44,5 +44,18 @@ def test_limits_follow_the_source(spark):
     assert dropped == [5000]
 
 
+def test_small_sources_are_judged_by_their_own_texts(spark):
+    """Sources of any size keep what is usual there; a lone odd text does not set its own rule."""
+    text = lambda i, every: " ".join("|||" if k % every == 0 else f"word{i}x{k}" for k in range(80))
+    rows = [(i, text(i, 1000), "en", "prose") for i in range(1500)]
+    sizes = {"few": 5, "some": 40, "many": 199}
+    for name, n in sizes.items():
+        rows += [(len(rows) + i, text(i, 2), "en", name) for i in range(n)]
+    rows += [(len(rows), "||||||| " * 3 + text(1, 2).replace("word", "|||||||"), "en", "lone")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    dropped = [r.doc_id for r in quality.judge_quality(frame).where("not kept").collect()]
+    assert dropped == [len(rows) - 1]
+
+
 def test_empty_table(spark):
     assert quality.judge_quality(documents(spark, [])).count() == 0
