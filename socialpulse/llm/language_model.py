@@ -1,8 +1,10 @@
 """A log-bilinear language model of a corpus, and the probability of each text.
 
 The model predicts the class of a word from the classes of the two words before
-it: frequent words are classes of their own, the others share classes by length
-and ending, within which exact corpus counts give their shares. Weights are
+it: the most frequent words are classes of their own, the others share classes by
+length and ending. Within a class, a tree over its words predicts the word from
+the two words before it. It holds every word above a fixed count, so it grows with
+the corpus; exact counts give the shares of rarer words. Weights of the classes are
 trained in numpy by noise-contrastive estimation over all training texts: every
 task starts from the same weights, and the results are averaged by tokens.
 Scores are normalised with one matrix product per block of distinct contexts.
@@ -19,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from socialpulse.llm import word_tree
 from socialpulse.llm.staging import staged
 from socialpulse.llm.textarrays import BLANK, LOWER, PUNCTUATION, slices, split_words, text_bytes
 
@@ -26,8 +29,9 @@ from socialpulse.llm.textarrays import BLANK, LOWER, PUNCTUATION, slices, split_
 OWN_WORDS = 500
 LENGTHS = 8
 END = 0
-#: Words whose counts every task holds; the rest are looked up with a join.
-FREQUENT = 200_000
+#: Words seen so often are modelled, and every task holds them; the counts of the
+#: rest are looked up with a join.
+LEAST_COUNT = 10
 
 DIMENSIONS = 16
 NOISE = 32
@@ -92,14 +96,9 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.first("kind").alias("kind"), F.sum("n").alias("n"))
 
 
-def frequent_words(counts: DataFrame, documents: int, most: int = FREQUENT) -> Words:
-    """The most frequent words (at most so many), and totals of the shared classes."""
-    # A few hundred steps of frequency tell from where on the words are few enough.
-    step = F.floor(8 * F.log2("n")).cast("int")
-    sizes = sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True)
-    enough = np.cumsum([r["count"] for r in sizes]) <= most
-    least = min((r["step"] for r, fits in zip(sizes, enough) if fits), default=1 << 30)
-    top = counts.where(step >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
+def frequent_words(counts: DataFrame, documents: int, least: int = LEAST_COUNT) -> Words:
+    """The words seen at least so often, and totals of the shared classes."""
+    top = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
     totals = np.zeros((2, 2 * LENGTHS))
     for row in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
         totals[:, row["kind"]] = row["n"], row["v"]
@@ -121,6 +120,24 @@ def classes(words: pa.Array, known: Words) -> tuple[np.ndarray, np.ndarray]:
     return kinds[codes].astype(np.int64), place[codes].astype(np.int64)
 
 
+def word_numbers(kinds: np.ndarray, place: np.ndarray, known: Words) -> np.ndarray:
+    """Numbers of words: the end, frequent words, then the rest of each shared class."""
+    return np.where(place >= 0, place + 1, len(known.names) + kinds - known.own)
+
+
+def rest_totals(known: Words) -> np.ndarray:
+    """Smoothed tokens of the words in each shared class that are not frequent."""
+    kinds = shared_class(known.names[known.own :])
+    tokens_left = known.class_tokens - np.bincount(kinds, known.counts[known.own :], 2 * LENGTHS)
+    return tokens_left + known.class_words - np.bincount(kinds, minlength=2 * LENGTHS) + 1
+
+
+def new_tree(known: Words) -> word_tree.Tree:
+    alone = np.full(1 + known.own, -1)
+    kinds = np.concatenate([alone, shared_class(known.names[known.own :]), np.arange(2 * LENGTHS)])
+    return word_tree.new_tree(kinds, np.concatenate([[1], known.counts + 1, rest_totals(known)]))
+
+
 def class_shares(known: Words) -> np.ndarray:
     """Share of each class among all training tokens, never nothing."""
     counts = np.concatenate([[known.ends], known.counts[: known.own], known.class_tokens]) + 1.0
@@ -191,37 +208,44 @@ def train(model: Model, squares: list[np.ndarray], lines: tuple, shares: np.ndar
             weight += RATE * step / np.sqrt(square + 1.0)
 
 
-def fit(documents: DataFrame, known: Words) -> Model:
+def fit(documents: DataFrame, known: Words) -> tuple[Model, word_tree.Tree]:
     """Train on all texts; every task refines the same start on its own texts."""
-    start = new_model(known)
-    sent = documents.sparkSession.sparkContext.broadcast((known._replace(names=known.names.to_pylist()), start))
+    start, tree = new_model(known), new_tree(known)
+    sent = documents.sparkSession.sparkContext.broadcast((known._replace(names=known.names.to_pylist()), start, tree))
     shapes = [w.shape for w in start]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plain, begun = sent.value
+        plain, begun, planted = sent.value
         own = plain._replace(names=pa.array(plain.names, pa.large_binary()))
         model, seen = Model(*(w.copy() for w in begun)), 0
         squares = [np.zeros_like(w) for w in model]
+        grown = planted._replace(weights=planted.weights.copy())
+        grown_squares, uses = np.zeros_like(grown.weights), np.zeros(len(grown.weights), np.int64)
         shares = class_shares(own)
         for batch in slices(batches, "text", BATCH_BYTES):
             words, bounds = tokens(batch.column("text"))
-            lines = sequences(classes(words, own)[0], bounds)
+            kinds, place = classes(words, own)
+            lines = sequences(kinds, bounds)
             train(model, squares, lines, shares, seen)
+            word_tree.train(grown, grown_squares, uses, sequences(word_numbers(kinds, place, own), bounds))
             seen += len(lines[0])
         if seen:
             weights = np.concatenate([w.ravel() for w in model]).astype(np.float64) * seen
-            yield _packed(weights, seen)
+            whole = _packed(weights, seen)
+            yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), *whole.columns], ["block", *whole.schema.names])
+            yield from word_tree.changes(planted, grown, uses)
 
-    parts = documents.select("text").mapInArrow(learn, "weights binary, n bigint")
-    parts = staged(parts, "trained")
+    trained = staged(documents.select("text").mapInArrow(learn, word_tree.TRAINED), "trained")
+    tree = word_tree.averaged(tree, trained.where("block >= 0"))
+    parts = trained.where("block < 0").select("weights", "n")
     while (count := parts.count()) > FAN_IN:
         parts = staged(parts.repartition(-(-count // FAN_IN)).mapInArrow(_added, parts.schema), "trained")
     rows = parts.collect()  # at most FAN_IN rows of a fixed size
     if not rows:
-        return start
+        return start, tree
     total = sum(np.frombuffer(r["weights"]) for r in rows) / sum(r["n"] for r in rows)
     cuts = np.cumsum([int(np.prod(s)) for s in shapes])[:-1]
-    return Model(*(p.reshape(s).astype(np.float32) for p, s in zip(np.split(total, cuts), shapes)))
+    return Model(*(p.reshape(s).astype(np.float32) for p, s in zip(np.split(total, cuts), shapes))), tree
 
 
 def _packed(weights: np.ndarray, n: int) -> pa.RecordBatch:
@@ -257,14 +281,14 @@ def log_probabilities(model: Model, lines: tuple, block: int = 4096) -> np.ndarr
     return found
 
 
-def _score(documents: DataFrame, known: Words, model: Model) -> DataFrame:
+def _score(documents: DataFrame, known: Words, model: Model, tree: word_tree.Tree) -> DataFrame:
     """Per document, sums over tokens with known counts, and its rare words."""
-    sent = documents.sparkSession.sparkContext.broadcast((known._replace(names=known.names.to_pylist()), model))
+    sent = documents.sparkSession.sparkContext.broadcast((known._replace(names=known.names.to_pylist()), model, tree))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plain, model = sent.value
+        plain, model, tree = sent.value
         own = plain._replace(names=pa.array(plain.names, pa.large_binary()))
-        within = np.log10(own.class_tokens + own.class_words + 1)
+        within = np.log10(rest_totals(own))
         counts_log = np.append(np.log10(own.counts + 1.0), 0.0)  # the last serves place -1
         for batch in slices(batches, "text", BATCH_BYTES):
             words, bounds = tokens(batch.column("text"))
@@ -272,10 +296,10 @@ def _score(documents: DataFrame, known: Words, model: Model) -> DataFrame:
             n = batch.num_rows
             text = np.repeat(np.arange(n), np.diff(bounds))
             lines = sequences(kinds, bounds)
-            logs = log_probabilities(model, lines) / np.log(10)
+            numbers = sequences(word_numbers(kinds, place, own), bounds)
+            logs = (log_probabilities(model, lines) + word_tree.log_shares(tree, numbers)) / np.log(10)
             line_text = np.repeat(np.arange(n), np.diff(bounds) + 1)
-            shared = kinds > own.own
-            inside = np.where(shared, counts_log[place] - within[np.maximum(kinds - own.own - 1, 0)], 0.0)
+            inside = np.where(place < 0, -within[np.maximum(kinds - own.own - 1, 0)], 0.0)
             score = np.bincount(line_text, logs, n) + np.bincount(text, inside, n)
             base = np.bincount(text, counts_log[place], n) + np.log10(own.ends + 1.0)
             rare = np.flatnonzero(place < 0)
@@ -299,7 +323,7 @@ def _score(documents: DataFrame, known: Words, model: Model) -> DataFrame:
     )
 
 
-def score_texts(documents: DataFrame, training: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+def score_texts(documents: DataFrame, training: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score, score.
 
     Tokens are the words of a text in lower case (A to Z), then its end; null
@@ -309,10 +333,10 @@ def score_texts(documents: DataFrame, training: DataFrame, frequent: int = FREQU
     """
     counts = staged(word_counts(training), "word-counts")
     ends = training.count()
-    known = frequent_words(counts, ends, frequent)
+    known = frequent_words(counts, ends, least)
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     train_tokens, distinct = size[0] + ends, size[1] + (ends > 0)
-    scored = staged(_score(documents, known, fit(training, known)), "scored")
+    scored = staged(_score(documents, known, *fit(training, known)), "scored")
     rest = counts.select("word", F.log10(F.col("n") + 1).alias("log"))
     looked_up = (
         scored.select("doc_id", F.explode("rare").alias("word"))

@@ -1,0 +1,144 @@
+"""Which word of a class comes next, predicted from the two words before it.
+
+The words of each class are the leaves of a binary tree. Every inner node decides
+between its halves by a logistic regression on the context, so probabilities add
+up to one by construction and cost one step per level, not one per word. Before
+training, the nodes reproduce the shares that the words' counts give.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+DIMENSIONS = 16
+BATCH = 4096
+RATE = 0.2
+#: How much the word before the previous one counts.
+FAR = 0.5
+#: Weight rows that travel together on the way to the average.
+BLOCK = 128
+TRAINED = "block int, weights binary, n bigint"
+
+
+class Tree(NamedTuple):
+    base: np.ndarray  # per word, where the nodes of its tree begin
+    leaf: np.ndarray  # per word, its leaf; 1 for words without a tree
+    weights: np.ndarray  # (nodes + words, dimensions + 1): deciding, then context vectors
+
+
+def new_tree(kinds: np.ndarray, masses: np.ndarray) -> Tree:
+    """Trees over the words of each kind, by their masses; kind -1 has none."""
+    base, leaf, nodes = np.zeros(len(kinds), np.int64), np.ones(len(kinds), np.int64), 0
+    for kind in range(kinds.max(initial=-1) + 1):
+        members = np.flatnonzero(kinds == kind)
+        width = 1 << max(len(members) - 1, 0).bit_length()
+        base[members], leaf[members] = nodes, width + np.arange(len(members))
+        nodes += width
+    halves = np.zeros((2, nodes))
+    for rows, node, side in _levels(base, leaf):
+        np.add.at(halves, (side, node), masses[rows])
+    weights = np.zeros((nodes + len(kinds), DIMENSIONS + 1), np.float32)
+    weights[:nodes, -1] = np.clip(np.log(halves[1] + 1e-30) - np.log(halves[0] + 1e-30), -30, 30)
+    weights[nodes:, :-1] = np.random.default_rng(2).normal(0, 0.3, (len(kinds), DIMENSIONS))
+    return Tree(base, leaf, weights)
+
+
+def _levels(base: np.ndarray, leaf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(place, node, half taken) of all paths, from the leaves up."""
+    rows = np.flatnonzero(leaf > 1)
+    while len(rows):
+        at = leaf[rows]
+        yield rows, base[rows] + (at >> 1), at & 1
+        leaf = leaf >> 1
+        rows = rows[leaf[rows] > 1]
+
+
+def _context(tree: Tree, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Context vectors; their last value serves the nodes' own leaning."""
+    nodes = len(tree.weights) - len(tree.leaf)
+    found = tree.weights[nodes + first] + np.float32(FAR) * tree.weights[nodes + second]
+    found[:, -1] = 1
+    return found
+
+
+def log_shares(tree: Tree, lines: tuple) -> np.ndarray:
+    """Natural log-probability of each word within its class, in its context."""
+    found = np.zeros(len(lines[0]))
+    for at in range(0, len(found), BATCH):
+        word, first, second = (x[at : at + BATCH] for x in lines)
+        context = _context(tree, first, second)
+        for rows, node, side in _levels(tree.base[word], tree.leaf[word]):
+            lean = np.einsum("ij,ij->i", context[rows], tree.weights[node])
+            found[at + rows] -= np.logaddexp(0, np.where(side == 1, -lean, lean))
+    return found
+
+
+def train(tree: Tree, squares: np.ndarray, seen: np.ndarray, lines: tuple) -> None:
+    """One pass over the given words, in place; seen counts the uses of each row."""
+    nodes = len(tree.weights) - len(tree.leaf)
+    inner = tree.leaf[lines[0]] > 1
+    lines = [x[inner] for x in lines]
+    for at in range(0, len(lines[0]), BATCH):
+        word, first, second = (x[at : at + BATCH] for x in lines)
+        context = _context(tree, first, second)
+        back = np.zeros_like(context)
+        used, steps = [], []
+        for rows, node, side in _levels(tree.base[word], tree.leaf[word]):
+            weights, own = tree.weights[node], context[rows]
+            lean = np.clip(np.einsum("ij,ij->i", own, weights), -30, 30)
+            miss = (side - 1 / (1 + np.exp(-lean))).astype(np.float32)[:, None]
+            back[rows] += miss * weights
+            used.append(node)
+            steps.append(miss * own)
+        back[:, -1] = 0
+        used += [nodes + first, nodes + second]
+        steps += [back, np.float32(FAR) * back]
+        rows, place, times = np.unique(np.concatenate(used), return_inverse=True, return_counts=True)
+        width = DIMENSIONS + 1
+        flat = (place[:, None] * width + np.arange(width)).ravel()
+        step = np.bincount(flat, np.concatenate(steps).ravel(), len(rows) * width).reshape(-1, width)
+        squares[rows] += step * step
+        tree.weights[rows] += RATE * step / np.sqrt(squares[rows] + 0.1)
+        seen[rows] += times
+
+
+def changes(start: Tree, tree: Tree, seen: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """What one task learned, in blocks: changes times uses, and the uses."""
+    for at in range(0, len(seen), BLOCK * BLOCK):
+        blocks, packed = [], []
+        for low in range(at, min(at + BLOCK * BLOCK, len(seen)), BLOCK):
+            part = slice(low, low + BLOCK)
+            if seen[part].any():
+                uses = seen[part, None].astype(np.float32)
+                blocks.append(low // BLOCK)
+                packed.append(np.hstack([uses * (tree.weights[part] - start.weights[part]), uses]).tobytes())
+        yield _rows(blocks, packed)
+
+
+def _rows(blocks: list[int], packed: list[bytes]) -> pa.RecordBatch:
+    zeros = pa.array([0] * len(blocks), pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array(packed, pa.binary()), zeros], ["block", "weights", "n"])
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, weights in zip(batch.column("block").to_pylist(), batch.column("weights")):
+            part = np.frombuffer(weights.as_buffer(), np.float32)
+            total[block] = total[block] + part if block in total else part.copy()
+    yield _rows(list(total), [x.tobytes() for x in total.values()])
+
+
+def averaged(start: Tree, parts: DataFrame) -> Tree:
+    """The start with every row changed by the mean of all tasks, by their uses."""
+    weights = start.weights.copy()
+    for row in parts.repartition("block").mapInArrow(_added, TRAINED).toLocalIterator():
+        part = np.frombuffer(row["weights"], np.float32).reshape(-1, DIMENSIONS + 2)
+        low = row["block"] * BLOCK
+        weights[low : low + len(part)] += part[:, :-1] / np.maximum(part[:, -1:], 1)
+    return start._replace(weights=weights)

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from socialpulse.llm import language_model
+from socialpulse.llm import language_model, word_tree
 from tests.llm.helpers import ODD_TEXTS, documents
 
 
@@ -48,6 +48,29 @@ def test_held_out_texts_are_likelier_than_by_counts(spark):
     assert gain > 0.5  # decades a token; knowing the grammar gives about 1.4
 
 
+def test_context_tells_words_of_one_class_apart(spark):
+    """Pairs of equally long, equally frequent words, far more than have a class of their own."""
+    dice = random.Random(3)
+    pair = lambda i, k: f"left{i:04} right{k:04}"
+    texts = [" ".join(pair(i, i) for i in dice.choices(range(1000), k=100)) for _ in range(1500)]
+    asked = [pair(i, i) for i in range(600, 700)] + [pair(i, i + 1) for i in range(600, 700)]
+    train = documents(spark, texts).coalesce(3)
+    rows = {r.doc_id // 10: r.score for r in language_model.score_texts(documents(spark, asked), train).collect()}
+    assert np.mean([rows[i] - rows[i + 100] for i in range(100)]) > 0.3
+
+
+def test_words_of_a_class_add_up_to_one():
+    kinds = np.array([-1, 0, 0, 0, 1, 0, 0])
+    tree = word_tree.new_tree(kinds, np.array([1, 5, 4, 3, 9, 2, 2.0]))
+    words = np.flatnonzero(kinds == 0)
+    line = (words, np.full(5, 4), np.full(5, 2))
+    assert np.exp(word_tree.log_shares(tree, line)) == pytest.approx(np.array([5, 4, 3, 2, 2]) / 16, rel=1e-5)
+    for _ in range(20):
+        word_tree.train(tree, np.zeros_like(tree.weights), np.zeros(len(tree.weights), int), tuple(x[:1] for x in line))
+    shares = np.exp(word_tree.log_shares(tree, line))
+    assert shares[0] > 0.5 and shares.sum() == pytest.approx(1, rel=1e-5)
+
+
 def test_probabilities_add_up_to_one():
     known = language_model.Words(language_model.pa.array([b"a", b"b"], language_model.pa.large_binary()), np.array([5, 3]), 2, np.ones(16), np.ones(16))
     model = language_model.new_model(known)
