@@ -17,10 +17,12 @@ from socialpulse.llm import (
     quality,
     repeated_passages,
     secret_scan,
+    token_alignment,
+    token_records,
     web_archive,
 )
 from socialpulse.llm.spans import spans_text
-from socialpulse.llm.staging import new_folder
+from socialpulse.llm.staging import new_folder, staged
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -139,3 +141,27 @@ def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def token_record_files(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode all documents into record files, and describe what is read back."""
+    records, index = new_folder(spark, "records"), new_folder(spark, "record-index")
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_records.write_records(_table(spark, tables_dir, "documents"), vocabulary, records, index, end_id=2)
+    read = token_records.read_records(spark, records, index)
+    described = read.select("doc_id", "part", "before", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    placed = token_records.with_starts(described, spark.read.parquet(index))
+    return placed.select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def token_alignments(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers' ids correspond in every document."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    aligned = token_alignment.align_texts(_table(spark, tables_dir, "documents"), *files)
+    digest = F.when(F.col("n_groups") > 0, _sha256(F.col("groups"))).otherwise("")
+    aligned = staged(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    counts = staged(token_alignment.pair_counts(aligned, token_alignment.same_bytes(*files)), "pair-counts")
+    return token_alignment.link_counts(aligned, counts).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
