@@ -17,13 +17,13 @@ _BYTES = np.arange(4)[:, None]
 
 @lru_cache(maxsize=None)
 def _past_zeros(level: int) -> np.ndarray:
-    """Tables (4 x 256) that move a register past 4 * 2**level zero bytes."""
+    """Tables (4 x 256) that move a register past 2 * 2**level zero bytes."""
     if level == 0:
         table = np.arange(256, dtype=np.uint32)
         for _ in range(8):
             table = np.where(table & 1, (table >> 1) ^ np.uint32(POLYNOMIAL), table >> 1)
         moved = np.arange(256, dtype=np.uint32) << (8 * _BYTES).astype(np.uint32)
-        for _ in range(4):
+        for _ in range(2):
             moved = table[moved & 255] ^ (moved >> 8)
         return moved.astype(np.uint32)
     half = _past_zeros(level - 1)
@@ -39,13 +39,18 @@ def _move(tables: np.ndarray, registers: np.ndarray) -> np.ndarray:
     )
 
 
-def crc32c(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The checksum of each string, given all strings end to end as 32-bit
-    little-endian words, and how many words (1 or more) each has."""
+def crc32c(units: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The checksum of each string, given all strings end to end as little-endian
+    units of 16 or 32 bits, and how many units (1 or more) each has."""
     counts = counts.astype(np.int64)
-    folded = words.astype(np.uint32)
-    folded[np.cumsum(counts) - counts] ^= 0xFFFFFFFF
-    level = 0
+    size = units.dtype.itemsize
+    level = size // 4
+    single = (counts == 1) & (size == 2)  # too short for all 32 bits that a register starts with
+    folded = units.astype(np.uint32)
+    starts = np.cumsum(counts) - counts
+    for i in range(4 // size):
+        folded[(starts + i)[counts > i]] ^= np.uint32(0xFFFFFFFF >> (32 - 8 * size))
+    first = level
     while len(counts) and counts.max() > 1:
         odd = counts & 1  # a leading zero changes nothing
         if odd.any():
@@ -55,7 +60,7 @@ def crc32c(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
         folded = _move(_past_zeros(level), folded[::2]) ^ folded[1::2]
         counts = (counts + odd) >> 1
         level += 1
-    return _move(_past_zeros(0), folded) ^ np.uint32(0xFFFFFFFF)
+    return _move(_past_zeros(first), folded) ^ np.where(single, 0xFFFF0000, 0xFFFFFFFF).astype(np.uint32)
 
 
 def masked(checksums: np.ndarray) -> np.ndarray:

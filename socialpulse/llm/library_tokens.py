@@ -16,7 +16,7 @@ import pyarrow as pa
 #: Characters that the library is given at a time.
 RUN_CHARS = 1 << 11
 #: Pieces that a worker remembers, and the longest of them in bytes.
-KEPT, KEPT_BYTES = 300_000, 48
+KEPT, KEPT_BYTES = 150_000, 48
 
 
 def load_tokenizer(content: bytes, plain_specials: bool):

@@ -25,7 +25,7 @@ from socialpulse.llm.library_tokens import PieceMemory, encode_joined, load_toke
 from socialpulse.llm.staging import staged
 from socialpulse.llm.textarrays import slices, text_bytes
 
-BATCH_BYTES = 1 << 22
+BATCH_BYTES = 1 << 20
 #: Pairs whose counts every task holds (12 bytes each): the most frequent ones.
 HELD_PAIRS = 1 << 21
 #: Token texts in a byte-level vocabulary stand for bytes: printable ones for

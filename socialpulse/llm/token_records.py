@@ -1,6 +1,7 @@
 """Token ids in record files for training, with an index for reads in any order.
 
-A record holds one text's ids as unsigned 32-bit integers, framed as
+A record holds one text's ids as unsigned integers, of 16 bits where the whole
+vocabulary fits and else of 32, framed as
     length (8 bytes) | its masked CRC-32C | ids | their masked CRC-32C
 all little-endian, the frame that TFRecord readers know. Records lie in the order
 of doc_id, over as many files as there are tasks. The index is a Parquet table
@@ -29,14 +30,14 @@ from socialpulse.llm.textarrays import BLANK, LOWER, PUNCTUATION, slices, split_
 BATCH_BYTES = 1 << 22
 #: Bytes that one read of a file asks for, unless a record is longer.
 READ_BYTES = 1 << 23
-HEAD, TAIL = 12, 4
+FRAME = 16
 
 #: ASCII letters and digits, and marks that always end a word. An apostrophe may
 #: begin an ending such as 's, so it stays with its neighbours.
 _ALPHANUMERIC = ~PUNCTUATION & (np.arange(256) < 0x80)
 _MARK = PUNCTUATION & ~BLANK & (np.arange(256) != 0x27)
 
-INDEX = "part int, file string, offset bigint, n_tokens bigint, before bigint"
+INDEX = "part int, file string, id_bytes int, offset bigint, n_tokens bigint, before bigint"
 
 
 class _Encoder:
@@ -66,7 +67,10 @@ class _Encoder:
         pick, per_word = spread(codes, sizes)
         ids = np.concatenate(found)[pick] if found else np.zeros(0, np.int32)
         ends = np.append(0, np.cumsum(per_word))[first_word[1:]]
-        return np.insert(ids, ends, end_id).astype("<u4"), np.diff(ends, prepend=0) + 1
+        return np.insert(ids, ends, end_id).astype(self.kind(end_id)), np.diff(ends, prepend=0) + 1
+
+    def kind(self, end_id: int) -> str:
+        return "<u2" if max(self.tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4"
 
 
 @lru_cache(maxsize=1)
@@ -75,32 +79,40 @@ def _encoder(content: bytes) -> _Encoder:
     return _Encoder(content)
 
 
+def _places(counts: np.ndarray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where heads, ids and last checksums lie in records end to end, in units of an id."""
+    per = 4 // kind.itemsize
+    sizes = counts + 4 * per
+    starts = np.cumsum(sizes) - sizes
+    heads = starts[:, None] + np.arange(3 * per)
+    ids = np.arange(int(counts.sum())) + np.repeat(4 * per * np.arange(len(counts)) + 3 * per, counts)
+    return heads, ids, (starts + counts)[:, None] + np.arange(3 * per, 4 * per)
+
+
+def _frames(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Head (length and its checksum) and last checksum of each record."""
+    sizes = counts * ids.dtype.itemsize
+    lengths = np.stack([sizes & 0xFFFFFFFF, sizes >> 32], axis=1).astype("<u4")
+    checks = masked(crc32c(lengths.ravel(), np.full(len(counts), 2)))
+    return np.column_stack([lengths, checks]).astype("<u4"), masked(crc32c(ids, counts)).astype("<u4")[:, None]
+
+
 def frame(ids: np.ndarray, counts: np.ndarray) -> bytes:
-    """Records of 32-bit ids end to end; counts says how many each record has."""
-    starts = np.cumsum(counts + 4) - (counts + 4)
-    out = np.zeros(int((counts + 4).sum()), "<u4")
-    out[starts] = counts * 4 & 0xFFFFFFFF
-    out[starts + 1] = counts * 4 >> 32
-    lengths = np.stack([out[starts], out[starts + 1]], axis=1).ravel()
-    out[starts + 2] = masked(crc32c(lengths, np.full(len(counts), 2)))
-    out[np.arange(len(ids)) + np.repeat(4 * np.arange(len(counts)) + 3, counts)] = ids
-    out[starts + 3 + counts] = masked(crc32c(ids, counts))
+    """Records of ids end to end; counts says how many each record has."""
+    heads, tails = _frames(ids, counts)
+    at_heads, at_ids, at_tails = _places(counts, ids.dtype)
+    out = np.zeros(at_heads.size + at_ids.size + at_tails.size, ids.dtype)
+    out[at_heads], out[at_ids], out[at_tails] = heads.view(ids.dtype), ids, tails.view(ids.dtype)
     return out.tobytes()
 
 
-def unframe(data: bytes, counts: np.ndarray) -> np.ndarray:
+def unframe(data: bytes, counts: np.ndarray, id_bytes: int) -> np.ndarray:
     """The ids of records end to end; raises if any length or checksum is wrong."""
-    words = np.frombuffer(data, "<u4")
-    starts = np.cumsum(counts + 4) - (counts + 4)
-    lengths = words[starts] + (words[starts + 1].astype(np.int64) << 32)
-    ids = words[np.arange(int(counts.sum())) + np.repeat(4 * np.arange(len(counts)) + 3, counts)]
-    heads = np.stack([words[starts], words[starts + 1]], axis=1).ravel()
-    whole = (
-        (lengths == counts * 4).all()
-        and (words[starts + 2] == masked(crc32c(heads, np.full(len(counts), 2)))).all()
-        and (words[starts + 3 + counts] == masked(crc32c(ids, counts))).all()
-    )
-    if not whole:
+    units = np.frombuffer(data, f"<u{id_bytes}")
+    at_heads, at_ids, at_tails = _places(counts, units.dtype)
+    ids = units[at_ids]
+    heads, tails = _frames(ids, counts)
+    if not ((units[at_heads] == heads.view(units.dtype)).all() and (units[at_tails] == tails.view(units.dtype)).all()):
         raise ValueError("a record is damaged")
     return ids
 
@@ -135,17 +147,18 @@ def write_records(documents: DataFrame, tokenizer_file: str, folder: str, index:
                     file = target.open_output_stream(f"{inner}/{name}")
                 ids, counts = encoder.encode(batch.column("text"), end_id)
                 file.write(frame(ids, counts))
-                sizes = 4 * counts + HEAD + TAIL
+                sizes = ids.itemsize * counts + FRAME
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id"),
                         pa.array(np.full(len(counts), part, np.int32)),
                         pa.array([name] * len(counts), pa.string()),
+                        pa.array(np.full(len(counts), ids.itemsize, np.int32)),
                         pa.array(offset + np.cumsum(sizes) - sizes),
                         pa.array(counts),
                         pa.array(before + np.cumsum(counts) - counts),
                     ],
-                    ["doc_id", "part", "file", "offset", "n_tokens", "before"],
+                    ["doc_id", "part", "file", "id_bytes", "offset", "n_tokens", "before"],
                 )
                 offset += int(sizes.sum())
                 before += len(ids)
@@ -163,7 +176,7 @@ def read_records(spark: SparkSession, folder: str, index: str | DataFrame) -> Da
     """Read the records that an index names, or some rows of it in any order.
 
     Gives doc_id, part and before (the file's number, and the ids before the record in
-    it), n_tokens, and ids as little-endian bytes. Neighbouring records are read at
+    it), n_tokens, and ids as 32-bit little-endian integers. Neighbouring records are read at
     once, and every checksum is compared.
     """
     rows = spark.read.parquet(index) if isinstance(index, str) else index
@@ -178,7 +191,8 @@ def read_records(spark: SparkSession, folder: str, index: str | DataFrame) -> Da
             offsets = batch.column("offset").to_numpy()
             names = batch.column("file").dictionary_encode()
             files = names.indices.to_numpy()
-            sizes = 4 * counts + HEAD + TAIL
+            widths = batch.column("id_bytes").to_numpy()
+            sizes = widths * counts + FRAME
             apart = (files[1:] != files[:-1]) | (offsets[1:] != offsets[:-1] + sizes[:-1])
             full = np.diff(np.cumsum(sizes) // READ_BYTES) > 0
             cuts = [0, *(np.flatnonzero(apart | full) + 1).tolist(), len(counts)]
@@ -188,7 +202,8 @@ def read_records(spark: SparkSession, folder: str, index: str | DataFrame) -> Da
                 name = names.dictionary[int(files[a])].as_py()
                 if name != opened:
                     file, opened = store.open_input_file(f"{inner}/{name}"), name
-                ids = unframe(file.read_at(int(sizes[a:b].sum()), int(offsets[a])), counts[a:b])
+                data = file.read_at(int(sizes[a:b].sum()), int(offsets[a]))
+                ids = unframe(data, counts[a:b], int(widths[a])).astype("<u4")
                 bounds = pa.py_buffer((4 * np.append(0, np.cumsum(counts[a:b]))).astype(np.int64))
                 values = pa.LargeBinaryArray.from_buffers(
                     pa.large_binary(), b - a, [None, bounds, pa.py_buffer(ids.tobytes())]

@@ -1,12 +1,11 @@
 import os
-import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from socialpulse.llm import token_records
-from socialpulse.llm.checksums import crc32c
+from socialpulse.llm.checksums import POLYNOMIAL, crc32c
 from tests.llm.helpers import ODD_TEXTS, documents
 
 TEXTS = ODD_TEXTS + ["Á ́b Σ ΟΔΟΣ. x\xa0y\x85z　漢", "<|endoftext|>x's it's!'s", "(a1)b2,c", "THE End"]
@@ -22,6 +21,25 @@ def test_checksums_of_known_strings():
     data = bytes(32) + b"\xff" * 32 + bytes(range(32))
     found = crc32c(np.frombuffer(data, "<u4"), np.array([8, 8, 8]))
     assert found.tolist() == [0x8A9136AA, 0x62A8AB43, 0x46DD794E]
+    assert (crc32c(np.frombuffer(data, "<u2"), np.array([16, 16, 16])) == found).all()
+
+
+def test_checksums_of_short_strings():
+    """Compared with one register that takes in bit after bit."""
+
+    def slow(data):
+        register = 0xFFFFFFFF
+        for byte in data:
+            register ^= byte
+            for _ in range(8):
+                register = register >> 1 ^ (POLYNOMIAL if register & 1 else 0)
+        return register ^ 0xFFFFFFFF
+
+    data = bytes(range(1, 41))
+    counts = np.array([1, 2, 3, 5, 9])
+    ends = 2 * np.cumsum(counts)
+    found = crc32c(np.frombuffer(data, "<u2"), counts)
+    assert found.tolist() == [slow(data[a:b]) for a, b in zip([0, *ends], ends)]
 
 
 def test_round_trip(spark, vocabulary, tmp_path):
@@ -51,13 +69,14 @@ def test_reads_any_records_in_any_order(spark, vocabulary, tmp_path):
     }
 
 
-def test_damage_is_noticed():
-    ids, counts = np.arange(9, dtype="<u4"), np.array([4, 5])
+@pytest.mark.parametrize("id_bytes", [2, 4])
+def test_damage_is_noticed(id_bytes):
+    ids, counts = np.arange(10, dtype=f"<u{id_bytes}"), np.array([4, 1, 5])
     data = bytearray(token_records.frame(ids, counts))
-    assert zlib.crc32(token_records.unframe(bytes(data), counts)) == zlib.crc32(ids)
+    assert (token_records.unframe(bytes(data), counts, id_bytes) == ids).all()
     data[14] ^= 1
     with pytest.raises(ValueError):
-        token_records.unframe(bytes(data), counts)
+        token_records.unframe(bytes(data), counts, id_bytes)
 
 
 def test_empty_table(spark, vocabulary, tmp_path):
