@@ -33,7 +33,9 @@ def kth_smallest(values: DataFrame, column: str, k: int, buckets: int = 1024) ->
                     return row[column]
             raise AssertionError("rank beyond range")
         step = -(-width // buckets)
-        bucket = F.floor((col - F.lit(lo)) / F.lit(step)).cast("long")
+        offset = col - F.lit(lo)
+        # Exact for 64-bit values: the quotient is a whole number below `buckets`.
+        bucket = F.round((offset - F.pmod(offset, F.lit(step))) / F.lit(step)).cast("long")
         counts = in_range.groupBy(bucket.alias("b")).count().orderBy("b").collect()
         for row in counts:
             if k <= row["count"]:
@@ -42,8 +44,8 @@ def kth_smallest(values: DataFrame, column: str, k: int, buckets: int = 1024) ->
             k -= row["count"]
 
 
-def lower_median_distinct(df: DataFrame, column: str) -> int:
-    """Lower median of the distinct values of `column`."""
+def lower_median_distinct(df: DataFrame, column: str) -> int | None:
+    """Lower median of the distinct values of `column`; None without any value."""
     distinct = df.select(column).where(F.col(column).isNotNull()).distinct().checkpoint()
     n = distinct.count()
-    return kth_smallest(distinct, column, (n + 1) // 2)
+    return None if n == 0 else kth_smallest(distinct, column, (n + 1) // 2)

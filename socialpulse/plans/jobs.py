@@ -356,7 +356,7 @@ def incremental_dedup_merge(spark: SparkSession, tables_dir: str,
     shared_dir(spark)
     rows = tables.friendships(spark, tables_dir)
     if split_seq is None:
-        split_seq = selection.lower_median_distinct(rows, "seq")
+        split_seq = selection.lower_median_distinct(rows, "seq") or 0  # 0: no rows at all
     root = job_dir(spark, "incremental_dedup_merge", tables_dir)
     state_1 = f"{root}/state/version=1"
     dedup.pair_state(rows.where(F.col("seq") <= split_seq)).write.mode("overwrite").parquet(state_1)

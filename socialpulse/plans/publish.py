@@ -31,7 +31,7 @@ from socialpulse.operators import activity, dedup
 from socialpulse.operators import friendships as fr
 from socialpulse.operators import posts as po
 from socialpulse.operators.ranking import ranking_entries, top_k_per_window
-from socialpulse.schemas import POINT_COLUMNS
+from socialpulse.schemas import POINT_COLUMNS, POINTS
 
 FRIENDSHIP_SERIES = ("friendships_day", "friendships_week", "friendships_all")
 RANKING_SERIES = ("postrank_hour", "postrank_day", "postrank_week",
@@ -340,7 +340,8 @@ def write_points(points_df: DataFrame, path: str, mode: str = "errorifexists") -
 
 
 def read_points(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*POINT_COLUMNS)
+    """Written points; without any, a partitioned table has no files, so the schema is given."""
+    return spark.read.schema(POINTS).parquet(path).select(*POINT_COLUMNS)
 
 
 def upsert_points(spark: SparkSession, store: str, new_points: DataFrame, version: int) -> DataFrame:

@@ -118,13 +118,19 @@ def write_topic_tables(messages: DataFrame, out_dir: str, batch_id: int = 0) ->
     parsed.unpersist()
 
 
+def unified(typed: DataFrame, topic: str, keep: dict[str, Column]) -> DataFrame:
+    """A typed table of one log with the columns that all logs share, after those to keep."""
+    own = {shared: F.col(name) for shared, name in _UNIFIED[topic].items()}
+    return typed.select(
+        *[c.alias(name) for name, c in keep.items()],
+        *[own.get(c, F.lit(None)).cast(_TYPES[c]).alias(c) for c in TOPIC_COLUMNS[3:]],
+    )
+
+
 def read_topic_tables(spark: SparkSession, out_dir: str) -> DataFrame:
     """The three typed tables as one, with unified columns."""
-    parts = []
-    for topic, own in _UNIFIED.items():
-        table = spark.read.parquet(f"{out_dir}/{topic}")
-        names = {"topic": F.lit(topic), "partition": F.col("partition"), "offset": F.col("offset")}
-        names |= {unified: F.col(name) for unified, name in own.items()}
-        parts.append(table.select(
-            *[names.get(c, F.lit(None).cast(_TYPES.get(c, "string"))).alias(c) for c in TOPIC_COLUMNS]))
-    return reduce(DataFrame.unionByName, parts)
+    key = {"partition": F.col("partition"), "offset": F.col("offset")}
+    return reduce(DataFrame.unionByName, [
+        unified(spark.read.parquet(f"{out_dir}/{topic}"), topic, {"topic": F.lit(topic), **key})
+        for topic in _UNIFIED
+    ])

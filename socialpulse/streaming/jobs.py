@@ -19,7 +19,7 @@ from socialpulse.config import DAY, HOUR, SUM, WEEK
 from socialpulse.functions.columns import window_start
 from socialpulse.operators import posts as po
 from socialpulse.plans import publish
-from socialpulse.sources import logs, topics
+from socialpulse.sources import logs, textfiles, topics
 from socialpulse.streaming import pipelines as P
 
 
@@ -202,6 +202,29 @@ def start_ingest_logs(spark: SparkSession, sources: dict[str, str], out_dir: str
     return queries
 
 
+def start_ingest_text_files(spark: SparkSession, folders: dict[str, str], out_dir: str, checkpoint: str,
+                            files_per_batch: int | None = None) -> list[StreamingQuery]:
+    """Follow folders of text logs, numbering lines on as files arrive in order.
+
+    Files that arrive together are taken in the order of their paths; a file counts
+    once it is complete, so move finished files into the folder. Output as
+    `textfiles.ingest_text_files` writes it.
+    """
+    queries = []
+    for source, folder in folders.items():
+        reader = spark.readStream.options(**textfiles.READ_OPTIONS)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+
+        def handle(batch: DataFrame, batch_id: int, source: str = source) -> None:
+            textfiles.ingest_batch(batch, source, out_dir, batch_id)
+
+        lines = reader.text(folder).select(*textfiles.FILE_COLUMNS)
+        writer = lines.writeStream.option("checkpointLocation", f"{checkpoint}/{source}")
+        queries.append(writer.foreachBatch(handle).start())
+    return queries
+
+
 def start_ingest_topics(spark: SparkSession, source: str | DataFrame, out_dir: str, checkpoint: str,
                         files_per_batch: int | None = 1) -> StreamingQuery:
     """Consume the three topics into typed tables and a quarantine.
