@@ -41,6 +41,7 @@ _UNIFIED = {
                  "user_name": "user_name", "comment_replied": "comment_replied",
                  "post_commented": "post_commented"},
 }
+TOPICS = tuple(_UNIFIED)
 _TYPES = {"ts": "timestamp", "local_hour": "int", "user_id": "bigint", "target_id": "bigint",
           "body": "string", "user_name": "string", "comment_replied": "bigint",
           "post_commented": "bigint"}
@@ -76,6 +77,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         "topic",
         "partition",
         "offset",
+        "timestamp",
         *[pick(c).alias(c) for c in TOPIC_COLUMNS[3:]],
         text.alias("value"),
         reason.alias("reason"),
@@ -110,7 +112,7 @@ def write_topic_tables(messages: DataFrame, out_dir: str, batch_id: int = 0) ->
     for topic, own in _UNIFIED.items():
         rows = parsed.where((F.col("topic") == topic) & F.col("reason").isNull())
         columns = [F.col(unified).alias(name) for unified, name in own.items()]
-        rows.select("partition", "offset", *columns).write.mode("overwrite").parquet(
+        rows.select("partition", "offset", "timestamp", *columns).write.mode("overwrite").parquet(
             f"{out_dir}/{topic}/batch={batch_id}")
     bad = parsed.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "value", "reason")
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")

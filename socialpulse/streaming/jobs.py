@@ -21,6 +21,7 @@ from socialpulse.operators import posts as po
 from socialpulse.plans import publish
 from socialpulse.sources import logs, textfiles, topics
 from socialpulse.streaming import pipelines as P
+from socialpulse.streaming import topic_publishing
 
 
 def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -225,6 +226,30 @@ def start_ingest_text_files(spark: SparkSession, folders: dict[str, str], out_di
     return queries
 
 
+def _messages(spark: SparkSession, source: str | DataFrame, files_per_batch: int | None) -> DataFrame:
+    if isinstance(source, DataFrame):
+        return source
+    return P.read_stream(spark, source, schemas.TOPIC_MESSAGES, files_per_batch)
+
+
+def start_publish_topics(spark: SparkSession, source: str | DataFrame, out_dir: str, checkpoint: str,
+                         mode: str = SUM, files_per_batch: int | None = 1) -> StreamingQuery:
+    """Keep all fifteen series published from the three topics.
+
+    source is a folder of message files or a stream with a bus consumer's columns.
+    Nothing is left out as late, and the order in which partitions are read does not
+    matter. `topic_publishing.read_points` gives the points; typed tables and the
+    quarantine are under `<out_dir>/messages`.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        topic_publishing.publish_batch(batch, out_dir, batch_id, mode)
+        batch.unpersist()
+
+    messages = _messages(spark, source, files_per_batch)
+    return messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle).start()
+
+
 def start_ingest_topics(spark: SparkSession, source: str | DataFrame, out_dir: str, checkpoint: str,
                         files_per_batch: int | None = 1) -> StreamingQuery:
     """Consume the three topics into typed tables and a quarantine.
@@ -233,10 +258,7 @@ def start_ingest_topics(spark: SparkSession, source: str | DataFrame, out_dir: s
     columns. Every message is written once, however late it or a copy of it
     arrives and whichever order the partitions are read in.
     """
-    if isinstance(source, DataFrame):
-        messages = source
-    else:
-        messages = P.read_stream(spark, source, schemas.TOPIC_MESSAGES, files_per_batch)
+    messages = _messages(spark, source, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

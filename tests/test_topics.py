@@ -56,4 +56,4 @@ def test_stream_keeps_every_message_once(spark, tmp_path):
     topics.write_topic_tables(last, out, 1)
     assert topics.read_topic_tables(spark, out).count() == 40
     assert set(spark.read.parquet(f"{out}/friendships").columns) == {
-        "partition", "offset", "ts", "local_hour", "following_user", "followed_user", "batch"}
+        "partition", "offset", "timestamp", "ts", "local_hour", "following_user", "followed_user", "batch"}
