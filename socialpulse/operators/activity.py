@@ -13,11 +13,11 @@ map-side partial aggregation, so a very active user is no hot spot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from socialpulse.config import AS_CODED, HOUR, SUM, TOP_K
-from socialpulse.functions.columns import window_start
+from socialpulse.config import AS_CODED, HOUR, SUM, TOP_K, WEEK
+from socialpulse.functions.columns import size_micros, window_start
 from socialpulse.operators.ranking import top_k_per_window
 
 SCORE_COLUMNS = ["window_start", "user_id", "score", "first_ts"]
@@ -139,3 +139,25 @@ def daily_summary(kept: DataFrame, posts: DataFrame, comments: DataFrame,
         F.sum("d").alias("direct_comments"),
         F.count(F.lit(1)).alias("active_users"),
     )
+
+
+def retention(kept: DataFrame, posts: DataFrame, comments: DataFrame, size: str = WEEK) -> DataFrame:
+    """Per cohort (users by their first active window) and later window: users active again.
+
+    Columns: cohort_week, weeks_since, cohort_users, active_users. Only windows in
+    which some user of the cohort is active have a row.
+    """
+    active = activity_events(kept, posts, comments).select(
+        "user_id", window_start("ts", size).alias("week")).distinct()
+    # A user has at most one row for each window of the time span.
+    cohort = F.min("week").over(Window.partitionBy("user_id"))
+    counts = active.select("week", cohort.alias("cohort_week")).groupBy("cohort_week", "week").agg(
+        F.count(F.lit(1)).alias("active_users"))
+    since = (F.unix_micros("week") - F.unix_micros("cohort_week")) / size_micros(size)
+    first = F.max(F.when(F.col("week") == F.col("cohort_week"), F.col("active_users")))
+    return counts.select(
+        "cohort_week",
+        since.cast("int").alias("weeks_since"),
+        first.over(Window.partitionBy("cohort_week")).alias("cohort_users"),
+        "active_users",
+    )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from socialpulse.config import AS_CODED, DAY, HOUR, SUM, WEEK, job_dir, shared_dir
 from socialpulse.functions.columns import window_start
-from socialpulse.operators import activity, dedup, lateness, selection, sketches, threads
+from socialpulse.operators import activity, dedup, discussions, influence, lateness, names, selection, sketches, threads
 from socialpulse.operators import friendships as fr
 from socialpulse.operators import posts as po
 from socialpulse.plans import incremental, publish
@@ -587,3 +587,60 @@ def post_replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     from socialpulse.operators import replays
 
     return replays.replay_audit(tables.posts(spark, tables_dir), tables.comments(spark, tables_dir))
+
+
+# --- people and discussions ------------------------------------------------------
+
+
+def user_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's influence in the follow network; all values sum to 1."""
+    shared_dir(spark)
+    return influence.user_influence(tables.friendships(spark, tables_dir))
+
+
+def post_discussions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direct comments, replies, people and latest activity of every post's discussion."""
+    shared_dir(spark)
+    return discussions.post_discussions(tables.posts(spark, tables_dir), tables.comments(spark, tables_dir))
+
+
+def user_display_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One canonical display name per user, the most frequent spelling."""
+    return names.display_names(tables.posts(spark, tables_dir), tables.comments(spark, tables_dir))
+
+
+def user_retention_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users of each first active week who are active again in later weeks."""
+    return activity.retention(
+        _kept(spark, tables_dir), tables.posts(spark, tables_dir), tables.comments(spark, tables_dir))
+
+
+def readable_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All six rankings with people's names and previous ranks (rankings are written first)."""
+    path = f"{job_dir(spark, 'readable_rankings', tables_dir)}/rankings"
+    with _shared_facts(spark, tables_dir) as facts:
+        publish.readable_rankings(publish.results_from_facts(facts)).write.mode("overwrite").parquet(path)
+    ranked = publish.with_previous_rank(spark.read.parquet(path))
+    posts, comments = tables.posts(spark, tables_dir), tables.comments(spark, tables_dir)
+    is_post = F.col("series").startswith("postrank")
+    ids = ranked.where(is_post).select(F.col("id").alias("post_id")).distinct()
+    authors = discussions.post_authors(posts.join(ids, "post_id", "left_semi")).select(
+        F.lit(True).alias("of_post"), F.col("post_id").alias("id"), "author_id")
+    placed = ranked.withColumn("of_post", is_post).join(authors, ["of_post", "id"], "left").withColumn(
+        "user_id", F.when(is_post, F.col("author_id")).otherwise(F.col("id")))
+    # Only people who are ranked need a name.
+    people = placed.select("user_id").distinct()
+    named = names.display_names(*(t.select("user_id", "user_name").join(people, "user_id", "left_semi")
+                                  for t in (posts, comments)))
+    return placed.join(named, "user_id", "left").select(
+        "series", "window_start", "rank", "id", "score", "user_id",
+        F.col("display_name").alias("user_name"), "previous_rank")
+
+
+def series_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes that turn a store of as-coded points into the intended ones."""
+    root = job_dir(spark, "series_corrections", tables_dir)
+    with _shared_facts(spark, tables_dir) as facts:
+        for mode in (AS_CODED, SUM):
+            publish.write_points(publish.points_from_facts(facts, mode), f"{root}/{mode}", "overwrite")
+    return publish.corrections(*(publish.read_points(spark, f"{root}/{mode}") for mode in (AS_CODED, SUM)))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialpulse.config import AS_CODED, DAY, HOUR, SUM, TOP_K, WEEK
-from socialpulse.functions.columns import epoch_ms, floor_to, window_start
+from socialpulse.functions.columns import epoch_ms, floor_to, size_micros, window_start
 from socialpulse.operators import activity, dedup
 from socialpulse.operators import friendships as fr
 from socialpulse.operators import posts as po
@@ -363,6 +363,51 @@ def upsert_points(spark: SparkSession, store: str, new_points: DataFrame, versio
     return read_points(spark, target)
 
 
+def corrections(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The changes that turn one set of points into another.
+
+    Points are matched by (series, time_ms, field). action is 'change', 'add' or
+    'remove'; equal points give no row.
+    """
+    key = ["series", "time_ms", "field"]
+    values = F.struct("value_long", "value_str")
+    both = old.select(*key, values.alias("old")).join(new.select(*key, values.alias("new")), key, "full_outer")
+    action = (F.when(F.col("old").isNull(), "add").when(F.col("new").isNull(), "remove").otherwise("change"))
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *key,
+        action.alias("action"),
+        F.col("old.value_long").alias("old_long"),
+        F.col("new.value_long").alias("new_long"),
+        F.col("old.value_str").alias("old_str"),
+        F.col("new.value_str").alias("new_str"),
+    )
+
+
+def readable_rankings(results: dict[str, DataFrame]) -> DataFrame:
+    """All six rankings as one table: series, window_start, rank, id, score."""
+    parts = []
+    for series in RANKING_SERIES:
+        id_col, value_col = _ranking_columns(series)
+        parts.append(results[series].select(
+            F.lit(series).alias("series"), "window_start", F.col("rank").cast("int").alias("rank"),
+            F.col(id_col).alias("id"), F.col(value_col).cast("long").alias("score")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def with_previous_rank(rankings: DataFrame) -> DataFrame:
+    """Add previous_rank: the same id's rank one window earlier, null if it had none."""
+    micros = {f"{kind}_{name}": size_micros(size)
+              for kind in ("postrank", "userrank") for name, size in (("hour", HOUR), ("day", DAY), ("week", WEEK))}
+    length = F.element_at(F.create_map(*[F.lit(v) for pair in micros.items() for v in pair]), F.col("series"))
+    earlier = rankings.select(
+        "series", "id", F.timestamp_micros(F.unix_micros("window_start") + length).alias("window_start"),
+        F.col("rank").alias("previous_rank"))
+    return rankings.join(earlier, ["series", "id", "window_start"], "left")
+
+
 # --- text reports -------------------------------------------------------------
 
 

@@ -521,3 +521,57 @@ POST_REPLAY_AUDIT_SQL = (
     + _replays("comments", "comment_id",
                ["user_id", "comment", "user_name", "comment_replied", "post_commented"], "comments")
 )
+
+
+POST_DISCUSSIONS_SQL = f"""WITH roots AS ({COMMENT_THREAD_ROOTS_SQL}),
+c AS (SELECT r.root_post, r.depth, f.user_id, f.ts FROM roots r JOIN (
+        SELECT comment_id, arg_min(user_id, seq) AS user_id, arg_min(ts, seq) AS ts
+        FROM comments GROUP BY 1) f USING (comment_id) WHERE r.root_post IS NOT NULL),
+p AS (SELECT post_id, arg_min(user_id, seq) AS author_id, arg_min(ts, seq) AS posted_at FROM posts GROUP BY 1),
+ids AS (SELECT post_id FROM p UNION SELECT root_post FROM c)
+SELECT i.post_id, any_value(p.author_id) AS author_id, any_value(p.posted_at) AS posted_at,
+       count(*) FILTER (WHERE c.depth = 0) AS direct_comments, count(*) FILTER (WHERE c.depth > 0) AS replies,
+       count(DISTINCT c.user_id) AS participants, max(c.ts) AS last_comment_ts
+FROM ids i LEFT JOIN p USING (post_id) LEFT JOIN c ON c.root_post = i.post_id GROUP BY 1"""
+
+_SPACES = "\\t\\n\\x0B\\f\\r\\x{85}\\x{2028}\\x{2029}\\pZ"
+USER_DISPLAY_NAMES_SQL = f"""WITH votes AS (
+  SELECT user_id, regexp_replace(nfc_normalize(user_name), '^[{_SPACES}]+|[{_SPACES}]+$', '', 'g') AS name
+  FROM (SELECT user_id, user_name FROM posts UNION ALL SELECT user_id, user_name FROM comments)),
+counted AS (SELECT user_id, name, count(*) AS n FROM votes WHERE name <> '' GROUP BY 1, 2),
+best AS (SELECT user_id, name, row_number() OVER (
+           PARTITION BY user_id ORDER BY n DESC, encode(name)) AS place FROM counted)
+SELECT u.user_id, best.name AS display_name FROM (SELECT DISTINCT user_id FROM votes) u
+LEFT JOIN best ON best.user_id = u.user_id AND place = 1"""
+
+USER_RETENTION_WEEK_SQL = f"""WITH scores AS ({USER_SCORES_WEEK_SQL}),
+firsts AS (SELECT user_id, min(window_start) AS cohort_week FROM scores GROUP BY 1)
+SELECT cohort_week, CAST((epoch_ms(window_start) - epoch_ms(cohort_week)) // {_WEEK_MS} AS INTEGER) AS weeks_since,
+       (SELECT count(*) FROM firsts f WHERE f.cohort_week = firsts.cohort_week) AS cohort_users,
+       count(*) AS active_users
+FROM scores JOIN firsts USING (user_id) GROUP BY 1, 2"""
+
+_RANKED = _union([
+    f"SELECT '{series}' AS series, {size} AS ms, window_start, rank, {i} AS id, {v} AS score FROM ({q})"
+    for i, v, queries in (
+        ("post_id", "comments", {"postrank_hour": (POSTRANK_HOUR_SQL, _HOUR_MS), "postrank_day": (POSTRANK_DAY_SQL, _DAY_MS),
+                                 "postrank_week": (POSTRANK_WEEK_SQL, _WEEK_MS)}),
+        ("user_id", "score", {"userrank_hour": (USERRANK_HOUR_SQL, _HOUR_MS), "userrank_day": (USERRANK_DAY_SQL, _DAY_MS),
+                              "userrank_week": (USERRANK_WEEK_SQL, _WEEK_MS)}))
+    for series, (q, size) in queries.items()])
+READABLE_RANKINGS_SQL = f"""WITH names AS ({USER_DISPLAY_NAMES_SQL}), ranked AS ({_RANKED}),
+authors AS (SELECT post_id, arg_min(user_id, seq) AS author FROM posts GROUP BY 1),
+placed AS (SELECT r.*, CASE WHEN starts_with(series, 'post') THEN author ELSE id END AS user_id
+           FROM ranked r LEFT JOIN authors ON post_id = id)
+SELECT p.series, p.window_start, CAST(p.rank AS INTEGER) AS rank, p.id, CAST(p.score AS BIGINT) AS score, p.user_id,
+       display_name AS user_name, CAST(b.rank AS INTEGER) AS previous_rank
+FROM placed p LEFT JOIN names USING (user_id)
+LEFT JOIN ranked b ON b.series = p.series AND b.id = p.id AND epoch_ms(b.window_start) + p.ms = epoch_ms(p.window_start)"""
+
+SERIES_CORRECTIONS_SQL = f"""SELECT series, time_ms, field,
+  CASE WHEN o.found IS NULL THEN 'add' WHEN n.found IS NULL THEN 'remove' ELSE 'change' END AS action,
+  o.value_long AS old_long, n.value_long AS new_long, o.value_str AS old_str, n.value_str AS new_str
+FROM (SELECT *, 1 AS found FROM ({PUBLISH_ALL_SERIES_AS_CODED_SQL})) o
+FULL JOIN (SELECT *, 1 AS found FROM ({PUBLISH_ALL_SERIES_SQL})) n USING (series, time_ms, field)
+WHERE o.found IS DISTINCT FROM n.found OR o.value_long IS DISTINCT FROM n.value_long
+   OR o.value_str IS DISTINCT FROM n.value_str"""

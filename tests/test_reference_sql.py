@@ -31,6 +31,7 @@ NAMES = [
     "publish_all_series_as_coded", "publish_friendship_series", "publish_postrank_series",
     "publish_userrank_series", "publish_from_logs", "report_friendship_lines",
     "report_rank_lines", "resume_publish_after_stop", "follower_counts_day", "post_replay_audit",
+    "post_discussions", "user_display_names", "user_retention_week", "readable_rankings", "series_corrections",
 ]
 
 
