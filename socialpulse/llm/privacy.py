@@ -44,6 +44,8 @@ LEAST_SHARE, LEAST_PART = 0.5, 0.5
 SMOOTHING = 0.5
 #: From this share on, the word is removed rather than generalised.
 REMOVE_SHARE = 0.9
+#: Shares of the documents (one in so many) in which words are counted first.
+SAMPLES = (64, 8)
 BATCH_BYTES = 8 << 20
 
 
@@ -157,6 +159,22 @@ def _document_counts(documents: DataFrame, contexts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("n").alias("documents"))
 
 
+def _words_to_count(documents: DataFrame, beside: DataFrame) -> DataFrame:
+    """(word, slot, most) without words that are too common to disclose any value.
+
+    A count in some of the documents is a lower bound for all. A word that has passed
+    the threshold there cannot come back, so most words near values are never
+    counted everywhere.
+    """
+    left = beside.groupBy("word", "slot").agg(F.max("together").alias("most"))
+    for part in SAMPLES:
+        counted = _document_counts(documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(part)) == 0), left)
+        least = F.greatest("most", F.coalesce("documents", F.lit(0)))
+        possible = (F.col("most") + SMOOTHING) / (least + SMOOTHING) >= LEAST_SHARE
+        left = staged(left.join(counted, "word", "left").where(possible).select("word", "slot", "most"), "rarer-words")
+    return left
+
+
 def disclosing_words(documents: DataFrame, scanned: DataFrame) -> DataFrame:
     """(word, slot, share) of words that reveal one protected value.
 
@@ -168,7 +186,7 @@ def disclosing_words(documents: DataFrame, scanned: DataFrame) -> DataFrame:
     if beside.isEmpty():
         return beside.select("word", "slot", F.lit(0.0).alias("share"))
     # Written first, so that the joins below can split a word or value with many rows.
-    word_counts = staged(_document_counts(documents, beside), "word-documents")
+    word_counts = staged(_document_counts(documents, _words_to_count(documents, beside)), "word-documents")
     values = scanned.select(F.explode(F.array_distinct("base.value")).alias("value"))
     value_counts = staged(values.groupBy("value").agg(F.count("*").alias("holders")), "value-documents")
     whole = F.greatest("documents", "together") + SMOOTHING

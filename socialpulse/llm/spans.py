@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,7 +18,6 @@ def match_spans(text: Column, pattern: str, kind: str, order: int, value_group:
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group))
     pieces = F.split(text, pattern, -1)
     parts = F.arrays_zip(pieces.alias("piece"), matches.alias("match"), values.alias("value"))
-    empty = F.array().cast(SPANS)
 
     def advance(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["piece"])
@@ -31,10 +32,34 @@ def match_spans(text: Column, pattern: str, kind: str, order: int, value_group:
         found = F.when(end.isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(span)))
         return F.struct(F.coalesce(end, start).alias("at"), found.alias("found"))
 
-    folded = F.aggregate(
-        parts, F.struct(F.lit(0).alias("at"), empty.alias("found")), advance, lambda s: s["found"]
+    def length(chunk: Column) -> Column:
+        size = lambda part: F.length(part["piece"]) + F.coalesce(F.length(part["match"]), F.lit(0))
+        return F.aggregate(chunk, F.lit(0), lambda n, part: n + size(part))
+
+    def spans(chunk: Column, at: Column) -> Column:
+        start = F.struct(at.alias("at"), F.array().cast(SPANS).alias("found"))
+        return F.aggregate(chunk, start, advance, lambda s: s["found"])
+
+    found = F.flatten(_by_chunk(parts, lambda at, chunk: at + length(chunk), spans))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPANS))
+
+
+#: Elements that are folded at a time. A fold copies what it has gathered at every
+#: step, so one fold over a long array would take time with the square of its length.
+CHUNK = 64
+
+
+def _by_chunk(
+    elements: Column, carry: Callable[[Column, Column], Column], work: Callable[[Column, Column], Column]
+) -> Column:
+    """work(chunk, carried) of each chunk; carry adds a chunk to a number that starts at 0."""
+    numbers = F.sequence(F.lit(0), F.floor((F.greatest(F.size(elements), F.lit(1)) - 1) / CHUNK).cast("int"))
+    chunks = F.transform(numbers, lambda i: F.slice(elements, i * CHUNK + 1, F.lit(CHUNK)))
+    before = F.aggregate(
+        chunks, F.array(F.lit(0)), lambda sums, chunk: F.concat(sums, F.array(carry(F.element_at(sums, -1), chunk)))
     )
-    return F.when(text.rlike(pattern), folded).otherwise(empty)
+    pairs = F.arrays_zip(chunks.alias("chunk"), F.slice(before, F.lit(1), F.size(before) - 1).alias("before"))
+    return F.transform(pairs, lambda pair: work(pair["chunk"], pair["before"]))
 
 
 SPANS = "array<struct<start:int,order:int,kind:string,end:int,value:string>>"
@@ -53,20 +78,28 @@ def spans_text(spans: Column) -> Column:
 def replace_spans(text: Column, spans: Column) -> Column:
     """The text with every covered stretch replaced by `[kind]`."""
 
-    def advance(state: Column, span: Column) -> Column:
-        apart = span["start"] >= state["at"]
-        gap = F.substr(text, state["at"] + 1, span["start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(apart, F.concat(state["done"], gap, F.lit("["), span["kind"], F.lit("]")))
-            .otherwise(state["done"])
-            .alias("done"),
-        )
+    ordered = F.sort_array(spans)
 
-    changed = F.aggregate(
-        F.sort_array(spans),
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("done")),
-        advance,
-        lambda s: F.concat(s["done"], F.substr(text, s["at"] + 1)),
-    )
-    return F.when(F.size(spans) > 0, changed).otherwise(text)
+    def furthest(at: Column, chunk: Column) -> Column:
+        return F.greatest(at, F.array_max(F.transform(chunk, lambda span: span["end"])))
+
+    def changed(chunk: Column, at: Column) -> Column:
+        # Finding a place in a text means reading up to it, so each chunk has its own part.
+        part = F.substr(text, at + 1, furthest(at, chunk) - at)
+
+        def advance(state: Column, span: Column) -> Column:
+            apart = span["start"] >= state["at"]
+            gap = F.substr(state["part"], state["at"] - at + 1, span["start"] - state["at"])
+            new = F.concat(state["done"], gap, F.lit("["), span["kind"], F.lit("]"))
+            return F.struct(
+                F.greatest(state["at"], span["end"]).alias("at"),
+                F.when(apart, new).otherwise(state["done"]).alias("done"),
+                state["part"].alias("part"),
+            )
+
+        start = F.struct(at.alias("at"), F.lit("").alias("done"), part.alias("part"))
+        return F.aggregate(chunk, start, advance, lambda s: s["done"])
+
+    last = F.array_max(F.transform(ordered, lambda span: span["end"]))
+    whole = F.concat(F.array_join(_by_chunk(ordered, furthest, changed), ""), F.substr(text, last + 1))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)
