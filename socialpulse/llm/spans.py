@@ -49,17 +49,29 @@ def match_spans(text: Column, pattern: str, kind: str, order: int, value_group:
 CHUNK = 64
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value worked out once: inside functions of array elements
+    Spark would work it out anew for every element."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _by_chunk(
     elements: Column, carry: Callable[[Column, Column], Column], work: Callable[[Column, Column], Column]
 ) -> Column:
     """work(chunk, carried) of each chunk; carry adds a chunk to a number that starts at 0."""
-    numbers = F.sequence(F.lit(0), F.floor((F.greatest(F.size(elements), F.lit(1)) - 1) / CHUNK).cast("int"))
-    chunks = F.transform(numbers, lambda i: F.slice(elements, i * CHUNK + 1, F.lit(CHUNK)))
-    before = F.aggregate(
-        chunks, F.array(F.lit(0)), lambda sums, chunk: F.concat(sums, F.array(carry(F.element_at(sums, -1), chunk)))
-    )
-    pairs = F.arrays_zip(chunks.alias("chunk"), F.slice(before, F.lit(1), F.size(before) - 1).alias("before"))
-    return F.transform(pairs, lambda pair: work(pair["chunk"], pair["before"]))
+
+    def cut(own: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.greatest(F.size(own), F.lit(1)) - 1) / CHUNK).cast("int"))
+        return F.transform(numbers, lambda i: F.slice(own, i * CHUNK + 1, F.lit(CHUNK)))
+
+    def worked(chunks: Column) -> Column:
+        before = F.aggregate(
+            chunks, F.array(F.lit(0)), lambda sums, chunk: F.concat(sums, F.array(carry(F.element_at(sums, -1), chunk)))
+        )
+        return F.zip_with(chunks, before, lambda chunk, at: F.when(chunk.isNotNull(), work(chunk, at)))
+
+    done = _bound(_bound(elements, cut), worked)
+    return F.filter(done, lambda part: part.isNotNull())  # there is one number more than chunks
 
 
 SPANS = "array<struct<start:int,order:int,kind:string,end:int,value:string>>"

@@ -123,7 +123,7 @@ def write_records(documents: DataFrame, tokenizer_file: str, folder: str, index:
     Whole texts are encoded with the tokenizers library, without added special
     tokens; end_id follows each. The tokenizer must ignore case, drop white space,
     and end a token there and between a letter and a mark other than an apostrophe. A null or empty text has end_id alone. Rows that share a
-    doc_id have a record each, ordered by text; other columns are not read. Both
+    doc_id have a record each, ordered by a hash of the text; other columns are not read. Both
     folders must be new, and the record folder one that Python workers can write to.
     """
     spark = documents.sparkSession
@@ -166,9 +166,11 @@ def write_records(documents: DataFrame, tokenizer_file: str, folder: str, index:
             if file is not None:
                 file.close()
 
-    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id", "text")
+    # Samples of the keys pass through the driver, so they hold no texts.
+    key = ["doc_id", F.xxhash64("text")]
+    ordered = documents.select("doc_id", "text").repartitionByRange(*key)
     kind = documents.schema["doc_id"].dataType.simpleString()
-    records = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(write, f"doc_id {kind}, {INDEX}")
+    records = ordered.sortWithinPartitions(*key).mapInArrow(write, f"doc_id {kind}, {INDEX}")
     records.write.parquet(index)
 
 
