@@ -4,9 +4,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from socialpulse.llm import language_model, word_tree
+from socialpulse.llm import language_model
+from socialpulse.llm.language_model import SYMBOLS
 from tests.llm.helpers import ODD_TEXTS, documents
 
 
@@ -24,12 +26,14 @@ def grammar(dice, n):
     return " ".join(text)
 
 
-@pytest.mark.parametrize("frequent", [0, 30, 300_000])
-def test_base_scores_equal_counts_by_hand(spark, frequent):
+@pytest.mark.parametrize("held", [0, 600, 300_000])
+def test_base_scores_equal_counts_by_hand(spark, held):
+    """Most words have no class of their own, and their counts may come from a join."""
     dice = random.Random(1)
     texts = ODD_TEXTS + [grammar(dice, 30) + f" rare{i % 9}" for i in range(60)]
+    texts += [" ".join(f"once{i}" for i in range(1000)), "once7 twice7 never7 once999"]
     train = documents(spark, texts[5:])
-    rows = {r.doc_id // 10: r for r in language_model.score_texts(documents(spark, texts), train, frequent).collect()}
+    rows = {r.doc_id // 10: r for r in language_model.score_texts(documents(spark, texts), train, held).collect()}
     counts = Counter(t for text in texts[5:] for t in tokens(text))
     whole = sum(counts.values()) + len(counts) + 1
     for i, text in enumerate(texts):
@@ -59,24 +63,36 @@ def test_context_tells_words_of_one_class_apart(spark):
     assert np.mean([rows[i] - rows[i + 100] for i in range(100)]) > 0.3
 
 
-def test_words_of_a_class_add_up_to_one():
-    kinds = np.array([-1, 0, 0, 0, 1, 0, 0])
-    tree = word_tree.new_tree(kinds, np.array([1, 5, 4, 3, 9, 2, 2.0]))
-    words = np.flatnonzero(kinds == 0)
-    line = (words, np.full(5, 4), np.full(5, 2))
-    assert np.exp(word_tree.log_shares(tree, line)) == pytest.approx(np.array([5, 4, 3, 2, 2]) / 16, rel=1e-5)
-    for _ in range(20):
-        word_tree.train(tree, np.zeros_like(tree.weights), np.zeros(len(tree.weights), int), tuple(x[:1] for x in line))
-    shares = np.exp(word_tree.log_shares(tree, line))
-    assert shares[0] > 0.5 and shares.sum() == pytest.approx(1, rel=1e-5)
+def test_scores_do_not_depend_on_which_counts_tasks_hold(spark):
+    texts = [" ".join(f"w{i * j % 997}" for i in range(60)) for j in range(40)]
+    train = documents(spark, texts).coalesce(1)
+    runs = [language_model.score_texts(documents(spark, texts[:9]), train, n).orderBy("doc_id").collect() for n in (0, 99_999)]
+    assert [r.score for r in runs[0]] == pytest.approx([r.score for r in runs[1]])
 
 
 def test_probabilities_add_up_to_one():
-    known = language_model.Words(language_model.pa.array([b"a", b"b"], language_model.pa.large_binary()), np.array([5, 3]), 2, np.ones(16), np.ones(16))
-    model = language_model.new_model(known)
-    size = len(model.bias)
-    line = (np.arange(size), np.full(size, 1), np.full(size, 2))
-    assert np.exp(language_model.log_probabilities(model, line)).sum() == pytest.approx(1, rel=1e-5)
+    """Over all classes, over the symbols of a class, and over the words of a code."""
+    dice = np.random.default_rng(4)
+    names = pa.array([b"a", b"b"], pa.large_binary())
+    known = language_model.Words(names, np.array([5, 3]), 2, 2, dice.integers(1, 9, (SYMBOLS, SYMBOLS)).astype(float))
+    outer, inner = language_model.new_model(known.own)
+    size = len(outer.target)
+    line = np.stack([np.full(size, 1), np.full(size, 2)])
+    asked = language_model.Asked(np.arange(size), line, np.zeros(size, int))
+    shares = language_model.class_shares(known)[None]
+    found = language_model.log_probabilities(outer, asked, shares)
+    assert np.exp(found).sum() == pytest.approx(1, rel=1e-5)
+    assert language_model.class_log_probabilities(outer, asked, shares) == pytest.approx(found, abs=1e-5)
+    symbols = language_model.Asked(np.arange(SYMBOLS), np.full((3, SYMBOLS), 3), np.full(SYMBOLS, 7))
+    assert np.exp(language_model.log_probabilities(inner, symbols, language_model.code_shares(known))).sum() == pytest.approx(1, rel=1e-5)
+
+
+def test_code_totals_hold_every_other_word_and_one_unknown(spark):
+    text = " ".join(f"w{i}" for i in range(2000)) + " w7" * 5
+    known = language_model.known_words(language_model.word_counts(documents(spark, [text])), 1)
+    others = 2000 - known.own
+    assert known.own == 500 and known.codes.min() == 1
+    assert known.codes.sum() == 2 * others + SYMBOLS**2  # each is seen once; all weigh one more
 
 
 def test_empty_tables(spark):
