@@ -36,30 +36,53 @@ def _friendships(spark: SparkSession, source: str, files_per_batch: int | None)
 
 def start_dedup(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                 files_per_batch: int | None = 1, state_partitions: int | None = None) -> StreamingQuery:
-    """Reciprocal-edge filter over the whole life of a friendship stream."""
-    kept = P.dedup_stream(_friendships(spark, source, files_per_batch))
-    return P.write_files(kept, out_dir, checkpoint,
-                              partitions=state_partitions)
+    """Reciprocal-edge filter over the whole life of a friendship stream.
+
+    `read_batches` gives the kept rows, `kept_stream` follows them. The first row of
+    every pair is under `<checkpoint>/pairs`.
+    """
+    for folder in (out_dir, f"{checkpoint}/pairs"):
+        P.ensure_dir(spark, folder)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        P.filter_friendships(batch, out_dir, f"{checkpoint}/pairs", batch_id)
+
+    writer = _friendships(spark, source, files_per_batch).writeStream.option("checkpointLocation", checkpoint)
+    with P.state_partitions(spark, state_partitions):
+        return writer.foreachBatch(handle).start()
+
+
+def kept_stream(spark: SparkSession, kept_dir: str) -> DataFrame:
+    """The kept friendships written by start_dedup, as a stream of whole batches."""
+    return P.read_stream(spark, f"{kept_dir}/batch=*", schemas.FRIENDSHIPS, None)
 
 
 def start_friendship_histograms(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                                 size: str = DAY, delay: str = P.DEFAULT_DELAY,
-                                files_per_batch: int | None = 1, state_partitions: int | None = None) -> StreamingQuery:
-    """Hour-of-day histograms per closed window of `size` (60 minutes or 1 day)."""
-    kept = P.dedup_stream(_friendships(spark, source, files_per_batch))
-    slots = P.friendship_slots_stream(kept, size, delay)
-    return P.write_each_batch(slots, P.finish_histogram, out_dir, checkpoint,
-                              partitions=state_partitions)
+                                files_per_batch: int | None = 1, state_partitions: int | None = None) -> list[StreamingQuery]:
+    """Hour-of-day histograms per closed window of `size` (60 minutes or 1 day).
+
+    The first returned query is the reciprocal filter.
+    """
+    kept_dir = f"{checkpoint}/kept"
+    kept = start_dedup(spark, source, kept_dir, f"{checkpoint}/filter", files_per_batch, state_partitions)
+    slots = P.friendship_slots_stream(kept_stream(spark, kept_dir), size, delay)
+    return [kept, P.write_each_batch(slots, P.finish_histogram, out_dir, f"{checkpoint}/histogram",
+                                     partitions=state_partitions)]
 
 
 def start_friendship_weeks(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                            delay: str = P.DEFAULT_DELAY, mode: str = SUM,
-                           files_per_batch: int | None = 1, state_partitions: int | None = None) -> StreamingQuery:
-    """Weekly histograms fed from closed daily histograms."""
-    kept = P.dedup_stream(_friendships(spark, source, files_per_batch))
-    weeks = P.friendship_week_stream(P.friendship_slots_stream(kept, DAY, delay))
-    return P.write_each_batch(weeks, lambda b: P.finish_week_histogram(b, mode), out_dir, checkpoint,
-                              partitions=state_partitions)
+                           files_per_batch: int | None = 1, state_partitions: int | None = None) -> list[StreamingQuery]:
+    """Weekly histograms fed from closed daily histograms.
+
+    The first returned query is the reciprocal filter.
+    """
+    kept_dir = f"{checkpoint}/kept"
+    kept = start_dedup(spark, source, kept_dir, f"{checkpoint}/filter", files_per_batch, state_partitions)
+    weeks = P.friendship_week_stream(P.friendship_slots_stream(kept_stream(spark, kept_dir), DAY, delay))
+    return [kept, P.write_each_batch(weeks, lambda b: P.finish_week_histogram(b, mode), out_dir,
+                                     f"{checkpoint}/histogram", partitions=state_partitions)]
 
 
 def start_postrank(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -77,39 +100,24 @@ def start_postrank(spark: SparkSession, source: str, out_dir: str, checkpoint: s
 
 
 def _user_hours(spark: SparkSession, sources: dict[str, str], delay: str,
-                files_per_batch: int | None, kept: DataFrame | None = None) -> DataFrame:
-    if kept is None:
-        kept = P.dedup_stream(_friendships(spark, sources["friendships"], files_per_batch))
+                files_per_batch: int | None, kept: DataFrame) -> DataFrame:
     posts = P.read_stream(spark, sources["posts"], schemas.POSTS, files_per_batch)
     comments = P.read_stream(spark, sources["comments"], schemas.COMMENTS, files_per_batch)
     return P.user_hour_stream(kept, posts, comments, delay)
 
 
-def start_kept_friendships(spark: SparkSession, source: str, kept_dir: str, checkpoint: str,
-                           files_per_batch: int | None = 1,
-                           state_partitions: int | None = None) -> StreamingQuery:
-    """Run the reciprocal filter once and publish the kept rows as a table.
+def start_user_scores(spark: SparkSession, sources: dict[str, str], out_dir: str, checkpoint: str,
+                      delay: str = P.DEFAULT_DELAY, files_per_batch: int | None = 1, state_partitions: int | None = None) -> list[StreamingQuery]:
+    """Hourly activity scores per user, written as closed hours arrive.
 
-    Downstream queries read `kept_dir` as a stream (only committed batches),
-    so the per-pair state exists once however many results use the kept
-    friendships.
+    The first returned query is the reciprocal filter.
     """
-    P.ensure_dir(spark, kept_dir)
-    return start_dedup(spark, source, kept_dir, checkpoint, files_per_batch, state_partitions)
-
-
-def kept_stream(spark: SparkSession, kept_dir: str) -> DataFrame:
-    """The kept friendships written by start_kept_friendships, as a stream."""
-    return P.read_stream(spark, kept_dir, schemas.FRIENDSHIPS, None)
-
-
-def start_user_scores(spark: SparkSession, sources: dict[str, str], out_dir: str, checkpoint: str,
-                      delay: str = P.DEFAULT_DELAY, files_per_batch: int | None = 1, state_partitions: int | None = None) -> StreamingQuery:
-    """Hourly activity scores per user, written as closed hours arrive."""
-    hours = _user_hours(spark, sources, delay, files_per_batch)
-    return P.write_files(P.flat_window(hours).select("window_start", "user_id", "score", "first_ts"),
-                         out_dir, checkpoint,
-                              partitions=state_partitions)
+    kept_dir = f"{checkpoint}/kept"
+    kept = start_dedup(spark, sources["friendships"], kept_dir, f"{checkpoint}/filter",
+                       files_per_batch, state_partitions)
+    hours = P.flat_window(_user_hours(spark, sources, delay, files_per_batch, kept_stream(spark, kept_dir)))
+    return [kept, P.write_files(hours.select("window_start", "user_id", "score", "first_ts"), out_dir,
+                                f"{checkpoint}/scores", partitions=state_partitions)]
 
 
 def start_userrank(spark: SparkSession, sources: dict[str, str], out_dir: str, checkpoint: str,
@@ -122,8 +130,8 @@ def start_userrank(spark: SparkSession, sources: dict[str, str], out_dir: str, c
     feeds one ranking query per size. The first returned query is the filter.
     """
     kept_dir = f"{checkpoint}/kept"
-    queries = [start_kept_friendships(spark, sources["friendships"], kept_dir,
-                                      f"{checkpoint}/filter", files_per_batch, state_partitions)]
+    queries = [start_dedup(spark, sources["friendships"], kept_dir, f"{checkpoint}/filter",
+                           files_per_batch, state_partitions)]
     for size in sizes:
         scores = _user_hours(spark, sources, delay, files_per_batch, kept_stream(spark, kept_dir))
         if size != HOUR:
@@ -287,8 +295,8 @@ def start_publish_all(spark: SparkSession, sources: dict[str, str], out_dir: str
         return to_points
 
     kept_dir = f"{checkpoint}/kept"
-    queries = [start_kept_friendships(spark, sources["friendships"], kept_dir,
-                                      f"{checkpoint}/filter", files_per_batch, state_partitions)]
+    queries = [start_dedup(spark, sources["friendships"], kept_dir, f"{checkpoint}/filter",
+                           files_per_batch, state_partitions)]
 
     def per_batch(stream: DataFrame, series: str, finish) -> StreamingQuery:
         return P.write_each_batch(stream, points_of(series, finish), f"{out_dir}/query={series}",

@@ -7,10 +7,9 @@ three inputs the slowest one decides (Spark's default minimum policy).
 
 Shapes used throughout:
 
-* The reciprocal filter keeps one state row per unordered pair
-  (`applyInPandasWithState`, no timeout: the rule has no expiry), and the
-  watermark is set after it, as Spark requires for a stateful operator
-  followed by an aggregation.
+* The reciprocal filter joins each micro-batch with a table of all pairs' first
+  rows (the rule has no expiry) and writes the kept rows as a table. Queries on
+  kept friendships read that table as a stream and set the watermark there.
 * Daily and weekly windows are chained on the `window` column of the smaller
   windows' output, never on a re-watermarked start time.
 * Ranking and per-window stamps need all ids of a window; append mode emits
@@ -20,28 +19,26 @@ Shapes used throughout:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from contextlib import contextmanager
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from socialpulse.config import AS_CODED, DAY, HOUR, SUM, TOP_K, WEEK
 from socialpulse.functions.columns import hour_label
-from socialpulse.operators import activity
+from socialpulse.operators import activity, dedup
 from socialpulse.operators import friendships as fr
 from socialpulse.operators import posts as po
-from socialpulse.operators.dedup import FRIENDSHIP_COLUMNS
 
 DEFAULT_DELAY = "0 seconds"
 #: More partitions than any micro-batch has.
 MANY_PARTITIONS = 1 << 20
 
-_FRIENDSHIP_SCHEMA = (
-    "seq long, ts timestamp, following_user long, followed_user long, local_hour int"
+#: The first row of a user pair, as the reciprocal filter remembers it.
+PAIR_LOG = (
+    "user_lo long, user_hi long, first_following long, first_followed long, first_seq long, first_ts timestamp"
 )
 
 
@@ -63,50 +60,48 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | N
 # --- reciprocal filter --------------------------------------------------------
 
 
-def _filter_pair(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply the reciprocal rule to one pair's rows of a micro-batch.
+def _publish_once(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Show a batch's rows under `<folder>/batch=<id>` all at once, and only once.
 
-    Rows arrive in chunks. A pair already in state is filtered chunk by
-    chunk, and a self-loop keeps only its earliest row, so a hot pair never
-    has to sit in memory whole; only a pair first seen in this batch holds
-    its rows until the earliest one is known.
+    Streams that read the folder never see half a batch, nor one that a restart repeats.
     """
-    is_loop = key[0] == key[1]
-    if state.exists:
-        first_following, _ = state.get
-        for chunk in batches:
-            if not is_loop:
-                yield chunk.loc[chunk["following_user"] == first_following, FRIENDSHIP_COLUMNS]
+    spark = rows.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    hidden, shown = path(f"{folder}/_next-{batch_id}"), path(f"{folder}/batch={batch_id}")
+    files = shown.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(shown):
         return
-    if is_loop:
-        earliest = None
-        for chunk in batches:
-            row = chunk.nsmallest(1, "seq")
-            if earliest is None or row["seq"].iloc[0] < earliest["seq"].iloc[0]:
-                earliest = row
-        state.update((int(key[0]), int(key[0])))
-        yield earliest[FRIENDSHIP_COLUMNS]
-        return
-    rows = pd.concat(list(batches)).sort_values("seq", kind="stable")
-    first = rows.iloc[0]
-    first_following = int(first["following_user"])
-    state.update((first_following, int(first["followed_user"])))
-    yield rows.loc[rows["following_user"] == first_following, FRIENDSHIP_COLUMNS]
-
-
-def dedup_stream(friendships: DataFrame) -> DataFrame:
-    """Kept friendship rows of a stream, with one lasting state row per pair."""
-    keyed = friendships.select(*FRIENDSHIP_COLUMNS).withColumns({
-        "user_lo": F.least("following_user", "followed_user"),
-        "user_hi": F.greatest("following_user", "followed_user"),
-    })
-    return keyed.groupBy("user_lo", "user_hi").applyInPandasWithState(
-        _filter_pair,
-        _FRIENDSHIP_SCHEMA,
-        "first_following long, first_followed long",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    rows.write.mode("overwrite").parquet(hidden.toString())
+    if not files.rename(hidden, shown):
+        raise OSError(f"cannot publish {shown}")
+
+
+def filter_friendships(batch: DataFrame, out_dir: str, pairs_dir: str, batch_id: int) -> None:
+    """Write the rows of a micro-batch that the reciprocal filter keeps.
+
+    The lasting state is a log of every pair's first row, to which each batch only
+    adds its new pairs. The batch is joined with it as a whole; Spark knows the size
+    of the cached batch, and sends a small one to the log instead of shuffling the log.
+    A repeated batch reads what earlier batches wrote and so gives the same.
+    """
+    spark = batch.sparkSession
+    batch = batch.select(*dedup.FRIENDSHIP_COLUMNS).coalesce(MANY_PARTITIONS).persist()
+    try:
+        batch.count()  # fills the cache, which tells Spark the size
+        log = spark.read.schema(f"{PAIR_LOG}, batch long").parquet(pairs_dir)
+        summary = dedup.pair_summary(batch)
+        own = summary.select("user_lo", "user_hi")
+        known = log.where(F.col("batch") < batch_id).drop("batch").join(own, ["user_lo", "user_hi"], "left_semi")
+        known = known.withColumns({"kept_rows": F.lit(0), "dropped_rows": F.lit(0)}).persist()
+        try:
+            new = summary.join(known, ["user_lo", "user_hi"], "left_anti")
+            new.select(*[c.split()[0] for c in PAIR_LOG.split(", ")]).write.mode("overwrite").parquet(
+                f"{pairs_dir}/batch={batch_id}")
+            _publish_once(dedup.filter_against_state(batch, known)[0], out_dir, batch_id)
+        finally:
+            known.unpersist()
+    finally:
+        batch.unpersist()
 
 
 # --- windowed aggregates (append mode) -----------------------------------------

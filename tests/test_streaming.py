@@ -83,7 +83,46 @@ def test_stream_day_histograms_equal_batch(spark, tmp_path):
     for i in range(0, 60, 20):
         _write(spark, rows[i:i + 20], schemas.FRIENDSHIPS, src, i)
     _write(spark, [(1000, D(2011, 1, 1), -1, -2, 0)], schemas.FRIENDSHIPS, src, 999)
-    P.drain([S.start_friendship_histograms(spark, f"{src}/chunk=*", out, ck, DAY, "7 days")])
+    P.drain(S.start_friendship_histograms(spark, f"{src}/chunk=*", out, ck, DAY, "7 days"))
     got = S.read_batches(spark, out)
     want = fr.histogram(dedup.dedup_reciprocal(spark.createDataFrame(rows, schemas.FRIENDSHIPS)), DAY)
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_repeated_batch_changes_nothing(spark, tmp_path):
+    """As after a stop between writing a batch and recording that it is done."""
+    out, pairs = str(tmp_path / "out"), str(tmp_path / "pairs")
+    P.ensure_dir(spark, pairs)
+    t = D(2010, 2, 3, 9)
+    batches = [[(1, t, 1, 2, 9), (2, t, 3, 3, 9)], [(3, t, 2, 1, 9), (4, t, 3, 3, 9), (5, t, 5, 4, 9), (6, t, 4, 5, 9)]]
+    for i in (0, 1, 1):
+        P.filter_friendships(spark.createDataFrame(batches[i], schemas.FRIENDSHIPS), out, pairs, i)
+    assert sorted(r.seq for r in S.read_batches(spark, out).collect()) == [1, 2, 5]
+    assert spark.read.parquet(pairs).count() == 3
+
+
+def test_stream_user_scores_equal_batch(spark, tmp_path):
+    from socialpulse.operators import activity, dedup
+
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    times = [D(2010, 2, 1) + datetime.timedelta(minutes=17 * i) for i in range(90)]
+    rows = {
+        "friendships": [(i, t, i % 5, i * 3 % 7, t.hour) for i, t in enumerate(times)],
+        "posts": [(i, t, i, i % 6, "p", "u") for i, t in enumerate(times)],
+        "comments": [(i, t, i, i % 4, "c", "u", None, 42) for i, t in enumerate(times)],
+    }
+    last = {"friendships": (999, D(2011, 1, 1), -1, -2, 0), "posts": (999, D(2011, 1, 1), -1, -1, "", ""),
+            "comments": (999, D(2011, 1, 1), -1, -1, "", "", None, -1)}
+    layout = {"friendships": schemas.FRIENDSHIPS, "posts": schemas.POSTS, "comments": schemas.COMMENTS}
+    sources = {name: f"{tmp_path}/{name}/chunk=*" for name in rows}
+    for step in range(3):  # each with a restart; the last only closes the windows
+        for name in rows:
+            part = rows[name][45 * step : 45 * step + 45] or [last[name]]
+            _write(spark, part, layout[name], f"{tmp_path}/{name}", step)
+        P.drain(S.start_user_scores(spark, sources, out, ck, "7 days", None, 2))
+    frames = {name: spark.createDataFrame(rows[name], layout[name]) for name in rows}
+    kept = dedup.dedup_reciprocal(frames["friendships"])
+    want = activity.activity_events(kept, frames["posts"], frames["comments"]).selectExpr(
+        "date_trunc('hour', ts) AS window_start", "user_id").groupBy("window_start", "user_id").count()
+    got = spark.read.parquet(out).select("window_start", "user_id", "score")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
