@@ -91,10 +91,8 @@ def _battery(token: Column, alphabet: str, coincidence: float) -> Column:
 
 def randomness(token: Column) -> Column:
     """p-value of a token for the smallest encoding that holds all its characters."""
-    has_both = token.rlike("[0-9]") & token.rlike("[A-Za-z]")
     return (
-        F.when(~has_both, 1.0)
-        .when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), _battery(F.lower(token), HEX, HEX_COINCIDENCE))
+        F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), _battery(F.lower(token), HEX, HEX_COINCIDENCE))
         .when(token.rlike("^[A-Z2-7]+$"), _battery(token, BASE32, BASE32_COINCIDENCE))
         .otherwise(_battery(F.translate(token, "-_", "+/"), BASE64, BASE64_COINCIDENCE))
     )

@@ -58,6 +58,17 @@ def test_random_strings_are_found_and_words_are_not(spark):
     assert not marked - set(range(30))
 
 
+def test_random_keys_of_letters_only_are_found(spark):
+    dice = random.Random(2)  # made-up keys
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    keys = ["".join(dice.choices(letters, k=44)) for _ in range(30)]
+    plain = ["anOrdinaryNameOfAFunctionThatDoesSomething" + "Else" * (i % 3) for i in range(60)]
+    found = secret_scan.find_secrets(documents(spark, keys + plain))
+    marked = {r.doc_id // 10 for r in found.where(F.size("spans") > 0).collect()}
+    assert len(marked & set(range(30))) >= 25
+    assert not marked - set(range(30))
+
+
 def test_spans_are_replaced(spark):
     found = secret_scan.find_secrets(documents(spark, ["a password=12345678 b"]))
     clean = found.select(spans.replace_spans(F.lit("a password=12345678 b"), F.col("spans"))).first()[0]
