@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyarrow import NativeFile, fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -36,3 +37,9 @@ def staged(frame: DataFrame, name: str) -> DataFrame:
     path = new_folder(frame.sparkSession, name)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def open_file(uri: str) -> NativeFile:
+    """A file in the shared folder, by the address that Spark gives for it."""
+    store, path = fs.FileSystem.from_uri(uri)
+    return store.open_input_file(path)

@@ -1,6 +1,8 @@
 import random
 import re
 
+import pyarrow as pa
+
 from socialpulse.llm import decontamination
 from tests.llm.helpers import ODD_TEXTS, documents
 
@@ -31,19 +33,54 @@ def test_hits_equal_a_search_by_hand(spark):
     texts = ODD_TEXTS[:11] + [draw(dice.randrange(80)) for _ in range(60)]
     texts += [f"{draw(9)} {dice.choice(items[:2])[1]} {draw(9)}" for _ in range(20)] + [items[5][1][9:]]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for part_bytes in (1 << 20, 50):
-        judged = decontamination.judge_contamination(documents(spark, texts), benchmark)
-        if part_bytes == 50:
-            many = decontamination.benchmark_matches(documents(spark, texts), benchmark, part_bytes=part_bytes)
-            assert sorted((r.doc_id, sorted(m.item_id for m in r.matches)) for r in many.collect()) == sorted(
-                (r.doc_id, sorted(m.item_id for m in r.matches)) for r in judged.collect()
-            )
-            continue
-        rows = {r.doc_id: r for r in judged.collect()}
-        for i, text in enumerate(texts):
-            row = rows[10 * i]
-            assert (row.n_words, row.n_hit, row["items"]) == by_hand(text, items), repr(text)
-            assert row.contaminated == (row.n_hit > 0 and 20 * row.n_hit >= row.n_words)
+    rows = {r.doc_id: r for r in decontamination.judge_contamination(documents(spark, texts), benchmark).collect()}
+    for i, text in enumerate(texts):
+        row = rows[10 * i]
+        assert (row.n_words, row.n_hit, row["items"]) == by_hand(text, items), repr(text)
+        assert row.contaminated == (row.n_hit > 0 and 20 * row.n_hit >= row.n_words)
+
+
+def longest_by_hand(text, passage, width):
+    """Spans of a text's words that stand in a passage and are not part of a longer one."""
+    own, theirs = words(text), words(passage)
+    width = min(width, len(theirs))
+    best = []
+    for i in range(len(own)):
+        most = 0
+        for j in range(len(theirs)):
+            n = 0
+            while i + n < len(own) and j + n < len(theirs) and own[i + n] == theirs[j + n]:
+                n += 1
+            most = max(most, n)
+        if most >= max(width, 1) and (not best or i + most > best[-1][1]):
+            best.append((i, i + most))
+    return best
+
+
+def test_longest_matches_stand_word_for_word_in_the_item(spark, monkeypatch):
+    dice = random.Random(4)
+    draw = lambda n: " ".join(dice.choices("ab", k=n))
+    passage = [f"w{i}" for i in range(20)]
+    items = [("jump", " ".join(passage)), ("same", "a " * 30), ("short", "b a"), (None, "x y z"), *[(f"i{i}", draw(40)) for i in range(6)]]
+    texts = [" ".join(passage[:13] + passage[5:18]), "a " * 50, "x y z", None, *[draw(60) for _ in range(20)]]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    for part_bytes, held in ((1 << 20, 1 << 20), (60, 0)):
+        monkeypatch.setattr(decontamination, "HELD_BYTES", held)
+        found = decontamination.benchmark_matches(documents(spark, texts), benchmark, 5, part_bytes).collect()
+        for row in found:
+            text = texts[row.doc_id // 10]
+            expected = [(name, *span) for name, passage_text in items for span in longest_by_hand(text, passage_text, 5)]
+            assert sorted(map(tuple, row.matches), key=str) == sorted(expected, key=str), text
+
+
+def test_places_compared_in_pieces_give_the_same_matches(monkeypatch):
+    dice = random.Random(5)
+    texts = pa.array([" ".join(dice.choices("ab", k=200)) for _ in range(5)])
+    queries = decontamination.benchmark_queries(pa.array(list("vwxyz")), texts, 4)
+    words, bounds = decontamination._words(texts)
+    whole = decontamination.longest_matches(words, bounds, queries)
+    monkeypatch.setattr(decontamination, "PAIRS", 7)
+    assert len(whole) and (decontamination.longest_matches(words, bounds, queries) == whole).all()
 
 
 def test_empty_tables(spark):
