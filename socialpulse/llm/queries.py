@@ -121,11 +121,12 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def web_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive all pages, index the archives, and read every capture back."""
+    """Archive all pages, index the archives, and look every page's URL up in them."""
     archives, index = new_folder(spark, "archives"), new_folder(spark, "capture-index")
-    web_archive.write_archives(_table(spark, tables_dir, "pages"), archives)
+    pages = _table(spark, tables_dir, "pages")
+    web_archive.write_archives(pages, archives)
     web_archive.build_index(spark, archives, index)
-    return web_archive.read_captures(spark, index).withColumns(
+    return web_archive.find_captures(spark, index, pages.select(web_archive.target_url().alias("url"))).withColumns(
         {c: F.col(c).cast("long") for c in ("page_id", "refers_to")}
     )
 

@@ -17,16 +17,17 @@ PAGES = [
 
 
 def archived(spark, rows, least_bytes=0, block_lines=2):
+    """The pages' URLs, and the index of their archives."""
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     archives, index = (staging.new_folder(spark, n) for n in ("archives", "index"))
     web_archive.write_archives(pages, archives, least_bytes, file_records=2)
     web_archive.build_index(spark, archives, index, block_lines)
-    return index
+    return index, pages.select(web_archive.target_url().alias("url"))
 
 
 def test_all_pages_come_back(spark):
     for least in (0, 1, 10**9):
-        rows = {int(r.page_id): r for r in web_archive.read_captures(spark, archived(spark, PAGES, least)).collect()}
+        rows = {int(r.page_id): r for r in web_archive.find_captures(spark, *archived(spark, PAGES, least)).collect()}
         assert len(rows) == len(PAGES)
         for page, _, html in PAGES:
             payload = (html or "").encode()
@@ -40,12 +41,20 @@ def test_all_pages_come_back(spark):
 
 def test_lookup_reads_the_captures_of_a_url(spark):
     rows = PAGES + [(100 + i, f"http://host{i % 7}.example.org/{i // 14}", f"page {i}") for i in range(90)]
-    index = archived(spark, rows, block_lines=4)
+    rows += [(1000 + i, "http://often.example.org/", f"again {i}") for i in range(60)]
+    index, _ = archived(spark, rows, block_lines=4)
     urls = ["http://www.example.org/a?x=1", "http://host3.example.org/2", "http://nowhere.example/", "http://zz.org/"]
-    found = web_archive.find_captures(spark, index, urls)
-    pages = {u: sorted(int(web_archive._page(r.headers["WARC-Record-ID"])) for r in rs) for u, rs in found.items()}
-    assert pages == {u: sorted(p for p, url, _ in rows if url == u) for u in urls}
+    urls += ["http://often.example.org/", "http://often.example.org/", None]
+    found = web_archive.find_captures(spark, index, spark.createDataFrame([(u,) for u in urls], "url string"))
+    pages = sorted((r.url, int(r.page_id)) for r in found.collect())
+    assert pages == sorted((url, page) for page, url, _ in rows if url and url in urls)
+
+
+def test_archives_of_large_pages_are_scanned_in_pieces(spark):
+    index, urls = archived(spark, [(i, f"http://large.org/{i}", chr(97 + i) * 5_000_000) for i in range(4)])
+    found = web_archive.find_captures(spark, index, urls).collect()
+    assert sorted((int(r.page_id), r.payload_bytes) for r in found) == [(i, 5_000_000) for i in range(4)]
 
 
 def test_empty_table(spark):
-    assert web_archive.read_captures(spark, archived(spark, [])).count() == 0
+    assert web_archive.find_captures(spark, *archived(spark, [])).count() == 0
