@@ -7,8 +7,8 @@ three inputs the slowest one decides (Spark's default minimum policy).
 
 Shapes used throughout:
 
-* The reciprocal filter keeps one state row per unordered pair
-  (`applyInPandasWithState`, no timeout: the rule has no expiry), and the
+* The reciprocal filter keeps one state entry per unordered pair, in groups of
+  pairs (`applyInPandasWithState`, no timeout: the rule has no expiry), and the
   watermark is set after it, as Spark requires for a stateful operator
   followed by an aggregation.
 * Daily and weekly windows are chained on the `window` column of the smaller
@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,9 @@ from socialpulse.operators.dedup import FRIENDSHIP_COLUMNS
 DEFAULT_DELAY = "0 seconds"
 #: More partitions than any micro-batch has.
 MANY_PARTITIONS = 1 << 20
+PAIR = ["user_lo", "user_hi"]
+#: Groups of user pairs in the reciprocal filter's state; a checkpoint depends on it.
+PAIR_GROUPS = 512
 
 _FRIENDSHIP_SCHEMA = (
     "seq long, ts timestamp, following_user long, followed_user long, local_hour int"
@@ -63,47 +67,61 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | N
 # --- reciprocal filter --------------------------------------------------------
 
 
-def _filter_pair(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply the reciprocal rule to one pair's rows of a micro-batch.
+def _filter_pairs(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply the reciprocal rule to a micro-batch's rows of one group of pairs.
 
-    Rows arrive in chunks. A pair already in state is filtered chunk by
-    chunk, and a self-loop keeps only its earliest row, so a hot pair never
-    has to sit in memory whole; only a pair first seen in this batch holds
-    its rows until the earliest one is known.
+    The state has one entry per pair of the group, its first row's direction.
+    Rows arrive in chunks; those of pairs in state are filtered chunk by chunk.
+    Only rows of pairs first seen in this batch are held until the earliest one
+    of each is known, and of a self-loop at most one row per chunk.
     """
-    is_loop = key[0] == key[1]
+    first = {}
     if state.exists:
-        first_following, _ = state.get
-        for chunk in batches:
-            if not is_loop:
-                yield chunk.loc[chunk["following_user"] == first_following, FRIENDSHIP_COLUMNS]
+        first = {(min(edge), max(edge)): edge[0] for edge in zip(*state.get)}
+    held = []
+    for chunk in batches:
+        pairs = list(zip(chunk["user_lo"].tolist(), chunk["user_hi"].tolist()))
+        known = np.fromiter((pair in first for pair in pairs), bool, len(pairs))
+        if known.any():
+            follows = zip(pairs, chunk["following_user"].tolist())
+            same_way = np.fromiter((first.get(pair) == user for pair, user in follows), bool, len(pairs))
+            yield chunk.loc[same_way & (chunk["user_lo"] != chunk["user_hi"]), FRIENDSHIP_COLUMNS]
+        if not known.all():
+            held.append(_without_loop_repeats(chunk[~known]))
+    if not held:
         return
-    if is_loop:
-        earliest = None
-        for chunk in batches:
-            row = chunk.nsmallest(1, "seq")
-            if earliest is None or row["seq"].iloc[0] < earliest["seq"].iloc[0]:
-                earliest = row
-        state.update((int(key[0]), int(key[0])))
-        yield earliest[FRIENDSHIP_COLUMNS]
-        return
-    rows = pd.concat(list(batches)).sort_values("seq", kind="stable")
-    first = rows.iloc[0]
-    first_following = int(first["following_user"])
-    state.update((first_following, int(first["followed_user"])))
-    yield rows.loc[rows["following_user"] == first_following, FRIENDSHIP_COLUMNS]
+    rows = _without_loop_repeats(pd.concat(held)) if len(held) > 1 else held[0]
+    new = rows.drop_duplicates(PAIR)
+    for lo, hi, user in zip(new["user_lo"].tolist(), new["user_hi"].tolist(), new["following_user"].tolist()):
+        first[int(lo), int(hi)] = int(lo if lo == hi else user)
+    state.update((list(first.values()), [lo + hi - user for (lo, hi), user in first.items()]))
+    follows = zip(rows["user_lo"].tolist(), rows["user_hi"].tolist(), rows["following_user"].tolist())
+    kept = np.fromiter((lo == hi or first[lo, hi] == user for lo, hi, user in follows), bool, len(rows))
+    yield rows.loc[kept, FRIENDSHIP_COLUMNS]
+
+
+def _without_loop_repeats(rows: pd.DataFrame) -> pd.DataFrame:
+    """Rows in arrival order, with only the earliest one of each self-loop."""
+    rows = rows.sort_values("seq", kind="stable")
+    return rows[(rows["user_lo"] != rows["user_hi"]) | ~rows.duplicated(PAIR)]
 
 
 def dedup_stream(friendships: DataFrame) -> DataFrame:
-    """Kept friendship rows of a stream, with one lasting state row per pair."""
+    """Kept friendship rows of a stream, with one lasting state entry per pair.
+
+    Pairs are dealt into PAIR_GROUPS groups by hash, and the state of a group is read
+    and written as a whole: a call into Python for every pair would take far longer
+    than the filter itself.
+    """
     keyed = friendships.select(*FRIENDSHIP_COLUMNS).withColumns({
         "user_lo": F.least("following_user", "followed_user"),
         "user_hi": F.greatest("following_user", "followed_user"),
-    })
-    return keyed.groupBy("user_lo", "user_hi").applyInPandasWithState(
-        _filter_pair,
+    }).where(F.col("user_lo").isNotNull())
+    grouped = keyed.withColumn("pair_group", F.pmod(F.xxhash64(*PAIR), F.lit(PAIR_GROUPS)))
+    return grouped.groupBy("pair_group").applyInPandasWithState(
+        _filter_pairs,
         _FRIENDSHIP_SCHEMA,
-        "first_following long, first_followed long",
+        "first_following array<long>, first_followed array<long>",
         "append",
         GroupStateTimeout.NoTimeout,
     )

@@ -87,3 +87,23 @@ def test_stream_day_histograms_equal_batch(spark, tmp_path):
     got = S.read_batches(spark, out)
     want = fr.histogram(dedup.dedup_reciprocal(spark.createDataFrame(rows, schemas.FRIENDSHIPS)), DAY)
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_many_pairs_share_one_state_row(spark, tmp_path):
+    """A Python call for each of the pairs would take far longer than the filter itself."""
+    from socialpulse.operators import dedup
+
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    t = D(2010, 2, 3, 9)
+    # Pairs both ways, repeats of both directions and self-loops, spread over all batches.
+    rows = [(i, t, i * 7 % 61, i * i % 53, 9) for i in range(6000)]
+    for i in range(3):
+        _write(spark, rows[2000 * i:2000 * i + 2000][::-1], schemas.FRIENDSHIPS, src, i)
+    query = S.start_dedup(spark, f"{src}/chunk=*", out, ck, 1, 2)
+    query.processAllAvailable()
+    state = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+    query.stop()
+    frame = spark.createDataFrame(rows, schemas.FRIENDSHIPS)
+    want = dedup.dedup_reciprocal(frame)
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted(map(tuple, want.collect()))
+    assert state <= P.PAIR_GROUPS < dedup.pair_state(frame).count()
