@@ -165,6 +165,16 @@ def ranking_points(ranking: DataFrame, series: str | Column, id_col: str | None
     )
 
 
+def _entries_text() -> Column:
+    """A window's ranking entries as '{id=n, id=n}'."""
+    return F.concat(
+        F.lit("{"),
+        F.array_join(F.transform("entries", lambda e: F.concat(
+            e["id"].cast("string"), F.lit("="), e["n"].cast("string"))), ", "),
+        F.lit("}"),
+    )
+
+
 def rank_summary_points(ranking: DataFrame, series: str | Column, id_col: str | None = None,
                         value_col: str | None = None,
                         keys: tuple[str, ...] = ("window_start",)) -> DataFrame:
@@ -174,19 +184,13 @@ def rank_summary_points(ranking: DataFrame, series: str | Column, id_col: str |
     per_window = ranking.withColumn("_series", _series(series)).groupBy(
         *keys, "first_ts", "_series"
     ).agg(ranking_entries(ranking, id_col, value_col).alias("entries"))
-    text = F.concat(
-        F.lit("{"),
-        F.array_join(F.transform("entries", lambda e: F.concat(
-            e["id"].cast("string"), F.lit("="), e["n"].cast("string"))), ", "),
-        F.lit("}"),
-    )
     return per_window.select(
         "window_start",
         F.concat(F.col("_series"), F.lit("_rank")).alias("series"),
         epoch_ms("first_ts").alias("time_ms"),
         F.lit("rank").alias("field"),
         F.lit(None).cast("long").alias("value_long"),
-        text.alias("value_str"),
+        _entries_text().alias("value_str"),
     )
 
 
@@ -235,18 +239,25 @@ def _named(names: dict[str, str]) -> Column:
     return expr
 
 
-def _ranking_parts(ranking: DataFrame, names: dict[str, str], wanted: set[str],
-                   id_col: str, value_col: str) -> list[DataFrame]:
-    """Points and rank companions of a ranking that holds several sizes."""
-    keys = ("window_size", "window_start")
-    parts = []
-    if any(n in wanted for n in names.values()):
-        pts = ranking_points(ranking, _named(names), id_col, value_col)
-        parts.append(pts.where(F.col("series").isin(*wanted)))
-    if any(f"{n}_rank" in wanted for n in names.values()):
-        summary = rank_summary_points(ranking, _named(names), id_col, value_col, keys)
-        parts.append(summary.where(F.col("series").isin(*wanted)))
-    return parts
+def _ranking_points_of_sizes(ranking: DataFrame, names: dict[str, str], wanted: set[str],
+                             id_col: str, value_col: str) -> DataFrame:
+    """Points and rank companions of a ranking that holds several sizes.
+
+    Both come from one row per window, so that the ranking is computed once.
+    """
+    per_window = ranking.groupBy("window_size", "window_start", "first_ts").agg(
+        ranking_entries(ranking, id_col, value_col).alias("entries"))
+
+    def point(series: Column, field: Column, number: Column, text: Column) -> Column:
+        return F.struct(series.alias("series"), field.cast("string").alias("field"),
+                        number.cast("long").alias("value_long"), text.cast("string").alias("value_str"))
+
+    ranked = F.transform("entries", lambda e: point(_named(names), e["id"], e["n"], F.lit(None)))
+    summary = point(F.concat(_named(names), F.lit("_rank")), F.lit("rank"), F.lit(None), _entries_text())
+    return per_window.select(
+        "window_start", epoch_ms("first_ts").alias("time_ms"), F.explode(F.concat(ranked, F.array(summary))).alias("p")
+    ).select("window_start", "p.series", "time_ms", "p.field", "p.value_long", "p.value_str").where(
+        F.col("series").isin(*wanted))
 
 
 def points_from_facts(facts: HourlyFacts, mode: str = SUM, series: tuple[str, ...] = ALL_SERIES,
@@ -288,7 +299,7 @@ def points_from_facts(facts: HourlyFacts, mode: str = SUM, series: tuple[str, ..
         counts = _at_sizes(facts.post_counts, tuple(post_names)).groupBy(*keys, "post_id").agg(
             F.sum("comments").alias("comments"), F.min("first_ts").alias("first_ts"))
         ranking = top_k_per_window(counts, "post_id", "comments", k, keys=keys)
-        parts += _ranking_parts(ranking, post_names, wanted, "post_id", "comments")
+        parts.append(_ranking_points_of_sizes(ranking, post_names, wanted, "post_id", "comments"))
 
     user_names = {s: f"userrank_{n}" for s, n in sizes.items()
                   if f"userrank_{n}" in wanted or f"userrank_{n}_rank" in wanted}
@@ -304,7 +315,7 @@ def points_from_facts(facts: HourlyFacts, mode: str = SUM, series: tuple[str, ..
         scores = _at_sizes(hourly, tuple(user_names)).groupBy(*keys, "user_id").agg(
             value.cast("long").alias("score"), F.min("first_ts").alias("first_ts"))
         ranking = top_k_per_window(scores, "user_id", "score", k, keys=keys)
-        parts += _ranking_parts(ranking, user_names, wanted, "user_id", "score")
+        parts.append(_ranking_points_of_sizes(ranking, user_names, wanted, "user_id", "score"))
 
     out = parts[0]
     for p in parts[1:]:

@@ -133,3 +133,10 @@ def test_jobs_over_other_tables_stay_readable(spark, tmp_path):
         frame.write.parquet(f"{tmp_path}/{name}/friendship_lines.parquet")
         results.append(jobs.ingest_friendship_log(spark, f"{tmp_path}/{name}"))
     assert [r.count() for r in results] == [1, 0]
+
+
+def test_each_ranking_is_computed_once_for_its_points_and_companions(spark, data_dir):
+    sf = os.path.join(data_dir, "sf0.001")
+    events = (spark.read.parquet(f"{sf}/{t}.parquet") for t in ("friendships", "posts", "comments"))
+    plan = publish.points_from_facts(publish.facts_from_events(*events))._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("Window [row_number()") == 2  # posts and users
