@@ -67,6 +67,16 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | N
 # --- reciprocal filter --------------------------------------------------------
 
 
+def _earliest(lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+    """For each entry, the position of the first entry with the same pair."""
+    order = np.lexsort((hi, lo))
+    starts = np.ones(len(order), bool)
+    starts[1:] = (np.diff(lo[order]) != 0) | (np.diff(hi[order]) != 0)
+    found = np.empty(len(order), np.int64)
+    found[order] = order[starts][np.cumsum(starts) - 1]
+    return found
+
+
 def _filter_pairs(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Apply the reciprocal rule to a micro-batch's rows of one group of pairs.
 
@@ -75,35 +85,42 @@ def _filter_pairs(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     Only rows of pairs first seen in this batch are held until the earliest one
     of each is known, and of a self-loop at most one row per chunk.
     """
-    first = {}
-    if state.exists:
-        first = {(min(edge), max(edge)): edge[0] for edge in zip(*state.get)}
+    following, followed = (np.frombuffer(ids, np.int64) for ids in (state.get if state.exists else (b"", b"")))
+    lo, hi = np.minimum(following, followed), np.maximum(following, followed)
     held = []
     for chunk in batches:
-        pairs = list(zip(chunk["user_lo"].tolist(), chunk["user_hi"].tolist()))
-        known = np.fromiter((pair in first for pair in pairs), bool, len(pairs))
+        chunk_lo, chunk_hi = chunk["user_lo"].to_numpy(), chunk["user_hi"].to_numpy()
+        first = _earliest(np.concatenate([lo, chunk_lo]), np.concatenate([hi, chunk_hi]))[len(lo):]
+        known = first < len(lo)
         if known.any():
-            follows = zip(pairs, chunk["following_user"].tolist())
-            same_way = np.fromiter((first.get(pair) == user for pair, user in follows), bool, len(pairs))
-            yield chunk.loc[same_way & (chunk["user_lo"] != chunk["user_hi"]), FRIENDSHIP_COLUMNS]
+            same_way = np.zeros(len(chunk), bool)
+            same_way[known] = following[first[known]] == chunk["following_user"].to_numpy()[known]
+            yield chunk.loc[same_way & (chunk_lo != chunk_hi), FRIENDSHIP_COLUMNS]
         if not known.all():
             held.append(_without_loop_repeats(chunk[~known]))
     if not held:
         return
     rows = _without_loop_repeats(pd.concat(held)) if len(held) > 1 else held[0]
-    new = rows.drop_duplicates(PAIR)
-    for lo, hi, user in zip(new["user_lo"].tolist(), new["user_hi"].tolist(), new["following_user"].tolist()):
-        first[int(lo), int(hi)] = int(lo if lo == hi else user)
-    state.update((list(first.values()), [lo + hi - user for (lo, hi), user in first.items()]))
-    follows = zip(rows["user_lo"].tolist(), rows["user_hi"].tolist(), rows["following_user"].tolist())
-    kept = np.fromiter((lo == hi or first[lo, hi] == user for lo, hi, user in follows), bool, len(rows))
-    yield rows.loc[kept, FRIENDSHIP_COLUMNS]
+    new_lo, new_hi = rows["user_lo"].to_numpy(), rows["user_hi"].to_numpy()
+    is_loop = new_lo == new_hi
+    # A self-loop's user, also where one side of the row is missing.
+    user = np.where(is_loop, new_lo, rows["following_user"].to_numpy()).astype(np.int64)
+    first = _earliest(new_lo, new_hi)
+    new = first == np.arange(len(rows))
+    other = np.where(user == new_lo, new_hi, new_lo)
+    state.update((np.concatenate([following, user[new]]).tobytes(), np.concatenate([followed, other[new]]).tobytes()))
+    yield rows.loc[is_loop | (user[first] == user), FRIENDSHIP_COLUMNS]
 
 
 def _without_loop_repeats(rows: pd.DataFrame) -> pd.DataFrame:
     """Rows in arrival order, with only the earliest one of each self-loop."""
-    rows = rows.sort_values("seq", kind="stable")
-    return rows[(rows["user_lo"] != rows["user_hi"]) | ~rows.duplicated(PAIR)]
+    rows = rows.iloc[np.argsort(rows["seq"].to_numpy(), kind="stable")]
+    loops = (rows["user_lo"] == rows["user_hi"]).to_numpy()
+    if not loops.any():
+        return rows
+    repeated = np.zeros(len(rows), bool)
+    repeated[loops] = rows.loc[loops, "user_lo"].duplicated().to_numpy()
+    return rows[~repeated]
 
 
 def dedup_stream(friendships: DataFrame) -> DataFrame:
@@ -121,7 +138,7 @@ def dedup_stream(friendships: DataFrame) -> DataFrame:
     return grouped.groupBy("pair_group").applyInPandasWithState(
         _filter_pairs,
         _FRIENDSHIP_SCHEMA,
-        "first_following array<long>, first_followed array<long>",
+        "first_following binary, first_followed binary",
         "append",
         GroupStateTimeout.NoTimeout,
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from socialpulse import schemas
@@ -107,3 +108,25 @@ def test_many_pairs_share_one_state_row(spark, tmp_path):
     want = dedup.dedup_reciprocal(frame)
     assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted(map(tuple, want.collect()))
     assert state <= P.PAIR_GROUPS < dedup.pair_state(frame).count()
+
+
+def test_pair_state_is_two_packed_arrays():
+    """A list of ids in the state would be turned into objects one by one in every batch."""
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def rows(*edges):
+        frame = pd.DataFrame(edges, columns=["seq", "following_user", "followed_user"])
+        users = frame[["following_user", "followed_user"]]
+        return frame.assign(ts=D(2010, 2, 3), local_hour=9, user_lo=users.min(axis=1), user_hi=users.max(axis=1))
+
+    def kept(state, *chunks):
+        return [seq for out in P._filter_pairs((0,), iter(chunks), state) for seq in out["seq"]]
+
+    state = State()
+    assert kept(state, rows((3, 2, 1), (4, 5, 5)), rows((2, 1, 2), (1, 5, 5), (5, 1, 2))) == [1, 2, 5]
+    assert [len(ids) for ids in state.get] == [16, 16]  # two pairs, 8 bytes an id
+    assert kept(state, rows((6, 2, 1), (7, 1, 2), (8, 5, 5), (9, 7, 1))) == [7, 9]
