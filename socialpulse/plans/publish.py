@@ -366,11 +366,15 @@ def upsert_points(spark: SparkSession, store: str, new_points: DataFrame, versio
     previous = f"{store}/version={version - 1}"
     merged = new_points
     if version > 1:
+        # The merge reads the new points twice, which are few beside what they are made from.
+        new_points = new_points.persist(StorageLevel.MEMORY_AND_DISK)
         old = read_points(spark, previous)
         merged = new_points.unionByName(old.join(new_points.select(*key), key, "left_anti"))
     target = f"{store}/version={version}"
     # Each version folder belongs to the store; rerunning a version rewrites it.
     write_points(merged, target, "overwrite")
+    if version > 1:
+        new_points.unpersist()
     return read_points(spark, target)
 
 

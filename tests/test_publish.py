@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from socialpulse.operators import dedup
 from socialpulse.plans import jobs, publish
+from socialpulse.schemas import POINTS
 
 from tests.helpers import same_rows
 
@@ -140,3 +141,21 @@ def test_each_ranking_is_computed_once_for_its_points_and_companions(spark, data
     events = (spark.read.parquet(f"{sf}/{t}.parquet") for t in ("friendships", "posts", "comments"))
     plan = publish.points_from_facts(publish.facts_from_events(*events))._jdf.queryExecution().optimizedPlan()
     assert plan.toString().count("Window [row_number()") == 2  # posts and users
+
+
+def test_a_merge_computes_the_new_points_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def look(value):
+        seen.add(1)
+        return value
+
+    store = str(tmp_path / "store")
+    old = spark.createDataFrame([("a", 1, "x", 1, None), ("a", 1, "y", 2, None)], POINTS)
+    publish.upsert_points(spark, store, old, 1)
+    new = spark.createDataFrame([("a", 1, "x", 5, None), ("a", 2, "x", 6, None)], POINTS).withColumn(
+        "field", F.udf(look, "string").asNondeterministic()("field"))
+    merged = publish.upsert_points(spark, store, new, 2)
+    got = {(r["series"], r["time_ms"], r["field"]): r["value_long"] for r in merged.collect()}
+    assert got == {("a", 1, "x"): 5, ("a", 1, "y"): 2, ("a", 2, "x"): 6}
+    assert seen.value == 2
